@@ -56,7 +56,7 @@ def transactions_parsed(raw: DataFrame) -> DataFrame:
     return _parse(distinct_transactions(raw))
 
 
-def _counted(df: DataFrame | None = None) -> Column:
+def _counted(_df: DataFrame | None = None) -> Column:
     """Rows that count as account activity: a known type other than ledger amendments."""
     t = F.col("transaction_type")
     return t.isNotNull() & (t != F.lit(UNL_MODIFY))
