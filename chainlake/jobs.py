@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainlake.plans import risk, xrp
+from chainlake.plans import hedera, risk, xrp
 from chainlake.sources.tables import read_table
 
 
@@ -142,3 +142,89 @@ def hack_transition_risk_ratio(spark, base):
 
 def repeat_hack_risk_report(spark, base):
     return risk.repeat_hack_risk_report(*_risk_inputs(spark, base))
+
+
+# ---------------------------------------------------------------------------- Hedera
+
+def _h(spark, base, name):
+    return read_table(spark, base, f"hedera_{name}")
+
+
+def hedera_block_ingest(spark, base):
+    return hedera.block_ingest(_h(spark, base, "blocks"))
+
+
+def hedera_transaction_ingest(spark, base):
+    return hedera.transaction_ingest(_h(spark, base, "txns"), _h(spark, base, "blocks"))
+
+
+def hedera_message_ingest(spark, base):
+    return hedera.message_ingest(_h(spark, base, "txns"), _h(spark, base, "responses"))
+
+
+def hedera_token_snapshot_ingest(spark, base):
+    return hedera.token_snapshot_ingest(_h(spark, base, "txns"), _h(spark, base, "token_versions"))
+
+
+def hedera_contract_snapshot_ingest(spark, base):
+    return hedera.contract_snapshot_ingest(_h(spark, base, "txns"), _h(spark, base, "contract_versions"))
+
+
+def hedera_contract_state_ingest(spark, base):
+    return hedera.contract_state_ingest(_h(spark, base, "txns"), _h(spark, base, "slot_writes"))
+
+
+def hedera_contract_result_ingest(spark, base):
+    return hedera.contract_result_ingest(_h(spark, base, "txns"), _h(spark, base, "responses"))
+
+
+def hedera_contract_action_ingest(spark, base):
+    return hedera.contract_action_ingest(_h(spark, base, "txns"), _h(spark, base, "responses"))
+
+
+def hedera_state_proof_ingest(spark, base):
+    return hedera.state_proof_ingest(_h(spark, base, "txns"), _h(spark, base, "responses"))
+
+
+def hedera_contract_logs(spark, base):
+    return hedera.contract_logs(_h(spark, base, "txns"), _h(spark, base, "responses"))
+
+
+def hedera_contract_state_changes(spark, base):
+    return hedera.contract_state_changes(_h(spark, base, "txns"), _h(spark, base, "responses"))
+
+
+def hedera_token_supply_daily(spark, base):
+    return hedera.token_supply_daily(_h(spark, base, "txns"), _h(spark, base, "token_versions"))
+
+
+def hedera_lookup_audit(spark, base):
+    return hedera.lookup_audit(_h(spark, base, "responses"))
+
+
+def hedera_transfer_legs(spark, base):
+    return hedera.transfer_legs(_h(spark, base, "txns"))
+
+
+def hedera_token_transfer_legs(spark, base):
+    return hedera.token_transfer_legs(_h(spark, base, "txns"))
+
+
+def hedera_account_daily_flow(spark, base):
+    return hedera.account_daily_flow(_h(spark, base, "txns"))
+
+
+def hedera_transfer_imbalance(spark, base):
+    return hedera.transfer_imbalance(_h(spark, base, "txns"))
+
+
+def hedera_daily_network_metrics(spark, base):
+    return hedera.daily_network_metrics(_h(spark, base, "txns"))
+
+
+def hedera_node_fees_daily(spark, base):
+    return hedera.node_fees_daily(_h(spark, base, "txns"))
+
+
+def hedera_raw_invariant_checks(spark, base):
+    return hedera.raw_invariant_checks(_h(spark, base, "blocks"), _h(spark, base, "txns"))

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlake.functions.amounts import sum_in_units
 from chainlake.functions.calendar import spine_from_bounds
 from chainlake.functions.timestamps import xrp_close_date, xrp_close_time
 from chainlake.operators.quality import run_checks
@@ -26,7 +27,7 @@ UNL_MODIFY = "UNLModify"          # ledger-amendment pseudo-transaction, not use
 SUCCESS = "tesSUCCESS"
 ESCROW_CREATE = "EscrowCreate"     # escrows stand in for contract deployments
 ESCROW_CLOSES = ["EscrowCancel", "EscrowFinish"]
-DROPS_PER_XRP = 1_000_000
+XRP_DECIMALS = 6                   # 1 XRP = 10^6 drops
 NETWORK, SLUG, FEE_TOKEN = "XRP", "xrp", "XRP"
 
 FEES = "decimal(38,6)"
@@ -63,7 +64,7 @@ def _counted(_df: DataFrame | None = None) -> Column:
 
 
 def _fees(fee: Column) -> Column:
-    return (F.sum(fee.cast("decimal(38,0)")) / F.lit(DROPS_PER_XRP)).cast(FEES)
+    return sum_in_units(fee, XRP_DECIMALS)
 
 
 def _success() -> Column:

@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -28,7 +29,11 @@ def _norm(v):
             return None
         return round(v, 9) if abs(v) < 1e6 else float(f"{v:.12g}")
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return _norm(float(v))
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(recursive=False))
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
