@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainlake.plans import hedera, risk, xrp
+from chainlake.plans import chains, hedera, risk, stellar, xrp
 from chainlake.sources.tables import read_table
 
 
@@ -228,3 +228,65 @@ def hedera_node_fees_daily(spark, base):
 
 def hedera_raw_invariant_checks(spark, base):
     return hedera.raw_invariant_checks(_h(spark, base, "blocks"), _h(spark, base, "txns"))
+
+
+# ---------------------------------------------------------------------------- Stellar and partitions
+
+def _s(spark, base, name):
+    return read_table(spark, base, f"stellar_{name}")
+
+
+def stellar_ledger_ingest(spark, base):
+    return stellar.ledger_ingest(_s(spark, base, "ledgers"))
+
+
+def stellar_transaction_ingest(spark, base):
+    return stellar.transaction_ingest(_s(spark, base, "ledgers"), _s(spark, base, "pages"))
+
+
+def stellar_operation_ingest(spark, base):
+    return stellar.operation_ingest(_s(spark, base, "ledgers"), _s(spark, base, "pages"))
+
+
+def stellar_effect_ingest(spark, base):
+    return stellar.effect_ingest(_s(spark, base, "ledgers"), _s(spark, base, "pages"))
+
+
+def stellar_trade_ingest(spark, base):
+    return stellar.trade_ingest(_s(spark, base, "ledgers"), _s(spark, base, "trades"))
+
+
+def stellar_pair_daily_ohlc(spark, base):
+    return stellar.pair_daily_ohlc(_s(spark, base, "ledgers"), _s(spark, base, "trades"))
+
+
+def stellar_token_continuity(spark, base):
+    return stellar.token_continuity(_s(spark, base, "ledgers"))
+
+
+def stellar_close_intervals(spark, base):
+    return stellar.close_intervals(_s(spark, base, "ledgers"))
+
+
+def stellar_ledger_activity_audit(spark, base):
+    return stellar.ledger_activity_audit(_s(spark, base, "ledgers"), _s(spark, base, "pages"))
+
+
+def stellar_daily_network_metrics(spark, base):
+    return stellar.daily_network_metrics(_s(spark, base, "ledgers"), _s(spark, base, "pages"))
+
+
+def stellar_operation_type_daily(spark, base):
+    return stellar.operation_type_daily(_s(spark, base, "ledgers"), _s(spark, base, "pages"))
+
+
+def chain_head(spark, base):
+    return chains.chain_head(_h(spark, base, "blocks"), _s(spark, base, "ledgers"))
+
+
+def block_partitions(spark, base):
+    return chains.block_partitions(_h(spark, base, "blocks"), _s(spark, base, "ledgers"))
+
+
+def ledger_partition_manifest(spark, base):
+    return chains.ledger_partition_manifest(_h(spark, base, "blocks"), _s(spark, base, "ledgers"))
