@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainlake.plans import chains, hedera, risk, stellar, xrp
+from chainlake.plans import chains, hedera, risk, stellar, xrp, xrp_incremental
+from chainlake.session import fresh_dir
 from chainlake.sources.tables import read_table
 
 
@@ -290,3 +291,11 @@ def block_partitions(spark, base):
 
 def ledger_partition_manifest(spark, base):
     return chains.ledger_partition_manifest(_h(spark, base, "blocks"), _s(spark, base, "ledgers"))
+
+
+# ---------------------------------------------------------------------------- incremental and streaming
+
+def xrp_incremental_refresh(spark, base):
+    """Replays the raw XRP table as monthly loads into fresh state below the work folder."""
+    root = fresh_dir(spark, "xrp-incremental")
+    return xrp_incremental.incremental_refresh(spark, _xrp(spark, base), root, lookback_days=3, period="month")
