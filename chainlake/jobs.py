@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainlake.plans import chains, hedera, risk, stellar, xrp, xrp_incremental
 from chainlake.session import fresh_dir
-from chainlake.sources.tables import read_table
+from chainlake.sources.tables import read_table, table_path
+from chainlake.streaming import follow
 
 
 # ---------------------------------------------------------------------------- XRP
@@ -299,3 +300,15 @@ def xrp_incremental_refresh(spark, base):
     """Replays the raw XRP table as monthly loads into fresh state below the work folder."""
     root = fresh_dir(spark, "xrp-incremental")
     return xrp_incremental.incremental_refresh(spark, _xrp(spark, base), root, lookback_days=3, period="month")
+
+
+def hedera_chain_follow(spark, base):
+    """Streams the landed Hedera blocks and transactions through a fresh follower."""
+    return follow.hedera_chain_follow(spark, table_path(base, "hedera_blocks"), table_path(base, "hedera_txns"),
+                                      fresh_dir(spark, "hedera-follow"))
+
+
+def stellar_chain_follow(spark, base):
+    """Streams the landed Stellar ledgers and list pages through a fresh follower."""
+    return follow.stellar_chain_follow(spark, table_path(base, "stellar_ledgers"), table_path(base, "stellar_pages"),
+                                       fresh_dir(spark, "stellar-follow"))
