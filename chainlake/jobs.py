@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chainlake.plans import chains, hedera, risk, stellar, xrp, xrp_incremental
+from pyspark.sql import functions as F
+
+from chainlake.functions.tokens import HEDERA_PARTITION_SIZE
+from chainlake.plans import chains, hedera, landing, risk, stellar, xrp, xrp_incremental
 from chainlake.session import fresh_dir
 from chainlake.sources.tables import read_table, table_path
 from chainlake.streaming import follow
@@ -312,3 +315,28 @@ def stellar_chain_follow(spark, base):
     """Streams the landed Stellar ledgers and list pages through a fresh follower."""
     return follow.stellar_chain_follow(spark, table_path(base, "stellar_ledgers"), table_path(base, "stellar_pages"),
                                        fresh_dir(spark, "stellar-follow"))
+
+
+# ---------------------------------------------------------------------------- files
+
+def raw_csv_export(spark, base):
+    """CSV copies of the landed block, transaction, ledger and trade tables in a fresh folder."""
+    blocks, txns = _h(spark, base, "blocks"), _h(spark, base, "txns")
+    ledgers = _s(spark, base, "ledgers")
+    tables = {"hedera_blocks": hedera.block_ingest(blocks),
+              "hedera_txns": hedera.transaction_ingest(txns, blocks),
+              "stellar_ledgers": stellar.ledger_ingest(ledgers),
+              "stellar_trades": stellar.trade_ingest(ledgers, _s(spark, base, "trades"))}
+    return landing.raw_csv_export(spark, tables, fresh_dir(spark, "raw-csv"))
+
+
+def chain_partition_backfill(spark, base):
+    """Re-ingests every stored Hedera partition, from the first to the last, into fresh tables."""
+    blocks = _h(spark, base, "blocks")
+    span = blocks.agg(F.min("number").alias("lo"), F.max("number").alias("hi")).first()
+    size = HEDERA_PARTITION_SIZE
+    first, last = (span["lo"] // size) * size, (span["hi"] // size) * size
+    return landing.chain_partition_backfill(
+        spark, blocks, _h(spark, base, "txns"), _h(spark, base, "token_versions"),
+        _h(spark, base, "contract_versions"), _h(spark, base, "slot_writes"), _h(spark, base, "responses"),
+        fresh_dir(spark, "hedera-backfill"), first, last)
