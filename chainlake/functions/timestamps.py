@@ -33,10 +33,15 @@ def consensus_ns(c: Column | str) -> Column:
     return seconds * F.lit(NANOS_PER_SECOND) + nanos
 
 
+def whole_seconds(ns: Column | str) -> Column:
+    """Floor of nanoseconds / 10^9, computed exactly (a double quotient would round up)."""
+    return F.floor(_col(ns).cast("decimal(20,0)") / F.lit(NANOS_PER_SECOND)).cast("bigint")
+
+
 def consensus_text(ns: Column | str) -> Column:
     """Integer nanoseconds back to canonical ``"seconds.nanos"`` text (nine fraction digits)."""
     ns = _col(ns)
-    seconds = F.floor(ns / F.lit(NANOS_PER_SECOND)).cast("bigint")
+    seconds = whole_seconds(ns)
     nanos = ns - seconds * F.lit(NANOS_PER_SECOND)
     return F.concat(seconds.cast("string"), F.lit("."), F.lpad(nanos.cast("string"), 9, "0"))
 
@@ -48,8 +53,7 @@ def date_of_epoch_seconds(seconds: Column) -> Column:
 
 def consensus_date(c: Column | str) -> Column:
     """UTC day of the consensus second of a ``"seconds.nanos"`` string."""
-    seconds = F.floor(consensus_ns(c) / F.lit(NANOS_PER_SECOND))
-    return date_of_epoch_seconds(seconds)
+    return date_of_epoch_seconds(whole_seconds(consensus_ns(c)))
 
 
 def utc_date(ts: Column | str) -> Column:

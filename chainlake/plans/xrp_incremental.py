@@ -30,7 +30,7 @@ from chainlake.plans.xrp import (ESCROW_CLOSES, ESCROW_CREATE, FEES, SUCCESS, UN
 
 DAILY_COLUMNS = ["date", "active_addresses", "new_addresses", "total_transactions", "successful_transactions",
                  "transaction_fees", "active_contracts"]
-PERIODS = {"day": "day", "week": "week", "month": "month"}
+PERIODS = ("day", "week", "month", "quarter")
 
 
 def load_window(loaded_at: Column, period: str) -> Column:
@@ -40,7 +40,7 @@ def load_window(loaded_at: Column, period: str) -> Column:
         return day
     if period == "week":
         return F.to_date(F.date_trunc("week", day))
-    return F.trunc(day, "month")
+    return F.trunc(day, period)
 
 
 class IncrementalXrpTables:
