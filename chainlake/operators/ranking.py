@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 
 
 def position_within(df: DataFrame, partition_col: str, group_col: str, order_cols: Sequence[str],
-                    name: str = "position") -> DataFrame:
+                    name: str = "position", group_sizes: DataFrame | None = None) -> DataFrame:
     """Add the 0-based rank of each row by ``order_cols`` within ``partition_col``.
 
     ``group_col`` must sort the same way as the leading order column (every row of an
     earlier group precedes every row of a later one), as block numbers and ledger
-    sequences do for times and tokens.
+    sequences do for times and tokens.  ``group_sizes`` (columns ``partition_col``,
+    ``group_col``, ``_group_rows``) lets a caller count rows per group from a narrower
+    input than ``df``, so the wide input is not computed twice.
     """
     within = Window.partitionBy(partition_col, group_col).orderBy(*order_cols)
     ranked = df.withColumn("_rank_in_group", F.row_number().over(within) - 1)
-    sizes = df.groupBy(partition_col, group_col).agg(F.count(F.lit(1)).alias("_group_rows"))
+    sizes = group_sizes if group_sizes is not None else (
+        df.groupBy(partition_col, group_col).agg(F.count(F.lit(1)).alias("_group_rows")))
     before = Window.partitionBy(partition_col).orderBy(group_col).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = sizes.select(partition_col, group_col,

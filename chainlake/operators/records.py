@@ -36,6 +36,16 @@ def explode_nested(df: DataFrame, array_col: Column | str, parents: Sequence[str
     return df.select(*parents, F.explode(arr).alias(element))
 
 
+def distinct_copies(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Rows once each, for tables whose repeated keys are exact copies.
+
+    Projecting first means only the needed columns are shuffled, and ``distinct`` plans a
+    hash aggregation keyed by those columns.  ``dropDuplicates(key)`` would instead carry
+    every other column through ``first()``, which Spark can only aggregate by sorting.
+    """
+    return (df.select(*columns) if columns else df).distinct()
+
+
 def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
     """Union by column name; columns missing from a batch become null."""
     out = frames[0]

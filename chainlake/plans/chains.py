@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chainlake.functions.tokens import (HEDERA_ORIGIN, HEDERA_PARTITION_SIZE, STELLAR_ORIGIN,
                                         STELLAR_PARTITION_SIZE, partition_start)
+from chainlake.operators.records import distinct_copies
 
 CHAINS = {"hedera": (HEDERA_ORIGIN, HEDERA_PARTITION_SIZE), "stellar": (STELLAR_ORIGIN, STELLAR_PARTITION_SIZE)}
 
@@ -66,7 +67,8 @@ def ledger_partition_manifest(blocks: DataFrame, ledgers: DataFrame) -> DataFram
     """Per stored partition: first/last height and time, row count and expected count."""
     def manifest(df: DataFrame, chain: str, height: str, first_time: str, last_time: str) -> DataFrame:
         origin, size = CHAINS[chain]
-        d = df.dropDuplicates([height]).where(F.col(height).isNotNull())
+        columns = list(dict.fromkeys([height, first_time, last_time]))
+        d = distinct_copies(df, columns).where(F.col(height).isNotNull())
         return (d.groupBy(partition_start(height, size, origin).alias("partition_start")).agg(
             F.min(height).alias("first_height"), F.max(height).alias("last_height"),
             F.count(F.lit(1)).alias("row_count"),

@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlake.functions.amounts import sum_in_units
-from chainlake.functions.calendar import spine_from_bounds
+from chainlake.functions.calendar import fill_calendar
 from chainlake.functions.json import is_complete_json, is_json_object
 from chainlake.functions.timestamps import consensus_date, consensus_ns
 from chainlake.functions.tokens import HEDERA_PARTITION_SIZE, hedera_partition
 from chainlake.operators.joins import asof_join, interval_join, median_span
 from chainlake.operators.ranking import position_by, position_within
+from chainlake.operators.records import distinct_copies
 
 SUCCESS = "SUCCESS"
 
@@ -74,7 +75,7 @@ CONTRACT_VERSION_COLUMNS = ["created_timestamp", "evm_address", "file_id", "memo
 
 def distinct_blocks(blocks: DataFrame) -> DataFrame:
     """Blocks once each, with nanosecond bounds and partition."""
-    return (blocks.dropDuplicates(["number"])
+    return (distinct_copies(blocks)
             .withColumn("from_ns", consensus_ns("timestamp_from"))
             .withColumn("to_ns", consensus_ns("timestamp_to"))
             .withColumn("partition_start", hedera_partition("number")))
@@ -94,7 +95,7 @@ def broken_block_links(blocks: DataFrame) -> DataFrame:
 
     An equi join on ``number - 1``: no global ordering window.
     """
-    b = blocks.dropDuplicates(["number"]).select("number", "hash", "previous_hash")
+    b = distinct_copies(blocks, ["number", "hash", "previous_hash"])
     prev = b.select((F.col("number") + 1).alias("number"), F.col("number").alias("prev_number"),
                     F.col("hash").alias("prev_hash"))
     return (b.join(prev, "number", "inner")
@@ -102,8 +103,9 @@ def broken_block_links(blocks: DataFrame) -> DataFrame:
             .select("number", "previous_hash", "prev_number", "prev_hash"))
 
 
-def distinct_transactions(txns: DataFrame) -> DataFrame:
-    return txns.dropDuplicates(["consensus_timestamp"])
+def distinct_transactions(txns: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Transactions once each (rows sharing a consensus timestamp are copies), projected first."""
+    return distinct_copies(txns, ["consensus_timestamp", *columns] if columns else None)
 
 
 def transaction_ingest(txns: DataFrame, blocks: DataFrame, bucket_ns: int | None = None) -> DataFrame:
@@ -118,7 +120,11 @@ def transaction_ingest(txns: DataFrame, blocks: DataFrame, bucket_ns: int | None
     width = bucket_ns or median_span(b, "from_ns", "to_ns")
     t = distinct_transactions(txns).withColumn("consensus_ns", consensus_ns("consensus_timestamp"))
     joined = interval_join(t, "consensus_ns", b, "from_ns", "to_ns", width)
-    ranked = position_within(joined, "partition_start", "block_number", ["consensus_ns"])
+    # rows per block from the timestamps alone: a one-column scan instead of a second wide join
+    keys = distinct_copies(txns, ["consensus_timestamp"]).select(consensus_ns("consensus_timestamp").alias("consensus_ns"))
+    sizes = (interval_join(keys, "consensus_ns", b, "from_ns", "to_ns", width)
+             .groupBy("partition_start", "block_number").agg(F.count(F.lit(1)).alias("_group_rows")))
+    ranked = position_within(joined, "partition_start", "block_number", ["consensus_ns"], group_sizes=sizes)
     return ranked.select(*TRANSACTION_COLUMNS, "consensus_ns", "block_number", "partition_start", "position")
 
 
@@ -137,7 +143,7 @@ def _entity_probes(txns: DataFrame, names: list[str], key: str) -> DataFrame:
 
 def _token_asof(txns: DataFrame, versions: DataFrame, bucket_ns: int) -> DataFrame:
     probes = _entity_probes(txns, TOKEN_NAMES, "token_id")
-    v = (versions.dropDuplicates(["token_id", "modified_timestamp"])
+    v = (distinct_copies(versions)
          .withColumn("_version_ns", consensus_ns("modified_timestamp")))
     return asof_join(probes, "_probe_ns", v, "_version_ns", ["token_id"], TOKEN_VERSION_COLUMNS, bucket_ns)
 
@@ -157,7 +163,7 @@ def token_probes_without_version(txns: DataFrame, versions: DataFrame, bucket_ns
 
 def _contract_asof(txns: DataFrame, versions: DataFrame, bucket_ns: int) -> DataFrame:
     probes = _entity_probes(txns, CONTRACT_NAMES, "contract_id")
-    v = (versions.dropDuplicates(["contract_id", "timestamp_from"])
+    v = (distinct_copies(versions)
          .withColumn("_version_ns", consensus_ns("timestamp_from")))
     return asof_join(probes, "_probe_ns", v, "_version_ns", ["contract_id"],
                      ["timestamp_from", *CONTRACT_VERSION_COLUMNS], bucket_ns)
@@ -183,7 +189,7 @@ def contract_state_ingest(txns: DataFrame, slot_writes: DataFrame, bucket_ns: in
     contract with a time residual), then resolved by an as-of join on (contract, slot).
     """
     probes = _entity_probes(txns, CONTRACT_STATE_NAMES, "contract_id")
-    writes = (slot_writes.dropDuplicates(["contract_id", "slot", "timestamp"])
+    writes = (distinct_copies(slot_writes)
               .withColumn("_version_ns", consensus_ns("timestamp")))
     first = writes.groupBy("contract_id", "slot").agg(F.min("_version_ns").alias("_first_ns"))
     pairs = (probes.join(first, "contract_id", "inner").where(F.col("_probe_ns") >= F.col("_first_ns"))
@@ -322,7 +328,7 @@ def state_proof_ingest(txns: DataFrame, responses: DataFrame) -> DataFrame:
 
 def lookup_audit(responses: DataFrame) -> DataFrame:
     """Per lookup kind: requests, usable, retried, truncated, not found and failed counts."""
-    r = responses.dropDuplicates()
+    r = distinct_copies(responses)
     ok200 = F.col("http_status") == 200
     valid = is_complete_json("body")
     per = r.groupBy("kind", "request_key").agg(
@@ -343,7 +349,7 @@ def lookup_audit(responses: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------- transfers
 
 def _legs(txns: DataFrame, column: str, schema: str) -> DataFrame:
-    t = distinct_transactions(txns)
+    t = distinct_transactions(txns, ["transaction_id", "name", "result", column])
     return t.select("consensus_timestamp", "transaction_id", "name", "result",
                     F.posexplode(F.from_json(column, schema)).alias("leg_index", "_e"))
 
@@ -383,7 +389,8 @@ def account_daily_flow(txns: DataFrame) -> DataFrame:
 
 def transfer_imbalance(txns: DataFrame) -> DataFrame:
     """Transactions whose non-empty hbar transfer list does not sum to zero."""
-    t = distinct_transactions(txns).withColumn("_legs", F.from_json("transfers", LEGS_SCHEMA))
+    t = (distinct_transactions(txns, ["transaction_id", "name", "result", "transfers"])
+         .withColumn("_legs", F.from_json("transfers", LEGS_SCHEMA)))
     total = F.aggregate("_legs", F.lit(0).cast("bigint"),
                         lambda acc, x: acc + F.coalesce(x["amount"], F.lit(0).cast("bigint")))
     return (t.where(F.size("_legs") > 0).withColumn("imbalance", total).where(F.col("imbalance") != 0)
@@ -395,7 +402,7 @@ def transfer_imbalance(txns: DataFrame) -> DataFrame:
 
 def daily_network_metrics(txns: DataFrame) -> DataFrame:
     """Daily usage in the shape of the XRP table: payers, transactions, fees, contract calls."""
-    t = distinct_transactions(txns).select(
+    t = distinct_transactions(txns, ["transaction_id", "result", "name", "charged_tx_fee"]).select(
         consensus_date("consensus_timestamp").alias("date"),
         F.substring_index("transaction_id", "-", 1).alias("payer"), "result", "name", "charged_tx_fee")
     ok = F.col("result") == SUCCESS
@@ -410,9 +417,8 @@ def daily_network_metrics(txns: DataFrame) -> DataFrame:
         F.count_if(ok & (F.col("name") == CONTRACT_CREATE)).alias("new_contracts_deployed"))
     firsts = (t.where(F.col("payer").isNotNull()).groupBy("payer").agg(F.min("date").alias("date"))
               .groupBy("date").agg(F.count(F.lit(1)).alias("new_addresses")))
-    bounds = daily.agg(F.min("date").alias("_s"), F.max("date").alias("_e"))
-    days = (spine_from_bounds(bounds, F.col("_s"), F.col("_e"))
-            .join(daily, "date", "left").join(firsts, "date", "left"))
+    metrics = [c for c in daily.columns if c != "date"]
+    days = fill_calendar(daily, metrics).join(firsts, "date", "left")
 
     def zero(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
@@ -434,7 +440,8 @@ def daily_network_metrics(txns: DataFrame) -> DataFrame:
 
 def node_fees_daily(txns: DataFrame) -> DataFrame:
     """Per day and submitting node: transactions, failures, fees and share of the day's load."""
-    t = distinct_transactions(txns).withColumn("date", consensus_date("consensus_timestamp"))
+    t = (distinct_transactions(txns, ["node", "result", "charged_tx_fee"])
+         .withColumn("date", consensus_date("consensus_timestamp")))
     per = t.groupBy("date", "node").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count_if(~F.col("result").eqNullSafe(SUCCESS)).alias("failed"),

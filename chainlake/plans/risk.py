@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainlake.operators.records import distinct_copies
 from chainlake.operators.stats import fisher_exact, markov_distribution
 
 ALL_COHORT = "all"
@@ -34,7 +35,7 @@ def incident_count_table(projects: DataFrame, incidents: DataFrame) -> DataFrame
 
 def unknown_project_incidents(projects: DataFrame, incidents: DataFrame) -> DataFrame:
     """Incidents whose project is in no project row (each incident once)."""
-    return (incidents.dropDuplicates(["incident_id"])
+    return (distinct_copies(incidents)
             .join(projects.select("project_id"), "project_id", "left_anti"))
 
 

@@ -1,6 +1,9 @@
 """Stellar: landing ledgers, list pages of transactions/operations/effects, and trades.
 
-Ledgers are partitioned in runs of 720 counted from ledger 2.  Child records arrive as
+Ledgers are partitioned in runs of 720 counted from ledger 2.  A ledger holds at most its
+``max_tx_set_size`` operations, so a partition's records are bounded by the protocol and
+chain-order positions are ranked with one window per partition (ranking per ledger would
+need a second pass over the parsed pages to count them).  Child records arrive as
 landed list pages (``{"_embedded": {"records": [...]}}``); a page counts only when its
 status is 200 and its body parses completely.  Records repeat across overlapping pages and
 are kept once per id.  Paging tokens are exact 64-bit integers: a ledger's token is
@@ -13,12 +16,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlake.functions.amounts import sum_in_units
-from chainlake.functions.calendar import spine_from_bounds
+from chainlake.functions.calendar import fill_calendar
 from chainlake.functions.json import is_json_object
 from chainlake.functions.timestamps import iso_timestamp, utc_date
 from chainlake.functions.tokens import (LEDGER_TOKEN_SHIFT, LEDGER_TOKEN_STEP, ledger_of_token, order_of,
                                         stellar_partition, token_of)
-from chainlake.operators.ranking import position_by, position_within
+from chainlake.operators.ranking import position_by
+from chainlake.operators.records import distinct_copies
 
 NETWORK, SLUG, FEE_TOKEN = "STELLAR", "stellar", "XLM"
 XLM_DECIMALS = 7                            # 1 lumen = 10^7 stroops
@@ -54,7 +58,7 @@ def _struct_type(fields) -> str:
 # ---------------------------------------------------------------------------- ledgers
 
 def distinct_ledgers(ledgers: DataFrame) -> DataFrame:
-    return (ledgers.dropDuplicates(["sequence"])
+    return (distinct_copies(ledgers)
             .withColumn("partition_start", stellar_partition("sequence")))
 
 
@@ -89,7 +93,7 @@ def usable_pages(pages: DataFrame, kind: str) -> DataFrame:
 def unparsable_pages(pages: DataFrame) -> DataFrame:
     """Pages answered with 200 whose body does not parse completely (candidates for a refetch)."""
     return (pages.where((F.col("http_status") == 200) & ~is_json_object("body"))
-            .select("url", "kind", "ledger", "page", "fetched_at").dropDuplicates(["url"]))
+            .select("url", "kind", "ledger", "page").distinct())
 
 
 def page_records(pages: DataFrame, kind: str, record_type: str) -> DataFrame:
@@ -109,7 +113,7 @@ def transaction_ingest(ledgers: DataFrame, pages: DataFrame) -> DataFrame:
     tx = _transaction_records(pages).join(transaction_active_ledgers(ledgers), "ledger", "left_semi")
     tx = (tx.withColumn("token", F.col("paging_token").try_cast("bigint"))
           .withColumn("partition_start", stellar_partition("ledger")))
-    tx = position_within(tx, "partition_start", "ledger", ["token"])
+    tx = position_by(tx, "partition_start", ["token"])
     return tx.select(*(n for n, _ in TRANSACTION_FIELDS), "token", "partition_start", "position")
 
 
@@ -128,7 +132,7 @@ def operation_ingest(ledgers: DataFrame, pages: DataFrame) -> DataFrame:
     """All operations as one sparse table: fixed columns plus a map of the other fields."""
     ops = _operation_records(pages).join(operation_active_ledgers(ledgers), "ledger", "left_semi")
     ops = ops.withColumn("partition_start", stellar_partition("ledger"))
-    ops = position_within(ops, "partition_start", "ledger", ["token"])
+    ops = position_by(ops, "partition_start", ["token"])
     return ops.select("id", "token", "ledger", "type", "type_i", "transaction_successful", "source_account",
                       "created_at", "transaction_hash", "details", "partition_start", "position")
 
@@ -141,7 +145,7 @@ def effect_ingest(ledgers: DataFrame, pages: DataFrame) -> DataFrame:
            .withColumn("ledger", ledger_of_token("token")))
     eff = eff.join(operation_active_ledgers(ledgers), "ledger", "left_semi")
     eff = eff.withColumn("partition_start", stellar_partition("ledger"))
-    eff = position_within(eff, "partition_start", "ledger", ["token", "order"])
+    eff = position_by(eff, "partition_start", ["token", "order"])
     return eff.select("id", "paging_token", "token", "order", "ledger", "account", "type", "type_i",
                       "created_at", "amount", "asset_type", "partition_start", "position")
 
@@ -163,13 +167,13 @@ def trade_ingest(ledgers: DataFrame, trades: DataFrame) -> DataFrame:
     Partition ranges are disjoint and lie inside their partition's ledgers, so the range
     test is an equi join on the partition of the trade's ledger plus a residual bound check.
     """
-    t = (trades.dropDuplicates(["id"])
+    t = (distinct_copies(trades)
          .withColumn("token", token_of("paging_token")).withColumn("order", order_of("paging_token"))
          .withColumn("ledger", ledger_of_token("token"))
          .withColumn("partition_start", stellar_partition("ledger")))
     b = partition_token_bounds(ledgers)
     j = t.join(b, "partition_start", "inner").where(F.col("token").between(F.col("lo"), F.col("hi")))
-    j = position_within(j, "partition_start", "ledger", ["token", "order"])
+    j = position_by(j, "partition_start", ["token", "order"])
     return j.select(*TRADE_COLUMNS, "token", "order", "ledger", "partition_start", "position")
 
 
@@ -213,7 +217,7 @@ def token_continuity(ledgers: DataFrame) -> DataFrame:
 
 def close_intervals(ledgers: DataFrame) -> DataFrame:
     """Seconds between consecutive ledger closes, per UTC day (equi join on sequence - 1)."""
-    led = ledgers.dropDuplicates(["sequence"]).select("sequence", iso_timestamp("closed_at").alias("ts"))
+    led = distinct_copies(ledgers, ["sequence", "closed_at"]).select("sequence", iso_timestamp("closed_at").alias("ts"))
     prev = led.select((F.col("sequence") + 1).alias("sequence"), F.col("ts").alias("prev_ts"))
     j = led.join(prev, "sequence", "inner")
     seconds = (F.unix_micros("ts") - F.unix_micros("prev_ts")) / F.lit(1e6)
@@ -224,7 +228,8 @@ def close_intervals(ledgers: DataFrame) -> DataFrame:
 
 def ledger_activity_audit(ledgers: DataFrame, pages: DataFrame) -> DataFrame:
     """Ledgers whose declared transaction or operation counts differ from the landed records."""
-    led = ledgers.dropDuplicates(["sequence"])
+    led = distinct_copies(ledgers, ["sequence", "successful_transaction_count", "failed_transaction_count",
+                                    "operation_count"])
     tx = (_transaction_records(pages).groupBy("ledger")
           .agg(F.count_if(F.col("successful")).alias("landed_successful"),
                F.count_if(~F.col("successful")).alias("landed_failed")))
@@ -263,8 +268,7 @@ def daily_network_metrics(ledgers: DataFrame, pages: DataFrame) -> DataFrame:
         sum_in_units(F.col("fee"), XLM_DECIMALS).alias("transaction_fees"))
     firsts = (tx.where(F.col("source_account").isNotNull()).groupBy("source_account")
               .agg(F.min("date").alias("date")).groupBy("date").agg(F.count(F.lit(1)).alias("new_addresses")))
-    bounds = daily.agg(F.min("date").alias("_s"), F.max("date").alias("_e"))
-    days = spine_from_bounds(bounds, F.col("_s"), F.col("_e")).join(daily, "date", "left").join(firsts, "date", "left")
+    days = fill_calendar(daily, [c for c in daily.columns if c != "date"]).join(firsts, "date", "left")
 
     def zero(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")

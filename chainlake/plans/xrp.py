@@ -22,6 +22,7 @@ from chainlake.functions.amounts import sum_in_units
 from chainlake.functions.calendar import spine_from_bounds
 from chainlake.functions.timestamps import xrp_close_date, xrp_close_time
 from chainlake.operators.quality import run_checks
+from chainlake.operators.records import distinct_copies
 
 UNL_MODIFY = "UNLModify"          # ledger-amendment pseudo-transaction, not user activity
 SUCCESS = "tesSUCCESS"
@@ -47,14 +48,16 @@ def _parse(raw: DataFrame, *extra: str) -> DataFrame:
         "transaction_type", F.col("fee").cast("bigint").alias("fee"), *extra)
 
 
-def distinct_transactions(raw: DataFrame) -> DataFrame:
-    """Raw rows with exact repeats removed (rows sharing a hash are copies)."""
-    return raw.dropDuplicates(["hash"])
+def distinct_parsed(raw: DataFrame, *extra: str) -> DataFrame:
+    """Parsed rows once each.  Rows sharing a hash are exact copies, so de-duplicating the
+    six parsed columns (hash among them) is exact, and the shuffle carries the short result
+    code instead of the metadata JSON."""
+    return distinct_copies(_parse(raw, *extra))
 
 
 def transactions_parsed(raw: DataFrame) -> DataFrame:
     """Date, hash, account, result, type and fee of every distinct raw transaction."""
-    return _parse(distinct_transactions(raw))
+    return distinct_parsed(raw)
 
 
 def _counted(_df: DataFrame | None = None) -> Column:
@@ -135,6 +138,11 @@ def escrow_daily_change(raw: DataFrame) -> DataFrame:
             .withColumn("daily_change", F.col("created") - F.col("closed")))
 
 
+def _dates(raw: DataFrame) -> DataFrame:
+    """Close days of all raw rows: bounds need no de-duplication, so this is one pruned scan."""
+    return raw.select(xrp_close_date("close_time_human").alias("date"))
+
+
 def _bounds(dates: DataFrame, start: str | dt.date | None, end: str | dt.date | None) -> DataFrame:
     """One row: first/last data date and the requested window (defaults: the data's span)."""
     lo, hi = F.min("date"), F.max("date")
@@ -162,7 +170,7 @@ def active_contracts(raw: DataFrame, start=None, end=None) -> DataFrame:
     """Open escrows per day: running balance of created minus closed, on a gap-free calendar."""
     parsed = transactions_parsed(raw)
     daily = parsed.groupBy("date").agg(*_escrow_counts(parsed))
-    days = _running_balance(daily, _bounds(daily, start, end))
+    days = _running_balance(daily, _bounds(_dates(raw), start, end))
     created = F.coalesce(F.col("created"), F.lit(0)).cast("bigint")
     closed = F.coalesce(F.col("closed"), F.lit(0)).cast("bigint")
     return days.select("date", created.alias("created"), closed.alias("closed"),
@@ -189,7 +197,7 @@ def network_usage_metrics(raw: DataFrame, start=None, end=None) -> DataFrame:
     firsts = (_parse(raw).where(_counted() & F.col("account").isNotNull())
               .groupBy("account").agg(F.min("date").alias("date"))
               .groupBy("date").agg(F.count(F.lit(1)).alias("new_addresses")))
-    days = _running_balance(daily, _bounds(daily, start, end)).join(firsts, "date", "left")
+    days = _running_balance(daily, _bounds(_dates(raw), start, end)).join(firsts, "date", "left")
 
     def zero(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
@@ -213,8 +221,7 @@ def network_usage_metrics(raw: DataFrame, start=None, end=None) -> DataFrame:
 
 def consensus_metrics(raw: DataFrame, start=None, end=None) -> DataFrame:
     """Daily consensus table on a calendar; the source supplies no validator or stake data."""
-    dates = raw.select(xrp_close_date("close_time_human").alias("date"))
-    spine = spine_from_bounds(_bounds(dates, start, end), F.col("_start"), F.col("_end"))
+    spine = spine_from_bounds(_bounds(_dates(raw), start, end), F.col("_start"), F.col("_end"))
     return spine.select(
         "date", F.lit(NETWORK).alias("network"), F.lit(SLUG).alias("slug"),
         F.lit(None).cast("bigint").alias("total_validators"),
@@ -343,7 +350,7 @@ def transaction_type_daily(raw: DataFrame) -> DataFrame:
 
 def late_arrivals(raw: DataFrame) -> DataFrame:
     """Rows that landed more than a day after the end of their close day, per close day."""
-    p = _parse(distinct_transactions(raw), "loaded_at", "close_time_human")
+    p = distinct_parsed(raw, "loaded_at", "close_time_human")
     deadline = F.timestamp_seconds((F.unix_date("date").cast("bigint") + 2) * 86_400)
     late = p.where(F.col("loaded_at") > deadline)
     delay_hours = (F.unix_micros("loaded_at") - F.unix_micros(xrp_close_time("close_time_human"))) / 3.6e9

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from chainlake.functions.amounts import sum_in_units
 from chainlake.functions.timestamps import utc_date
-from chainlake.plans.xrp import (ESCROW_CLOSES, ESCROW_CREATE, FEES, SUCCESS, UNL_MODIFY, XRP_DECIMALS, _parse,
-                                 distinct_transactions)
+from chainlake.plans.xrp import (ESCROW_CLOSES, ESCROW_CREATE, FEES, SUCCESS, UNL_MODIFY, XRP_DECIMALS,
+                                 distinct_parsed)
 
 DAILY_COLUMNS = ["date", "active_addresses", "new_addresses", "total_transactions", "successful_transactions",
                  "transaction_fees", "active_contracts"]
@@ -101,7 +101,7 @@ class IncrementalXrpTables:
         month0 = None if cutoff is None else cutoff.replace(day=1)
 
         # (2) staging table: this load's kept rows, once each
-        staged = _parse(distinct_transactions(rows), "loaded_at").where(F.col("date").isNotNull())
+        staged = distinct_parsed(rows, "loaded_at").where(F.col("date").isNotNull())
         if cutoff is not None:
             staged = staged.where(F.col("date") >= F.lit(cutoff))
         (staged.withColumn("load_id", F.lit(load_id)).repartition(1).write.mode("overwrite")
