@@ -32,6 +32,14 @@ DAILY_COLUMNS = ["date", "active_addresses", "new_addresses", "total_transaction
                  "transaction_fees", "active_contracts"]
 PERIODS = ("day", "week", "month", "quarter")
 
+# Schemas of the stored state, given to every read so no file footers are inspected.
+PARSED_SCHEMA = ("date date, hash string, account string, transaction_result string, transaction_type string, "
+                 "fee bigint, loaded_at timestamp, load_id string")
+FIRST_SEEN_SCHEMA = "account string, first_date date, load_id string"
+DAILY_SCHEMA = ("date date, active_addresses bigint, new_addresses bigint, total_transactions bigint, "
+                "successful_transactions bigint, transaction_fees decimal(38,6), active_contracts bigint, month date")
+MANIFEST_SCHEMA = "load_id string, cutoff string"
+
 
 def load_window(loaded_at: Column, period: str) -> Column:
     """Start (UTC) of the load window a landing time belongs to."""
@@ -56,26 +64,31 @@ class IncrementalXrpTables:
         self.first_seen_path = f"{self.root}/first_seen_accounts"
         self.daily_path = f"{self.root}/daily_usage"
         self.manifest_path = f"{self.root}/loads"
+        self._stats = None   # (latest, earliest) stored date, kept between loads of one run
 
     # ------------------------------------------------------------------ reading state
 
-    def _read(self, path: str) -> DataFrame | None:
+    def _read(self, path: str, schema: str | None = None) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(path)
+            reader = self.spark.read.schema(schema) if schema else self.spark.read
+            df = reader.parquet(path)
+            if schema:
+                df.inputFiles()   # an absent folder must fail here, not at the first action
+            return df
         except Exception as e:  # an absent folder means an empty table
             if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e) or "does not exist" in str(e):
                 return None
             raise
 
     def daily(self) -> DataFrame | None:
-        return self._read(self.daily_path)
+        return self._read(self.daily_path, DAILY_SCHEMA)
 
     def high_water_mark(self) -> dt.date | None:
         d = self.daily()
         return None if d is None else d.agg(F.max("date")).first()[0]
 
     def finished_loads(self) -> set:
-        m = self._read(self.manifest_path)
+        m = self._read(self.manifest_path, MANIFEST_SCHEMA)
         return set() if m is None else {r[0] for r in m.select("load_id").collect()}
 
     # ------------------------------------------------------------------ one load
@@ -95,7 +108,7 @@ class IncrementalXrpTables:
         is ever added.
         """
         spark = self.spark
-        stats = self._daily_stats()
+        stats = self._stats if self._stats is not None else self._daily_stats()
         mark, stored_min = stats if stats else (None, None)
         cutoff = None if mark is None else mark - dt.timedelta(days=self.lookback_days)
         month0 = None if cutoff is None else cutoff.replace(day=1)
@@ -106,14 +119,14 @@ class IncrementalXrpTables:
             staged = staged.where(F.col("date") >= F.lit(cutoff))
         (staged.withColumn("load_id", F.lit(load_id)).repartition(1).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(self.parsed_path))
-        parsed = spark.read.parquet(self.parsed_path).drop("load_id")
+        parsed = spark.read.schema(PARSED_SCHEMA).parquet(self.parsed_path).drop("load_id")
         window = parsed if month0 is None else parsed.where(F.col("date") >= F.lit(month0))
 
         # (3) first-seen lookup: add missing accounts, lower entries a late row predates
         counted = F.col("transaction_type").isNotNull() & (F.col("transaction_type") != F.lit(UNL_MODIFY))
         candidates = (window.where(counted & F.col("account").isNotNull())
                       .groupBy("account").agg(F.min("date").alias("first_date")))
-        stored = self._read(self.first_seen_path)
+        stored = self._read(self.first_seen_path, FIRST_SEEN_SCHEMA)
         if stored is None:
             additions, settled = candidates, None
         else:
@@ -132,11 +145,14 @@ class IncrementalXrpTables:
             F.count(F.lit(1)).alias("new_addresses"))
 
         # (4) recompute the days from the cutoff's month on, carrying the escrow balance in
-        first_row_day = window.agg(F.min("date")).first()[0]
-        if first_row_day is None:
-            self._finish(load_id, cutoff)
-            return
-        start = first_row_day if month0 is None else max(month0, min(stored_min, first_row_day))
+        if month0 is not None and stored_min <= month0:
+            start = month0          # the stored calendar already covers the month start
+        else:
+            first_row_day = window.agg(F.min("date")).first()[0]
+            if first_row_day is None:
+                self._finish(load_id, cutoff)
+                return
+            start = first_row_day if month0 is None else max(month0, min(stored_min, first_row_day))
         carried = 0
         if stats:
             prev = self.daily().where(F.col("date") == F.lit(start - dt.timedelta(days=1))).select(
@@ -168,7 +184,9 @@ class IncrementalXrpTables:
                              .alias("transaction_fees"),
                              (F.lit(carried) + F.sum("_change").over(w)).cast("bigint").alias("active_contracts")))
         self._overwrite_months(refreshed, self.daily_path)
+        self._stats = None
         self._finish(load_id, cutoff)
+        self._stats = self._daily_stats()
 
     def _daily_stats(self):
         d = self.daily()

@@ -188,24 +188,39 @@ def _paging(kind: str):
     return _no_next, (lambda page: [page])   # single keyed lookups
 
 
-def replay_fetch(recorded, kind: str = "stellar", attempts: int = DEFAULT_ATTEMPTS):
-    """Re-run the paging and retry loop against landed responses, one group per request.
+def replay_fetch(recorded, kind: str = "stellar", attempts: int = DEFAULT_ATTEMPTS, tasks: int | None = None):
+    """Re-run the paging and retry loop against landed responses, one request at a time.
 
     ``recorded`` has columns ``request`` (the first URL of a paged read, or the key of a
-    single lookup), ``url``, ``http_status``, ``attempt`` and ``body``.  Spark groups the
-    rows by request, so each group holds only that request's responses.
+    single lookup), ``url``, ``http_status``, ``attempt`` and ``body``.  Rows are hash
+    partitioned by request and sorted, so every task sees each of its requests as one run
+    of consecutive rows and replays it with no per-request Python call from the JVM.
     """
     next_of, records_of = _paging(kind)
     columns = [c.split()[0] for c in FETCH_SCHEMA.split(", ")]
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["attempt"], kind="stable")
+    def replay(request: str, rows: list) -> list[dict]:
         answers: dict[str, list] = {}
-        for u, s, b in zip(group["url"], group["http_status"], group["body"]):
-            answers.setdefault(u, []).append((None if pd.isna(s) else int(s), None if b is None else str(b)))
-        transport = RecordedTransport(answers)
-        request = group["request"].iloc[0]
-        pages = follow_pages(transport, request, next_of, records_of, attempts=attempts, pause=0.0)
-        return pd.DataFrame(_rows(request, pages), columns=columns)
-
-    return recorded.groupBy("request").applyInPandas(run, FETCH_SCHEMA)
+        for u, st, b in rows:
+            answers.setdefault(u, []).append((st, b))
+        pages = follow_pages(RecordedTransport(answers), request, next_of, records_of, attempts=attempts, pause=0.0)
+        return _rows(request, pages)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, rows = None, []
+        for batch in batches:
+            out = []
+            status = batch["http_status"].astype("object").where(batch["http_status"].notna(), None)
+            for req, u, st, b in zip(batch["request"], batch["url"], status, batch["body"]):
+                if req != current:
+                    if current is not None:
+                        out.extend(replay(current, rows))
+                    current, rows = req, []
+                rows.append((u, None if st is None else int(st), None if b is None else str(b)))
+            if out:
+                yield pd.DataFrame(out, columns=columns)
+        if current is not None:
+            yield pd.DataFrame(replay(current, rows), columns=columns)
+
+    spread = recorded.repartition(tasks, "request") if tasks else recorded.repartition("request")
+    return spread.sortWithinPartitions("request", "attempt").mapInPandas(run, FETCH_SCHEMA)
