@@ -353,3 +353,29 @@ def stellar_paged_fetch(spark, base):
 def hedera_paged_fetch(spark, base):
     """Replays every landed Hedera lookup through the retry loop (transient errors and cut-off bodies)."""
     return rest.replay_fetch(hedera.recorded_lookup_requests(_h(spark, base, "responses")), kind="lookup")
+
+
+# ---------------------------------------------------------------------------- reports for refetch and repair
+
+def hedera_broken_block_links(spark, base):
+    return hedera.broken_block_links(_h(spark, base, "blocks"))
+
+
+def hedera_missing_lookups(spark, base):
+    return hedera.missing_lookups(_h(spark, base, "txns"), _h(spark, base, "responses"))
+
+
+def hedera_token_probes_without_version(spark, base):
+    return hedera.token_probes_without_version(_h(spark, base, "txns"), _h(spark, base, "token_versions"))
+
+
+def hedera_contract_probes_without_version(spark, base):
+    return hedera.contract_probes_without_version(_h(spark, base, "txns"), _h(spark, base, "contract_versions"))
+
+
+def stellar_unparsable_pages(spark, base):
+    return stellar.unparsable_pages(_s(spark, base, "pages"))
+
+
+def unknown_project_incidents(spark, base):
+    return risk.unknown_project_incidents(*_risk_inputs(spark, base))

@@ -500,3 +500,23 @@ def recorded_lookup_requests(responses: DataFrame) -> DataFrame:
     attempt = F.row_number().over(Window.partitionBy("kind", "request_key").orderBy("attempt", "fetched_at"))
     return responses.select(request.alias("request"), request.alias("url"), "http_status",
                             attempt.alias("attempt"), "body")
+
+
+def missing_lookups(txns: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every lookup key of every kind with no usable landed response: what to refetch."""
+    actions = contract_action_keys(txns)
+    proofs = state_proof_keys(txns).select("transaction_id").distinct()
+    parts = [
+        keys_without_response(message_keys(txns), F.col("consensus_timestamp"), responses, "message")
+        .select(F.lit("message").alias("kind"), "request_key"),
+        keys_without_response(contract_result_keys(txns), _result_key(), responses, "contract_result")
+        .select(F.lit("contract_result").alias("kind"), "request_key"),
+        keys_without_response(actions, F.col("transaction_id"), responses, "contract_actions")
+        .select(F.lit("contract_actions").alias("kind"), "request_key"),
+        keys_without_response(proofs, F.col("transaction_id"), responses, "state_proof")
+        .select(F.lit("state_proof").alias("kind"), "request_key"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
