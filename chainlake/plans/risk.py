@@ -152,7 +152,54 @@ def transition_risk_ratio(projects: DataFrame, incidents: DataFrame) -> DataFram
 
 def repeat_hack_risk_report(projects: DataFrame, incidents: DataFrame, k: int = MARKOV_STEPS) -> DataFrame:
     """The whole study per cohort in one row: counts, exact test, odds, risks, Markov results."""
-    s = _states(projects, incidents)
+    return report_from_states(_states(projects, incidents), k)
+
+
+def write_report(report: DataFrame, path: str) -> None:
+    """Write the report table (small: one row per cohort)."""
+    report.coalesce(1).write.mode("overwrite").parquet(path)
+
+
+# ---------------------------------------------------------------------------- hit tables (CSV)
+
+HIT_COUNT_COLUMN = "Number of times hacked"
+
+
+def read_hit_table(spark, path: str, count_column: str = HIT_COUNT_COLUMN,
+                   cohort_column: str | None = None) -> DataFrame:
+    """Read a CSV with a header and one row per hacked project; column names may hold spaces.
+
+    Returns ``cohort`` (``all`` when no cohort column is named) and ``n_incidents``.
+    """
+    raw = spark.read.option("header", "true").option("mode", "PERMISSIVE").csv(path)
+    cohort = F.col(f"`{cohort_column}`") if cohort_column else F.lit(ALL_COHORT)
+    return raw.select(cohort.alias("cohort"),
+                      F.col(f"`{count_column}`").try_cast("bigint").alias("n_incidents"))
+
+
+def states_from_hits(hits: DataFrame, populations: DataFrame) -> DataFrame:
+    """State counts when only hit projects are listed: ``n0`` is the population minus the hit ones.
+
+    ``populations`` holds ``cohort`` and ``population``; every cohort of the hit table is
+    also summed into ``all`` unless it already is ``all``.
+    """
+    n = F.col("n_incidents")
+    per = hits.where(n >= 1).groupBy("cohort").agg(
+        F.count_if(n == 1).alias("n1"), F.count_if(n > 1).alias("n2"), F.sum(n).alias("total_incidents"))
+    total = per.where(F.col("cohort") != ALL_COHORT).agg(
+        F.lit(ALL_COHORT).alias("cohort"), F.sum("n1").alias("n1"), F.sum("n2").alias("n2"),
+        F.sum("total_incidents").alias("total_incidents"))
+    per = per.unionByName(total.where(F.col("n1").isNotNull()))
+    per = per.groupBy("cohort").agg(*(F.sum(c).alias(c) for c in ("n1", "n2", "total_incidents")))
+    j = populations.join(per, "cohort", "left")
+    n1, n2 = (F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("n1", "n2"))
+    return j.select("cohort", F.col("population").cast("bigint").alias("population"),
+                    (F.col("population") - n1 - n2).cast("bigint").alias("n0"), n1.alias("n1"), n2.alias("n2"),
+                    F.coalesce(F.col("total_incidents"), F.lit(0)).cast("bigint").alias("total_incidents"))
+
+
+def report_from_states(s: DataFrame, k: int = MARKOV_STEPS) -> DataFrame:
+    """The risk report columns for any state-count table (cohort, population, n0, n1, n2)."""
     t = _cells(s)
     p01, p12 = _rates()
     v = markov_distribution(_matrix(p01, p12), k)
@@ -165,6 +212,8 @@ def repeat_hack_risk_report(projects: DataFrame, incidents: DataFrame, k: int =
         "p_again", "p_first", "relative_risk", "p01", "p12", "factor", "p_never", "p_once", "p_multiple")
 
 
-def write_report(report: DataFrame, path: str) -> None:
-    """Write the report table (small: one row per cohort)."""
-    report.coalesce(1).write.mode("overwrite").parquet(path)
+def hit_table_report(spark, path: str, populations: DataFrame, count_column: str = HIT_COUNT_COLUMN,
+                     cohort_column: str | None = None, k: int = MARKOV_STEPS) -> DataFrame:
+    """The whole risk study from a CSV hit table and per-cohort populations."""
+    hits = read_hit_table(spark, path, count_column, cohort_column)
+    return report_from_states(states_from_hits(hits, populations), k)
