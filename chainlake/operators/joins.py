@@ -18,14 +18,17 @@ def _bucket(ts: Column, width: int) -> Column:
     return F.floor(ts / F.lit(width)).cast("bigint")
 
 
-def median_span(intervals: DataFrame, lo: str, hi: str) -> int:
-    """A bucket width for :func:`interval_join`: the (approximate) median interval length.
+def median_span(intervals: DataFrame, lo: str, hi: str, max_buckets: int = 4096) -> int:
+    """A bucket width for :func:`interval_join`: about the median interval length.
 
-    One small aggregation; the result is a single number.
+    Widened when needed so that even the longest interval spans at most ``max_buckets``
+    buckets.  One small aggregation; the result is a single number.
     """
-    row = intervals.agg(F.percentile_approx(F.col(hi) - F.col(lo) + 1, 0.5, 1000).alias("w")).first()
-    width = row["w"] if row is not None else None
-    return max(int(width or 1), 1)
+    span = F.col(hi) - F.col(lo) + 1
+    row = intervals.agg(F.percentile_approx(span, 0.5, 1000).alias("w"), F.max(span).alias("m")).first()
+    width = max(int(row["w"] or 1), 1) if row is not None else 1
+    longest = int(row["m"] or 1) if row is not None else 1
+    return max(width, -(-longest // max_buckets))
 
 
 def interval_join(points: DataFrame, point_ts: str, intervals: DataFrame, lo: str, hi: str,

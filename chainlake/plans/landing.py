@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlake.functions.timestamps import consensus_ns
 from chainlake.functions.tokens import HEDERA_PARTITION_SIZE
 from chainlake.plans import hedera
 from chainlake.sources.sinks import PARTITION_COLUMN, write_csv_partitions, write_partitions
@@ -45,34 +46,31 @@ def raw_csv_export(spark: SparkSession, tables: dict[str, DataFrame], out_root:
     return out
 
 
-def hedera_landed_tables(blocks: DataFrame, txns: DataFrame, token_versions: DataFrame,
-                         contract_versions: DataFrame, slot_writes: DataFrame, responses: DataFrame,
-                         first_partition: int | None = None, last_partition: int | None = None
-                         ) -> dict[str, DataFrame]:
-    """Every landed Hedera table, restricted to a range of block partitions, keyed by partition.
-
-    The transactions of the chosen partitions are the probes of every detail table, so the
-    detail lookups run only for those partitions; version histories are read whole, since
-    an as-of match may reach back before the range.
-    """
+def _restrict_blocks(blocks: DataFrame, first_partition: int | None, last_partition: int | None) -> DataFrame:
     b = blocks
     if first_partition is not None:
         b = b.where(F.col("number") >= F.lit(first_partition))
     if last_partition is not None:
         b = b.where(F.col("number") <= F.lit(last_partition + HEDERA_PARTITION_SIZE - 1))
-    landed_blocks = hedera.block_ingest(b)
-    landed_txns = hedera.transaction_ingest(txns, b)
+    return b
+
+
+def hedera_detail_tables(landed_txns: DataFrame, token_versions: DataFrame, contract_versions: DataFrame,
+                         slot_writes: DataFrame, responses: DataFrame) -> dict[str, DataFrame]:
+    """Every Hedera detail table for the given landed transactions, keyed by their partition.
+
+    The landed transactions are the probes of every lookup, so the details cover exactly
+    their partitions; version histories are read whole, since an as-of match may reach back
+    before the range.
+    """
     part_of_ts = landed_txns.select("consensus_timestamp", PARTITION_COLUMN)
     part_of_id = landed_txns.groupBy("transaction_id").agg(F.min(PARTITION_COLUMN).alias(PARTITION_COLUMN))
     t = landed_txns.select(*hedera.TRANSACTION_COLUMNS)
 
     def by_ts(df: DataFrame, ts: str = "consensus_timestamp") -> DataFrame:
-        key = part_of_ts.withColumnRenamed("consensus_timestamp", ts)
-        return df.join(key, ts, "inner")
+        return df.join(part_of_ts.withColumnRenamed("consensus_timestamp", ts), ts, "inner")
 
     return {
-        "blocks": landed_blocks,
-        "transactions": landed_txns,
         "messages": by_ts(hedera.message_ingest(t, responses)),
         "tokens": by_ts(hedera.token_snapshot_ingest(t, token_versions)),
         "contracts": by_ts(hedera.contract_snapshot_ingest(t, contract_versions)),
@@ -93,14 +91,24 @@ def chain_partition_backfill(spark: SparkSession, blocks: DataFrame, txns: DataF
     """
     if first_partition % HEDERA_PARTITION_SIZE or last_partition % HEDERA_PARTITION_SIZE:
         raise ValueError("partitions start at multiples of 3600")
-    tables = hedera_landed_tables(blocks, txns, token_versions, contract_versions, slot_writes, responses,
-                                  first_partition, last_partition)
     chosen = spark.range(first_partition, last_partition + 1, HEDERA_PARTITION_SIZE).select(
         F.col("id").alias(PARTITION_COLUMN))
+    root = out_root.rstrip("/")
+    b = _restrict_blocks(blocks, first_partition, last_partition)
+    write_partitions(hedera.block_ingest(b), f"{root}/blocks")
+    # only transactions inside the range's time span reach the de-duplication shuffle
+    span = hedera.distinct_blocks(b).agg(F.min("from_ns").alias("lo"), F.max("to_ns").alias("hi")).first()
+    in_span = txns.where(consensus_ns("consensus_timestamp").between(span["lo"], span["hi"]))
+    write_partitions(hedera.transaction_ingest(in_span, b), f"{root}/transactions")
+    # the details read the landed transactions back: the interval join runs once, not per table
+    landed = (spark.read.parquet(f"{root}/transactions")
+              .where(F.col(PARTITION_COLUMN).between(first_partition, last_partition)))
+    details = hedera_detail_tables(landed, token_versions, contract_versions, slot_writes, responses)
     reports = []
-    for name, df in tables.items():
-        path = f"{out_root.rstrip('/')}/{name}"
-        write_partitions(df, path)
+    for name in ["blocks", "transactions", *details]:
+        path = f"{root}/{name}"
+        if name in details:
+            write_partitions(details[name], path)
         try:
             reports.append(_written_counts(spark, name, path, "parquet", chosen))
         except Exception as e:  # a table with no rows in the range writes no folder
