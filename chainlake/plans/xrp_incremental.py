@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from chainlake.functions.amounts import sum_in_units
 from chainlake.functions.timestamps import utc_date
+from chainlake.session import work_root
 from chainlake.plans.xrp import (ESCROW_CLOSES, ESCROW_CREATE, FEES, SUCCESS, UNL_MODIFY, XRP_DECIMALS,
                                  distinct_parsed)
 
@@ -58,6 +59,7 @@ class IncrementalXrpTables:
         if lookback_days < 0:
             raise ValueError("lookback_days must be >= 0")
         self.spark = spark
+        work_root(spark)   # loads cut lineage with checkpoints below the shared work folder
         self.root = root.rstrip("/")
         self.lookback_days = lookback_days
         self.parsed_path = f"{self.root}/transactions_parsed"

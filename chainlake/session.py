@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,10 +44,18 @@ def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; job outputs and state live below it."""
+    """The shared folder named by ``spark.checkpoint.dir``; job outputs and state live below it.
+
+    A local session without one gets a scratch folder of its own; on a cluster the folder
+    must be named, since executors cannot share a machine-local path.
+    """
     root = _configured_checkpoint_dir(spark)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        root = tempfile.mkdtemp(prefix="chainlake-work-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = _configured_checkpoint_dir(spark) or root
     return root.rstrip("/")
 
 
