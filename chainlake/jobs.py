@@ -379,3 +379,13 @@ def stellar_unparsable_pages(spark, base):
 
 def unknown_project_incidents(spark, base):
     return risk.unknown_project_incidents(*_risk_inputs(spark, base))
+
+
+# ---------------------------------------------------------------------------- original pipeline behaviour
+
+def xrp_network_usage_metrics_reference(spark, base):
+    return xrp.network_usage_metrics_reference(_xrp(spark, base))
+
+
+def stellar_transaction_ingest_reference(spark, base):
+    return stellar.transaction_ingest(_s(spark, base, "ledgers"), _s(spark, base, "pages"), both_counts=True)

@@ -70,11 +70,15 @@ def ledger_ingest(ledgers: DataFrame) -> DataFrame:
     return led.select(*LEDGER_COLUMNS, "token", "closed_at_ts", "partition_start", "position")
 
 
-def transaction_active_ledgers(ledgers: DataFrame) -> DataFrame:
-    """Ledgers with any transaction: either count non-zero (null is not non-zero)."""
+def transaction_active_ledgers(ledgers: DataFrame, both: bool = False) -> DataFrame:
+    """Ledgers with any transaction: either count non-zero (null is not non-zero).
+
+    ``both=True`` is the original pipeline's rule, which needs successful *and* failed
+    transactions and so skips ledgers where every transaction succeeded.
+    """
     ok = ~F.coalesce(F.col("successful_transaction_count"), F.lit(0)).eqNullSafe(0)
     failed = ~F.coalesce(F.col("failed_transaction_count"), F.lit(0)).eqNullSafe(0)
-    return ledgers.where(ok | failed).select(F.col("sequence").alias("ledger")).distinct()
+    return ledgers.where((ok & failed) if both else (ok | failed)).select(F.col("sequence").alias("ledger")).distinct()
 
 
 def operation_active_ledgers(ledgers: DataFrame) -> DataFrame:
@@ -108,9 +112,13 @@ def _transaction_records(pages: DataFrame) -> DataFrame:
     return recs.select(*(F.col(f"r.`{n}`").alias(n) for n, _ in TRANSACTION_FIELDS)).dropDuplicates(["id"])
 
 
-def transaction_ingest(ledgers: DataFrame, pages: DataFrame) -> DataFrame:
-    """Transactions (failed ones too) of ledgers with any transaction, in token order."""
-    tx = _transaction_records(pages).join(transaction_active_ledgers(ledgers), "ledger", "left_semi")
+def transaction_ingest(ledgers: DataFrame, pages: DataFrame, both_counts: bool = False) -> DataFrame:
+    """Transactions (failed ones too) of ledgers with any transaction, in token order.
+
+    ``both_counts=True`` keeps only ledgers with successful and failed transactions, as
+    the original pipeline did.
+    """
+    tx = _transaction_records(pages).join(transaction_active_ledgers(ledgers, both_counts), "ledger", "left_semi")
     tx = (tx.withColumn("token", F.col("paging_token").try_cast("bigint"))
           .withColumn("partition_start", stellar_partition("ledger")))
     tx = position_by(tx, "partition_start", ["token"])

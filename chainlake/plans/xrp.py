@@ -358,3 +358,60 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("late_rows"),
         F.count_distinct("hash").alias("late_hashes"),
         F.max(delay_hours).cast("double").alias("max_delay_hours"))
+
+
+# ---------------------------------------------------------------------------- original model behaviour
+
+def network_usage_metrics_reference(raw: DataFrame, start=None, end=None) -> DataFrame:
+    """The usage table exactly as the original daily models compute it, for comparisons.
+
+    Differences from :func:`network_usage_metrics`: raw rows are not de-duplicated; the
+    first-seen lookup covers every transaction type (so returning addresses can go
+    negative); the escrow change per day inner-joins creations and closures, so only days
+    with both count toward the running balance, and other days show 0; and
+    ``returning``/``unsuccessful`` are ``coalesce(a - b, 0)``, which is 0 whenever either
+    side is missing.
+    """
+    parsed = _parse(raw)
+    ok = _success()
+    counted = _counted()
+    daily = parsed.groupBy("date").agg(
+        F.count_distinct(F.when(counted, F.col("account"))).alias("active_addresses"),
+        F.count("hash").alias("total_transactions"),
+        _fees(F.col("fee")).alias("transaction_fees"))
+    active = daily.where(F.col("active_addresses") > 0).select("date", "active_addresses")
+    totals = daily.select("date", "total_transactions", "transaction_fees")
+    successes = (parsed.where(ok).groupBy("date")
+                 .agg(F.count("hash").alias("successful_transactions")))
+    created = (parsed.where(ok & (F.col("transaction_type") == ESCROW_CREATE)).groupBy("date")
+               .agg(F.count(F.lit(1)).alias("created")))
+    closed = (parsed.where(ok & F.col("transaction_type").isin(ESCROW_CLOSES)).groupBy("date")
+              .agg(F.count(F.lit(1)).alias("closed")))
+    both = created.join(closed, "date", "inner")
+    balance = both.select("date", F.sum(F.col("created") - F.col("closed")).over(
+        Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .cast("bigint").alias("active_contracts"))
+    firsts = (parsed.where(F.col("account").isNotNull()).groupBy("account").agg(F.min("date").alias("date"))
+              .groupBy("date").agg(F.count(F.lit(1)).alias("new_addresses")))
+    spine = spine_from_bounds(_bounds(_dates(raw), start, end), F.col("_start"), F.col("_end")).select("date")
+    days = (spine.join(active, "date", "left").join(firsts, "date", "left").join(totals, "date", "left")
+            .join(successes, "date", "left").join(balance, "date", "left").join(created, "date", "left"))
+
+    def zero(c) -> Column:
+        c = F.col(c) if isinstance(c, str) else c
+        return F.coalesce(c, F.lit(0)).cast("bigint")
+
+    null_long = F.lit(None).cast("bigint")
+    return days.select(
+        "date", F.lit(NETWORK).alias("network"), F.lit(SLUG).alias("slug"),
+        zero("active_addresses").alias("active_addresses"), zero("new_addresses").alias("new_addresses"),
+        zero(F.col("active_addresses") - F.col("new_addresses")).alias("returning_addresses"),
+        zero("total_transactions").alias("total_transactions"),
+        zero("successful_transactions").alias("successful_transactions"),
+        zero(F.col("total_transactions") - F.col("successful_transactions")).alias("unsuccessful_transactions"),
+        F.coalesce(F.col("transaction_fees"), F.lit(0).cast(FEES)).cast(FEES).alias("transaction_fees"),
+        F.lit(FEE_TOKEN).alias("transaction_fee_token"),
+        zero("active_contracts").alias("active_contracts"),
+        null_long.alias("total_contract_calls"), null_long.alias("new_contracts_called"),
+        null_long.alias("returning_contracts_called"), null_long.alias("unique_contract_callers"),
+        zero("created").alias("new_contracts_deployed"))
