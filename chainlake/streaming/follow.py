@@ -1,8 +1,10 @@
 """Structured Streaming followers that land chain partitions as raw rows arrive.
 
-Each raw table is read as a file stream.  Every micro-batch is first landed as-is under a
-folder named by its batch id (a replayed batch overwrites its own folder, so a restart
-never lands a row twice).  Then the follower emits partitions:
+Each raw table is read as a file stream.  Every micro-batch is first landed as-is, in
+folders keyed by a coarse landing key (the chain partition, or the consensus hour for
+Hedera transactions) and by its batch id: a replayed batch overwrites its own folders, so
+a restart never lands a row twice, and an emission reads only the landing keys it needs.
+Then the follower emits partitions:
 
 * a partition is emitted once its last height is at least one partition below the
   greatest height seen, i.e. the chain has moved a whole partition past it;
@@ -20,12 +22,13 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.functions.timestamps import consensus_ns
+from chainlake.functions.timestamps import consensus_ns, whole_seconds
 from chainlake.functions.tokens import (HEDERA_ORIGIN, HEDERA_PARTITION_SIZE, STELLAR_ORIGIN,
                                         STELLAR_PARTITION_SIZE, partition_start)
+from chainlake.operators.joins import interval_join, median_span
 from chainlake.plans import hedera, stellar
 from chainlake.sources.sinks import write_partitions
 
@@ -71,9 +74,15 @@ class ChainFollower:
                 return None
             raise
 
-    def landed(self, name: str) -> DataFrame | None:
+    def landed(self, name: str, keys: list[int] | None = None) -> DataFrame | None:
+        """Landed rows of one source, optionally only the landing partitions ``keys`` (pruned)."""
         d = self._read(self.landing(name))
-        return None if d is None else d.drop("batch_id")
+        if d is None:
+            return None
+        key, _ = self.landing_key(name)
+        if keys is not None:
+            d = d.where(F.col(key).isin(keys))
+        return d.drop("batch_id", key)
 
     def emitted(self) -> set[int]:
         m = self._read(self.manifest)
@@ -95,13 +104,19 @@ class ChainFollower:
 
     # ------------------------------------------------------------------ driving the streams
 
+    def landing_key(self, name: str) -> tuple[str, Column]:
+        """Column the landing area of one source is partitioned by, so emissions can prune it."""
+        raise NotImplementedError
+
     def _on_batch(self, name: str) -> Callable[[DataFrame, int], None]:
         def handle(batch: DataFrame, batch_id: int) -> None:
-            (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.landing(name)))
+            key, expr = self.landing_key(name)
+            # a replayed batch overwrites exactly its own (key, batch) folders
+            (batch.withColumn(key, expr).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(key, "batch_id").parquet(self.landing(name)))
             landed_batch = self.spark.read.parquet(self.landing(name)).where(F.col("batch_id") == batch_id)
             with self._lock:
-                touched = {int(r[0]) for r in self.touched(name, landed_batch.drop("batch_id"))
+                touched = {int(r[0]) for r in self.touched(name, landed_batch.drop("batch_id", key))
                            .where(F.col("partition_start").isNotNull()).distinct().collect()}
                 self._advance(touched, final=False)
         return handle
@@ -145,10 +160,19 @@ class ChainFollower:
 
 
 class HederaFollower(ChainFollower):
-    """Follows landed Hedera blocks and transactions; emits blocks and transactions tables."""
+    """Follows landed Hedera blocks and transactions; emits blocks and transactions tables.
+
+    Blocks land by partition and transactions by consensus hour, so rebuilding a partition
+    reads only its blocks and the hours its time span covers.
+    """
 
     size, origin, head_source = HEDERA_PARTITION_SIZE, HEDERA_ORIGIN, "blocks"
 
+    def landing_key(self, name: str) -> tuple[str, Column]:
+        if name == "blocks":
+            return "landing_partition", partition_start("number", self.size, self.origin)
+        return "landing_hour", F.floor(whole_seconds(consensus_ns("consensus_timestamp")) / 3600).cast("bigint")
+
     def heights(self) -> DataFrame:
         b = self.landed("blocks")
         if b is None:
@@ -161,20 +185,27 @@ class HederaFollower(ChainFollower):
         blocks = self.landed("blocks")
         if blocks is None:
             return self.spark.createDataFrame([], "partition_start bigint")
-        # transactions belong to the partition of the block whose time range holds them
-        t = hedera.transaction_ingest(batch, blocks)
-        return t.select("partition_start")
+        # transactions belong to the partition of the block whose time range holds them;
+        # only blocks overlapping the batch's time span take part
+        ns = batch.select(consensus_ns("consensus_timestamp").alias("consensus_ns"))
+        span = ns.agg(F.min("consensus_ns").alias("lo"), F.max("consensus_ns").alias("hi")).first()
+        if span["lo"] is None:
+            return self.spark.createDataFrame([], "partition_start bigint")
+        b = (hedera.distinct_blocks(blocks).where((F.col("to_ns") >= span["lo"]) & (F.col("from_ns") <= span["hi"]))
+             .select("from_ns", "to_ns", "partition_start"))
+        return interval_join(ns, "consensus_ns", b, "from_ns", "to_ns", median_span(b, "from_ns", "to_ns")).select(
+            "partition_start")
 
     def emit(self, partitions: list[int]) -> None:
-        blocks = self.landed("blocks").withColumn("_p", partition_start("number", self.size, self.origin))
-        blocks = blocks.where(F.col("_p").isin(partitions)).drop("_p")
+        blocks = self.landed("blocks", partitions)
         write_partitions(hedera.block_ingest(blocks), self.output("blocks"))
-        txns = self.landed("transactions")
+        hours = (hedera.distinct_blocks(blocks)
+                 .select(F.floor(whole_seconds("from_ns") / 3600).cast("bigint").alias("a"),
+                         F.floor(whole_seconds("to_ns") / 3600).cast("bigint").alias("b"))
+                 .select(F.explode(F.sequence("a", "b")).alias("h")).distinct().collect())
+        txns = self.landed("transactions", sorted(int(r.h) for r in hours))
         if txns is None:
             return
-        span = (hedera.distinct_blocks(blocks).agg(F.min("from_ns").alias("lo"), F.max("to_ns").alias("hi"))
-                .first())
-        txns = txns.where(consensus_ns("consensus_timestamp").between(span["lo"], span["hi"]))
         write_partitions(hedera.transaction_ingest(txns, blocks), self.output("transactions"))
 
     def transactions(self) -> DataFrame:
@@ -186,6 +217,10 @@ class StellarFollower(ChainFollower):
 
     size, origin, head_source = STELLAR_PARTITION_SIZE, STELLAR_ORIGIN, "ledgers"
 
+    def landing_key(self, name: str) -> tuple[str, Column]:
+        col = "sequence" if name == "ledgers" else "ledger"
+        return "landing_partition", partition_start(col, self.size, self.origin)
+
     def heights(self) -> DataFrame:
         led = self.landed("ledgers")
         if led is None:
@@ -197,13 +232,11 @@ class StellarFollower(ChainFollower):
         return batch.select(partition_start(col, self.size, self.origin).alias("partition_start"))
 
     def emit(self, partitions: list[int]) -> None:
-        ledgers = self.landed("ledgers")
-        ledgers = ledgers.where(partition_start("sequence", self.size, self.origin).isin(partitions))
+        ledgers = self.landed("ledgers", partitions)
         write_partitions(stellar.ledger_ingest(ledgers), self.output("ledgers"))
-        pages = self.landed("pages")
+        pages = self.landed("pages", partitions)
         if pages is None:
             return
-        pages = pages.where(partition_start("ledger", self.size, self.origin).isin(partitions))
         tx = stellar.transaction_ingest(ledgers, pages)
         write_partitions(tx, self.output("transactions"))
 
