@@ -327,14 +327,18 @@ def state_proof_ingest(txns: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def lookup_audit(responses: DataFrame) -> DataFrame:
-    """Per lookup kind: requests, usable, retried, truncated, not found and failed counts."""
+    """Per lookup kind: requests, usable, retried, truncated, not found and failed counts.
+
+    Truncated means a 200 answer whose body is present but does not parse; a missing body
+    is not a cut-off one.
+    """
     r = distinct_copies(responses)
     ok200 = F.col("http_status") == 200
     valid = is_complete_json("body")
     per = r.groupBy("kind", "request_key").agg(
         F.max(ok200 & valid).alias("usable"),
         F.count_distinct("attempt").alias("attempts"),
-        F.max(ok200 & ~valid).alias("truncated"),
+        F.max(ok200 & F.col("body").isNotNull() & ~valid).alias("truncated"),
         F.max(F.col("http_status") == 404).alias("seen_404"))
     usable = F.col("usable")
     return per.groupBy("kind").agg(

@@ -163,7 +163,7 @@ WITH r AS (SELECT DISTINCT * FROM hedera_responses),
      q AS (SELECT kind, request_key,
                   BOOL_OR(http_status = 200 AND COALESCE(json_valid(body), false)) AS usable,
                   COUNT(DISTINCT attempt) AS attempts,
-                  BOOL_OR(http_status = 200 AND NOT COALESCE(json_valid(body), false)) AS truncated,
+                  BOOL_OR(http_status = 200 AND body IS NOT NULL AND NOT json_valid(body)) AS truncated,
                   BOOL_OR(http_status = 404) AS seen_404
            FROM r GROUP BY kind, request_key)
 SELECT kind, COUNT(*) AS requests, COUNT(*) FILTER (WHERE usable) AS usable,
