@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from chainlake.operators.joins import asof_join, interval_join
 
