@@ -13,6 +13,10 @@ Options: ``host`` (base URL), ``kind``, ``first`` and ``last`` ledger, ``ledgers
 ``recorded_path``: a JSON-lines file of ``{"url", "http_status", "body"}`` answers to use
 instead of the network, for replays and tests.
 
+As a stream (``spark.readStream.format("ledger_pages")``) the offset is the next ledger:
+each micro-batch reads the new ledgers up to ``safety_ledgers`` (one partition, 720) behind
+the head; checkpointed offsets make a restarted query continue where it stopped.
+
 Register once per session with ``register(spark)``.
 """
 
@@ -22,8 +26,8 @@ import json
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql.datasource import (DataSource, DataSourceReader, GreaterThan, GreaterThanOrEqual, InputPartition,
-                                    LessThan, LessThanOrEqual)
+from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceStreamReader, GreaterThan,
+                                    GreaterThanOrEqual, InputPartition, LessThan, LessThanOrEqual)
 
 from chainlake.sources import rest
 
@@ -98,6 +102,53 @@ class LedgerPagesReader(DataSourceReader):
                 yield (url, self.kind, ledger, page, out.status, out.attempts, out.complete, out.body)
 
 
+class LedgerPagesStreamReader(DataSourceStreamReader):
+    """Streams the pages of new ledgers, keeping one partition of ledgers behind the head.
+
+    The offset is the next ledger to read.  Each micro-batch reads every ledger up to
+    ``head - safety_ledgers``, split into ranges of ``ledgers_per_partition`` ledgers read
+    by parallel tasks.  The head is read from the interface (``/ledgers?order=desc&limit=1``),
+    or is the ``head`` option when replaying recorded answers.  (Python stream readers get
+    no admission-control hook, and the start of a batch is not known when its end is
+    chosen, so batches are not capped.)
+    """
+
+    def __init__(self, options: dict):
+        self.options = dict(options)
+        self.batch = LedgerPagesReader({**self.options, "last": self.options.get("first", "0")})
+        self.first = int(self.options["first"])
+        self.safety = int(self.options.get("safety_ledgers", 720))
+
+    def _head(self) -> int:
+        if "head" in self.options:
+            return int(self.options["head"])
+        transport = rest.HttpTransport(self.batch.rate)
+        out = rest.get_with_retries(transport, f"{self.batch.host.rstrip('/')}/ledgers?order=desc&limit=1")
+        records = rest.stellar_records(rest.parse_complete(out.body) or {})
+        return int(records[0]["sequence"]) if records else self.first
+
+    def initialOffset(self) -> dict:
+        return {"ledger": self.first}
+
+    def latestOffset(self) -> dict:
+        # exclusive end, never moving backwards: every ledger at least one safety margin
+        # behind the head.  A batch is split into ledger ranges read by parallel tasks.
+        self._last = max(getattr(self, "_last", self.first), self._head() - self.safety + 1)
+        return {"ledger": self._last}
+
+    def partitions(self, start: dict, end: dict):
+        lo, hi = int(start["ledger"]), int(end["ledger"]) - 1
+        step = self.batch.step
+        return [LedgerRange(a, min(a + step - 1, hi)) for a in range(lo, hi + 1, step)]
+
+    def read(self, partition: LedgerRange):
+        self.batch.first, self.batch.last = partition.first, partition.last
+        return self.batch.read(partition)
+
+    def commit(self, end: dict) -> None:
+        pass
+
+
 class LedgerPagesDataSource(DataSource):
     """``ledger_pages``: every list page of one record kind for a range of ledgers."""
 
@@ -111,6 +162,9 @@ class LedgerPagesDataSource(DataSource):
     def reader(self, schema) -> LedgerPagesReader:
         return LedgerPagesReader(self.options)
 
+    def streamReader(self, schema) -> LedgerPagesStreamReader:
+        return LedgerPagesStreamReader(self.options)
+
 
 def register(spark) -> None:
     """Register the source; ledger filters are pushed into it, which Spark must be told to allow."""

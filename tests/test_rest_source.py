@@ -28,3 +28,37 @@ def test_ledger_pages_source_replays_landed_pages(spark, odd):
     assert fetched == replayed and fetched
     narrowed = got.where(F.col("ledger") <= first).select("ledger").distinct().collect()
     assert [r.ledger for r in narrowed] == [first]
+
+
+def test_ledger_pages_stream_stays_behind_head_and_resumes(spark, odd):
+    pages = read_table(spark, odd, "stellar_pages").where("kind = 'transactions'")
+    rows = pages.select("url", "http_status", "body", "ledger", "fetched_at").orderBy("fetched_at").collect()
+    recorded = tempfile.mkstemp(suffix=".jsonl")[1]
+    with open(recorded, "w", encoding="utf-8") as fh:
+        for r in rows:
+            fh.write(json.dumps({"url": r.url, "http_status": r.http_status, "body": r.body}) + "\n")
+    host = rows[0].url.split("/ledgers/")[0]
+    first, last = min(r.ledger for r in rows), max(r.ledger for r in rows)
+    rest_source.register(spark)
+    out, ckpt = tempfile.mkdtemp(prefix="stream-out-"), tempfile.mkdtemp(prefix="stream-ckpt-")
+
+    def run(head):
+        stream = (spark.readStream.format("ledger_pages").option("host", host).option("kind", "transactions")
+                  .option("first", first).option("head", head).option("safety_ledgers", 2)
+                  .option("ledgers_per_partition", 2)
+                  .option("recorded_path", recorded).load())
+        q = (stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+             .trigger(processingTime="0 seconds").start())
+        q.processAllAvailable()
+        q.stop()
+        return spark.read.parquet(out)
+
+    middle = (first + last) // 2
+    part = run(middle)          # the head is still moving: stay two ledgers behind it
+    assert part.agg(F.max("ledger")).first()[0] == middle - 2
+    whole = run(last + 2)       # restart from the checkpoint once the head has moved on
+    got = [r.url for r in whole.where("complete").collect()]
+    assert len(got) == len(set(got))   # nothing read twice across the restart
+    assert set(got) == {r.url for r in spark.read.format("ledger_pages").option("host", host)
+                        .option("kind", "transactions").option("first", first).option("last", last)
+                        .option("recorded_path", recorded).load().where("complete").collect()}
