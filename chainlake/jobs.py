@@ -389,3 +389,17 @@ def xrp_network_usage_metrics_reference(spark, base):
 
 def stellar_transaction_ingest_reference(spark, base):
     return stellar.transaction_ingest(_s(spark, base, "ledgers"), _s(spark, base, "pages"), both_counts=True)
+
+
+# ---------------------------------------------------------------------------- further daily tables
+
+def hedera_block_time_daily(spark, base):
+    return hedera.block_time_daily(_h(spark, base, "blocks"))
+
+
+def hedera_contract_call_daily(spark, base):
+    return hedera.contract_call_daily(_h(spark, base, "txns"), _h(spark, base, "responses"))
+
+
+def stellar_account_daily_flow(spark, base):
+    return stellar.account_daily_flow(_s(spark, base, "ledgers"), _s(spark, base, "pages"))

@@ -524,3 +524,24 @@ def missing_lookups(txns: DataFrame, responses: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def block_time_daily(blocks: DataFrame) -> DataFrame:
+    """Per UTC day of block start: blocks, transactions, gas and block duration (mean, max) in seconds."""
+    b = distinct_blocks(blocks)
+    seconds = ((F.col("to_ns") - F.col("from_ns") + 1) / F.lit(1e9)).cast("double")
+    return (b.select(consensus_date("timestamp_from").alias("date"), seconds.alias("s"), "count", "gas_used")
+            .groupBy("date").agg(F.count(F.lit(1)).alias("blocks"),
+                                 F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("transactions"),
+                                 F.coalesce(F.sum("gas_used"), F.lit(0)).cast("bigint").alias("gas_used"),
+                                 F.avg("s").alias("mean_seconds"), F.max("s").alias("max_seconds")))
+
+
+def contract_call_daily(txns: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per UTC day and contract: executions, distinct calling addresses, failures and gas used."""
+    r = contract_result_ingest(txns, responses).withColumn("date", consensus_date("timestamp"))
+    return r.groupBy("date", "contract_id").agg(
+        F.count(F.lit(1)).alias("executions"),
+        F.count_distinct("from").alias("callers"),
+        F.count_if(~F.col("result").eqNullSafe(SUCCESS)).alias("failed"),
+        F.coalesce(F.sum("gas_used"), F.lit(0)).cast("bigint").alias("gas_used"))

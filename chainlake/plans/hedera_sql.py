@@ -242,3 +242,17 @@ WITH t AS (SELECT {_day('consensus_timestamp')} AS date, node, result, charged_t
                   COUNT(*) FILTER (WHERE result IS DISTINCT FROM 'SUCCESS') AS failed,
                   CAST(COALESCE(SUM(charged_tx_fee), 0) AS BIGINT) AS charged_fees FROM t GROUP BY date, node)
 SELECT *, transactions / SUM(transactions) OVER (PARTITION BY date) AS share FROM g"""
+
+BLOCK_TIME_DAILY_SQL = f"""
+WITH b AS (SELECT DISTINCT * FROM hedera_blocks)
+SELECT {_day('timestamp_from')} AS date, COUNT(*) AS blocks, CAST(COALESCE(SUM(count), 0) AS BIGINT) AS transactions,
+       CAST(COALESCE(SUM(gas_used), 0) AS BIGINT) AS gas_used,
+       AVG(({_ns('timestamp_to')} - {_ns('timestamp_from')} + 1) / 1e9) AS mean_seconds,
+       MAX(({_ns('timestamp_to')} - {_ns('timestamp_from')} + 1) / 1e9) AS max_seconds
+FROM b GROUP BY 1"""
+
+CONTRACT_CALL_DAILY_SQL = f"""{_RESULTS}
+SELECT {_day('timestamp')} AS date, contract_id, COUNT(*) AS executions, COUNT(DISTINCT body->>'from') AS callers,
+       COUNT(*) FILTER (WHERE (body->>'result') IS DISTINCT FROM 'SUCCESS') AS failed,
+       CAST(COALESCE(SUM(CAST(body->>'gas_used' AS BIGINT)), 0) AS BIGINT) AS gas_used
+FROM j GROUP BY 1, 2"""

@@ -314,3 +314,26 @@ def recorded_page_requests(pages: DataFrame) -> DataFrame:
     request = F.regexp_replace("url", "&cursor=[^&]*", "")
     attempt = F.row_number().over(Window.partitionBy("url").orderBy("fetched_at"))
     return pages.select(request.alias("request"), "url", "http_status", attempt.alias("attempt"), "body")
+
+
+def account_daily_flow(ledgers: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per account, UTC day and asset: amounts received and sent by successful payment operations.
+
+    Each payment is two legs, a debit of its sender and a credit of its receiver, so an
+    account that pays itself nets to zero.  Amounts are exact seven-place decimals.
+    """
+    ops = operation_ingest(ledgers, pages).where((F.col("type") == "payment") & F.col("transaction_successful"))
+    d = F.col("details")
+    asset = F.when(d["asset_type"] == NATIVE, F.lit(NATIVE)).otherwise(
+        F.concat(d["asset_code"], F.lit(":"), d["asset_issuer"]))
+    amount = d["amount"].try_cast("decimal(38,7)")
+    legs = ops.select(utc_date(iso_timestamp("created_at")).alias("date"), asset.alias("asset"), F.inline(F.array(
+        F.struct(d["from"].alias("account"), (-amount).alias("amount")),
+        F.struct(d["to"].alias("account"), amount.alias("amount")))))
+    dec = "decimal(38,7)"
+    received = F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), F.lit(0).cast(dec)).cast(dec)
+    sent = F.coalesce(F.sum(F.when(F.col("amount") < 0, -F.col("amount"))), F.lit(0).cast(dec)).cast(dec)
+    # the net is summed directly: subtracting two decimal(38,7) sums would round to 6 places
+    net = F.coalesce(F.sum("amount"), F.lit(0).cast(dec)).cast(dec)
+    return legs.groupBy("account", "date", "asset").agg(received.alias("received"), sent.alias("sent"),
+                                                        net.alias("net"), F.count(F.lit(1)).alias("legs"))

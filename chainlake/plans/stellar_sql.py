@@ -195,3 +195,22 @@ UNION ALL
 SELECT 'stellar', 2 + ((sequence - 2) // 720) * 720, MIN(sequence), MAX(sequence), COUNT(*), 720,
        arg_min(closed_at, sequence), arg_max(closed_at, sequence)
 FROM l GROUP BY 2"""
+
+ACCOUNT_DAILY_FLOW_SQL = f"""WITH {_OPS}, {_OP_ACTIVE},
+p AS (SELECT * FROM o2 WHERE ledger IN (SELECT sequence FROM oa) AND type = 'payment' AND transaction_successful),
+l AS (SELECT {_day('created_at')} AS date,
+             CASE WHEN details['asset_type'] = 'native' THEN 'native'
+                  ELSE details['asset_code'] || ':' || details['asset_issuer'] END AS asset,
+             details['from'] AS account, -TRY_CAST(details['amount'] AS DECIMAL(38,7)) AS amount FROM p
+      UNION ALL
+      SELECT {_day('created_at')},
+             CASE WHEN details['asset_type'] = 'native' THEN 'native'
+                  ELSE details['asset_code'] || ':' || details['asset_issuer'] END,
+             details['to'], TRY_CAST(details['amount'] AS DECIMAL(38,7)) FROM p)
+SELECT account, date, asset,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE amount > 0), 0) AS DECIMAL(38,7)) AS received,
+       CAST(COALESCE(-SUM(amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(38,7)) AS sent,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE amount > 0), 0) - COALESCE(-SUM(amount) FILTER (WHERE amount < 0), 0)
+            AS DECIMAL(38,7)) AS net,
+       COUNT(*) AS legs
+FROM l GROUP BY account, date, asset"""
