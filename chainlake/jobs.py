@@ -307,9 +307,13 @@ def xrp_incremental_refresh(spark, base):
 
 
 def hedera_chain_follow(spark, base):
-    """Streams the landed Hedera blocks and transactions through a fresh follower."""
+    """Streams the landed Hedera blocks and transactions through a fresh follower.
+
+    Blocks of these tables span about a day each, so transactions land in daily slots
+    (a live chain's hour-long partitions suit the default hourly slots).
+    """
     return follow.hedera_chain_follow(spark, table_path(base, "hedera_blocks"), table_path(base, "hedera_txns"),
-                                      fresh_dir(spark, "hedera-follow"))
+                                      fresh_dir(spark, "hedera-follow"), landing_seconds=86_400)
 
 
 def stellar_chain_follow(spark, base):

@@ -1,7 +1,7 @@
 """Structured Streaming followers that land chain partitions as raw rows arrive.
 
 Each raw table is read as a file stream.  Every micro-batch is first landed as-is, in
-folders keyed by a coarse landing key (the chain partition, or the consensus hour for
+folders keyed by a coarse landing key (the chain partition, or a consensus time slot for
 Hedera transactions) and by its batch id: a replayed batch overwrites its own folders, so
 a restart never lands a row twice, and an emission reads only the landing keys it needs.
 Then the follower emits partitions:
@@ -47,8 +47,9 @@ class ChainFollower:
     head_source: str
 
     def __init__(self, spark: SparkSession, sources: dict[str, str], root: str,
-                 max_files_per_trigger: int | None = None):
+                 max_files_per_trigger: int | None = None, landing_seconds: int = 3600):
         self.spark = spark
+        self.landing_seconds = landing_seconds
         self.sources = sources
         self.root = root.rstrip("/")
         self.max_files = max_files_per_trigger
@@ -112,8 +113,10 @@ class ChainFollower:
         def handle(batch: DataFrame, batch_id: int) -> None:
             key, expr = self.landing_key(name)
             # a replayed batch overwrites exactly its own (key, batch) folders
-            (batch.withColumn(key, expr).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(key, "batch_id").parquet(self.landing(name)))
+            # clustered by key first: one file per landing folder and batch, not one per task
+            (batch.withColumn(key, expr).withColumn("batch_id", F.lit(batch_id)).repartition(key)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(key, "batch_id").parquet(self.landing(name)))
             landed_batch = self.spark.read.parquet(self.landing(name)).where(F.col("batch_id") == batch_id)
             with self._lock:
                 touched = {int(r[0]) for r in self.touched(name, landed_batch.drop("batch_id", key))
@@ -162,8 +165,9 @@ class ChainFollower:
 class HederaFollower(ChainFollower):
     """Follows landed Hedera blocks and transactions; emits blocks and transactions tables.
 
-    Blocks land by partition and transactions by consensus hour, so rebuilding a partition
-    reads only its blocks and the hours its time span covers.
+    Blocks land by partition and transactions by consensus time slot (``landing_seconds``,
+    one hour by default: about the span of a 3,600-block partition), so rebuilding a
+    partition reads only its blocks and the slots its time span covers.
     """
 
     size, origin, head_source = HEDERA_PARTITION_SIZE, HEDERA_ORIGIN, "blocks"
@@ -171,7 +175,8 @@ class HederaFollower(ChainFollower):
     def landing_key(self, name: str) -> tuple[str, Column]:
         if name == "blocks":
             return "landing_partition", partition_start("number", self.size, self.origin)
-        return "landing_hour", F.floor(whole_seconds(consensus_ns("consensus_timestamp")) / 3600).cast("bigint")
+        slot = F.floor(whole_seconds(consensus_ns("consensus_timestamp")) / self.landing_seconds).cast("bigint")
+        return "landing_slot", slot
 
     def heights(self) -> DataFrame:
         b = self.landed("blocks")
@@ -199,11 +204,11 @@ class HederaFollower(ChainFollower):
     def emit(self, partitions: list[int]) -> None:
         blocks = self.landed("blocks", partitions)
         write_partitions(hedera.block_ingest(blocks), self.output("blocks"))
-        hours = (hedera.distinct_blocks(blocks)
-                 .select(F.floor(whole_seconds("from_ns") / 3600).cast("bigint").alias("a"),
-                         F.floor(whole_seconds("to_ns") / 3600).cast("bigint").alias("b"))
+        slots = (hedera.distinct_blocks(blocks)
+                 .select(F.floor(whole_seconds("from_ns") / self.landing_seconds).cast("bigint").alias("a"),
+                         F.floor(whole_seconds("to_ns") / self.landing_seconds).cast("bigint").alias("b"))
                  .select(F.explode(F.sequence("a", "b")).alias("h")).distinct().collect())
-        txns = self.landed("transactions", sorted(int(r.h) for r in hours))
+        txns = self.landed("transactions", sorted(int(r.h) for r in slots))
         if txns is None:
             return
         write_partitions(hedera.transaction_ingest(txns, blocks), self.output("transactions"))
@@ -251,8 +256,9 @@ STELLAR_FOLLOW_COLUMNS = ["id", "ledger", "successful", "source_account", "fee_c
 
 
 def hedera_chain_follow(spark: SparkSession, blocks_path: str, txns_path: str, root: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    f = HederaFollower(spark, {"blocks": blocks_path, "transactions": txns_path}, root, max_files_per_trigger)
+                        max_files_per_trigger: int | None = None, landing_seconds: int = 3600) -> DataFrame:
+    f = HederaFollower(spark, {"blocks": blocks_path, "transactions": txns_path}, root, max_files_per_trigger,
+                       landing_seconds)
     f.run()
     return f.transactions().select(*HEDERA_FOLLOW_COLUMNS)
 
