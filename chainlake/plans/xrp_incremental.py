@@ -96,8 +96,8 @@ class IncrementalXrpTables:
     # ------------------------------------------------------------------ one load
 
     def _overwrite_months(self, df: DataFrame, path: str) -> None:
-        # one file per month partition; only the months present are replaced
-        (df.withColumn("month", F.trunc("date", "month")).repartition("month").write.mode("overwrite")
+        # clustered by month (adaptive execution splits a big month); only the months present are replaced
+        (df.withColumn("month", F.trunc("date", "month")).hint("rebalance", "month").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
 
     def apply_load(self, load_id: str, rows: DataFrame) -> None:
@@ -119,7 +119,7 @@ class IncrementalXrpTables:
         staged = distinct_parsed(rows, "loaded_at").where(F.col("date").isNotNull())
         if cutoff is not None:
             staged = staged.where(F.col("date") >= F.lit(cutoff))
-        (staged.withColumn("load_id", F.lit(load_id)).repartition(1).write.mode("overwrite")
+        (staged.withColumn("load_id", F.lit(load_id)).hint("rebalance").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(self.parsed_path))
         parsed = spark.read.schema(PARSED_SCHEMA).parquet(self.parsed_path).drop("load_id")
         window = parsed if month0 is None else parsed.where(F.col("date") >= F.lit(month0))
@@ -140,7 +140,7 @@ class IncrementalXrpTables:
                        .select("account", F.col("c.first_date").alias("first_date")))
             # the lookup is read here and written below: cut the lineage first
             additions = lacking.unionByName(earlier).checkpoint(eager=True)
-        (additions.withColumn("load_id", F.lit(load_id)).repartition(1).write.mode("overwrite")
+        (additions.withColumn("load_id", F.lit(load_id)).hint("rebalance").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(self.first_seen_path))
         new_accounts = candidates if settled is None else candidates.join(settled, "account", "left_anti")
         new_per_day = new_accounts.groupBy(F.col("first_date").alias("date")).agg(

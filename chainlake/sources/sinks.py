@@ -18,9 +18,11 @@ def write_partitions(df: DataFrame, path: str, partition_col: str = PARTITION_CO
                      max_records_per_file: int = 5_000_000) -> None:
     """Write ``df`` as Parquet partitioned by ``partition_col``, replacing only those partitions.
 
-    Rows are clustered by partition first so each task writes few files per partition.
+    Rows are clustered by partition with a ``rebalance`` hint: each partition is written by
+    few tasks, and adaptive execution splits an oversized partition over several tasks and
+    merges small ones, so an hour-long chain partition never lands on one writer.
     """
-    (df.repartition(partition_col).write.mode("overwrite")
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(partition_col).parquet(path))
@@ -44,7 +46,7 @@ CSV_OPTIONS = {"header": "true", "nullValue": "", "emptyValue": '""',
 def write_csv_partitions(df: DataFrame, path: str, partition_col: str = PARTITION_COLUMN) -> None:
     """Write ``df`` as CSV with a header per partition; nested values become JSON text."""
     flat = nested_as_json(df)
-    (flat.repartition(partition_col).write.mode("overwrite")
+    (flat.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
      .partitionBy(partition_col).csv(path))
 

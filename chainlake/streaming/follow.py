@@ -113,8 +113,8 @@ class ChainFollower:
         def handle(batch: DataFrame, batch_id: int) -> None:
             key, expr = self.landing_key(name)
             # a replayed batch overwrites exactly its own (key, batch) folders
-            # clustered by key first: one file per landing folder and batch, not one per task
-            (batch.withColumn(key, expr).withColumn("batch_id", F.lit(batch_id)).repartition(key)
+            # clustered by key first: few files per landing folder and batch, not one per task
+            (batch.withColumn(key, expr).withColumn("batch_id", F.lit(batch_id)).hint("rebalance", key)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(key, "batch_id").parquet(self.landing(name)))
             landed_batch = self.spark.read.parquet(self.landing(name)).where(F.col("batch_id") == batch_id)
