@@ -385,13 +385,13 @@ def unknown_project_incidents(spark, base):
     return risk.unknown_project_incidents(*_risk_inputs(spark, base))
 
 
-# ---------------------------------------------------------------------------- original pipeline behaviour
+# ---------------------------------------------------------------------------- without corrections
 
-def xrp_network_usage_metrics_reference(spark, base):
-    return xrp.network_usage_metrics_reference(_xrp(spark, base))
+def xrp_network_usage_metrics_uncorrected(spark, base):
+    return xrp.network_usage_metrics_uncorrected(_xrp(spark, base))
 
 
-def stellar_transaction_ingest_reference(spark, base):
+def stellar_transaction_ingest_both_counts(spark, base):
     return stellar.transaction_ingest(_s(spark, base, "ledgers"), _s(spark, base, "pages"), both_counts=True)
 
 

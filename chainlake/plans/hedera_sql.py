@@ -1,4 +1,4 @@
-"""Reference SQL for the Hedera jobs (DuckDB dialect, tables as views by landed name).
+"""SQL statements of the Hedera jobs (DuckDB dialect, tables as views by landed name).
 
 Independent statements of what the Spark plans return, used by the tests.  As-of matches
 use DuckDB's ``ASOF JOIN``; JSON lists are read with ``from_json`` and ``unnest``.

@@ -73,8 +73,8 @@ def ledger_ingest(ledgers: DataFrame) -> DataFrame:
 def transaction_active_ledgers(ledgers: DataFrame, both: bool = False) -> DataFrame:
     """Ledgers with any transaction: either count non-zero (null is not non-zero).
 
-    ``both=True`` is the original pipeline's rule, which needs successful *and* failed
-    transactions and so skips ledgers where every transaction succeeded.
+    ``both=True`` is a narrower rule, needing successful *and* failed transactions, which
+    skips ledgers where every transaction succeeded; it reconciles tables landed under it.
     """
     ok = ~F.coalesce(F.col("successful_transaction_count"), F.lit(0)).eqNullSafe(0)
     failed = ~F.coalesce(F.col("failed_transaction_count"), F.lit(0)).eqNullSafe(0)
@@ -115,8 +115,8 @@ def _transaction_records(pages: DataFrame) -> DataFrame:
 def transaction_ingest(ledgers: DataFrame, pages: DataFrame, both_counts: bool = False) -> DataFrame:
     """Transactions (failed ones too) of ledgers with any transaction, in token order.
 
-    ``both_counts=True`` keeps only ledgers with successful and failed transactions, as
-    the original pipeline did.
+    ``both_counts=True`` keeps only ledgers with successful and failed transactions, to
+    reconcile with tables landed under that narrower rule.
     """
     tx = _transaction_records(pages).join(transaction_active_ledgers(ledgers, both_counts), "ledger", "left_semi")
     tx = (tx.withColumn("token", F.col("paging_token").try_cast("bigint"))

@@ -1,4 +1,4 @@
-"""Reference SQL for the Stellar and chain-partition jobs (DuckDB dialect)."""
+"""SQL statements of the Stellar and chain-partition jobs (DuckDB dialect)."""
 
 _OBJECT = "(CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT')"
 

@@ -360,10 +360,10 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
         F.max(delay_hours).cast("double").alias("max_delay_hours"))
 
 
-# ---------------------------------------------------------------------------- original model behaviour
+# ---------------------------------------------------------------------------- without corrections
 
-def network_usage_metrics_reference(raw: DataFrame, start=None, end=None) -> DataFrame:
-    """The usage table exactly as the original daily models compute it, for comparisons.
+def network_usage_metrics_uncorrected(raw: DataFrame, start=None, end=None) -> DataFrame:
+    """The usage table without the corrections, to reconcile with figures computed that way.
 
     Differences from :func:`network_usage_metrics`: raw rows are not de-duplicated; the
     first-seen lookup covers every transaction type (so returning addresses can go

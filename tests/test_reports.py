@@ -62,7 +62,7 @@ def test_consensus_text_is_canonical(spark):
     assert [r[0] for r in df.select(consensus_text("n")).collect()] == ["0.000000005", "1717200000.123456789"]
 
 
-def test_reference_active_rule_is_narrower(spark, odd):
+def test_both_counts_rule_is_narrower(spark, odd):
     ledgers, pages = read_table(spark, odd, "stellar_ledgers"), read_table(spark, odd, "stellar_pages")
     wide = {r.id for r in stellar.transaction_ingest(ledgers, pages).collect()}
     narrow = {r.id for r in stellar.transaction_ingest(ledgers, pages, both_counts=True).collect()}
