@@ -7,7 +7,6 @@ Parquet tables (``<base>/<table>.parquet``).  They are thin: the work is in ``pl
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from chainlake.functions.tokens import HEDERA_PARTITION_SIZE

@@ -27,8 +27,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
-    if checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     if checkpoint_dir and not _configured_checkpoint_dir(spark):
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
