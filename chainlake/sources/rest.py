@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 # Tasks receive this module's functions by value, so executors need only the standard
 # library and pandas, not this package.
@@ -148,17 +149,20 @@ def _rows(request: str, pages) -> list[dict]:
 
 
 def live_fetch(requests, kind: str = "stellar", requests_per_second: float = 10.0, tasks: int = 8,
-               attempts: int = DEFAULT_ATTEMPTS, pause: float = DEFAULT_PAUSE_SECONDS):
+               attempts: int = DEFAULT_ATTEMPTS, pause: float = DEFAULT_PAUSE_SECONDS,
+               transport_factory: Callable[[float], object] | None = None):
     """Fetch every page of each request URL (column ``url``) from a live host, across ``tasks`` tasks.
 
-    Each task gets ``requests_per_second / tasks`` of the budget.  Returns one row per
+    Each task builds its own transport with ``requests_per_second / tasks`` of the budget
+    (``HttpTransport`` unless ``transport_factory`` says otherwise).  Returns one row per
     page fetched (:data:`FETCH_SCHEMA`), ready to land.
     """
     next_of, records_of = _paging(kind)
     share = requests_per_second / max(tasks, 1)
+    make = transport_factory or HttpTransport
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transport = HttpTransport(share)
+        transport = make(share)
         for batch in batches:
             out = []
             for url in batch["url"]:
@@ -169,6 +173,24 @@ def live_fetch(requests, kind: str = "stellar", requests_per_second: float = 10.
     return requests.select("url").repartition(tasks).mapInPandas(run, FETCH_SCHEMA)
 
 
+def hedera_transaction_requests(blocks, host: str):
+    """One list request per landed block: its transactions between the block's time bounds.
+
+    ``blocks`` needs ``timestamp_from`` and ``timestamp_to``; the bounds are inclusive and
+    pages hold 100 transactions, in consensus order.
+    """
+    url = F.concat(F.lit(f"{host.rstrip('/')}/api/v1/transactions/?timestamp=gte:"), F.col("timestamp_from"),
+                   F.lit("&timestamp=lte:"), F.col("timestamp_to"), F.lit("&limit=100&order=asc"))
+    return blocks.select("number", url.alias("url"))
+
+
+def stellar_list_requests(ledgers, host: str, kind: str):
+    """One list request per ledger sequence for ``kind`` (transactions, operations or effects)."""
+    url = F.concat(F.lit(f"{host.rstrip('/')}/ledgers/"), F.col("sequence").cast("string"),
+                   F.lit(f"/{kind}?order=asc&limit=200&include_failed=true"))
+    return ledgers.select("sequence", url.alias("url"))
+
+
 def _hedera_records(page: dict) -> list:
     for key in ("transactions", "actions", "logs", "messages"):
         if key in page:

@@ -46,3 +46,31 @@ def test_replay_agrees_with_lookup_audit(spark, odd):
     fetched = jobs.hedera_paged_fetch(spark, odd)
     audit = hedera.lookup_audit(read_table(spark, odd, "hedera_responses")).agg(F.sum("usable")).first()[0]
     assert fetched.where("complete").count() == audit
+
+
+class _Recorded:
+    """Factory of recorded transports: made-up answers standing in for a live host in tests."""
+
+    def __init__(self, answers):
+        self.answers = answers
+
+    def __call__(self, _rate):
+        return RecordedTransport(self.answers)
+
+
+def test_live_fetch_runs_paging_on_executors(spark):
+    from chainlake.sources.rest import hedera_transaction_requests, live_fetch
+    # made-up blocks and pages: two blocks, the first with two pages of transactions
+    blocks = spark.createDataFrame([(1, "10.000000000", "10.999999999"), (2, "11.000000000", "11.999999999")],
+                                   "number long, timestamp_from string, timestamp_to string")
+    requests = hedera_transaction_requests(blocks, "https://mirror.example.invalid")
+    urls = sorted(r.url for r in requests.collect())
+    first_page = json.dumps({"transactions": [{"consensus_timestamp": "10.1"}], "links": {"next": "p2"}})
+    second_page = json.dumps({"transactions": [{"consensus_timestamp": "10.2"}], "links": {"next": None}})
+    empty = json.dumps({"transactions": [], "links": {"next": None}})
+    answers = {urls[0]: [(503, None), (200, first_page)], "p2": [(200, second_page)], urls[1]: [(200, empty)]}
+    got = live_fetch(requests, kind="hedera", tasks=2, pause=0, transport_factory=_Recorded(answers)).collect()
+    by_url = {r.url: r for r in got}
+    assert set(by_url) == {urls[0], "p2", urls[1]}
+    assert by_url[urls[0]].attempts == 2 and all(r.complete for r in got)
+    assert "timestamp=gte:10.000000000&timestamp=lte:10.999999999" in urls[0]
