@@ -126,15 +126,17 @@ class ChainFollower:
 
     def _advance(self, touched: set[int], final: bool) -> None:
         done = self.emitted()
-        heights = self.heights()
-        parts = {int(r[0]) for r in heights.where(F.col("height").isNotNull())
-                 .select(partition_start("height", self.size, self.origin)).distinct().collect()}
-        if not parts:
+        # one row per landed partition (a small table) gives both the partitions and the head
+        landed = (self.heights().where(F.col("height").isNotNull())
+                  .groupBy(partition_start("height", self.size, self.origin).alias("p"))
+                  .agg(F.max("height").alias("top")).collect())
+        if not landed:
             return
+        parts = {int(r.p) for r in landed}
         if final:
             ready = parts
         else:
-            top = heights.agg(F.max("height")).first()[0]
+            top = max(int(r.top) for r in landed)
             ready = {p for p in parts if p + self.size - 1 <= top - self.size}
         todo = sorted((ready - done) | (touched & done))
         if not todo:
