@@ -55,9 +55,12 @@ def load_window(loaded_at: Column, period: str) -> Column:
 class IncrementalXrpTables:
     """Daily XRP tables kept current load by load under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, lookback_days: int = 3):
+    def __init__(self, spark: SparkSession, root: str, lookback_days: int = 3, strict: bool = False):
+        """``strict=True`` keeps only rows dated after the stored maximum (no lookback at all):
+        rows landing for a day already stored are dropped, as a plain high-water-mark load does."""
         if lookback_days < 0:
             raise ValueError("lookback_days must be >= 0")
+        self.strict = strict
         self.spark = spark
         work_root(spark)   # loads cut lineage with checkpoints below the shared work folder
         self.root = root.rstrip("/")
@@ -112,7 +115,12 @@ class IncrementalXrpTables:
         spark = self.spark
         stats = self._stats if self._stats is not None else self._daily_stats()
         mark, stored_min = stats if stats else (None, None)
-        cutoff = None if mark is None else mark - dt.timedelta(days=self.lookback_days)
+        if mark is None:
+            cutoff = None
+        elif self.strict:
+            cutoff = mark + dt.timedelta(days=1)
+        else:
+            cutoff = mark - dt.timedelta(days=self.lookback_days)
         month0 = None if cutoff is None else cutoff.replace(day=1)
 
         # (2) staging table: this load's kept rows, once each

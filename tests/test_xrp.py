@@ -115,3 +115,9 @@ def test_large_lookback_is_full_history(spark, sf_small):
     got = IncrementalXrpTables(spark, tempfile.mkdtemp(prefix="xrp-inc-full-"), lookback_days=10_000).run(raw, "quarter")
     want = xrp.network_usage_metrics(raw).select(*got.columns)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_strict_mark_drops_rows_of_stored_days(spark, sf_small):
+    raw = read_table(spark, sf_small, "xrp_txns")
+    tables = IncrementalXrpTables(spark, tempfile.mkdtemp(prefix="xrp-inc-strict-"), strict=True)
+    assert_same(tables.run(raw), sf_small, xrp_sql.INCREMENTAL_REFRESH_STRICT_SQL)
