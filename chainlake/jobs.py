@@ -24,78 +24,97 @@ def _xrp(spark: SparkSession, base: str) -> DataFrame:
 
 
 def xrp_transactions_parsed(spark, base):
+    """Date, hash, account, result, type and fee of every distinct raw transaction."""
     return xrp.transactions_parsed(_xrp(spark, base))
 
 
 def xrp_active_addresses(spark, base):
+    """Distinct accounts per day over counted rows; repeats do not change a distinct count."""
     return xrp.active_addresses(_xrp(spark, base))
 
 
 def xrp_first_seen_accounts(spark, base):
+    """First day each account appears in a counted row (any result)."""
     return xrp.first_seen_accounts(_xrp(spark, base))
 
 
 def xrp_new_addresses(spark, base):
+    """Number of accounts whose first counted day is each day."""
     return xrp.new_addresses(_xrp(spark, base))
 
 
 def xrp_total_transactions(spark, base):
+    """Transactions and fees in whole coins per day, all types and results."""
     return xrp.total_transactions(_xrp(spark, base))
 
 
 def xrp_successful_transactions(spark, base):
+    """Transactions per day whose result is exactly success."""
     return xrp.successful_transactions(_xrp(spark, base))
 
 
 def xrp_new_contracts_deployed(spark, base):
+    """Successful escrow creations per day."""
     return xrp.new_contracts_deployed(_xrp(spark, base))
 
 
 def xrp_escrows_closed(spark, base):
+    """Successful escrow cancellations and completions per day."""
     return xrp.escrows_closed(_xrp(spark, base))
 
 
 def xrp_escrow_daily_change(spark, base):
+    """Escrows created, closed and their net change on each day with escrow activity."""
     return xrp.escrow_daily_change(_xrp(spark, base))
 
 
 def xrp_active_contracts(spark, base):
+    """Open escrows per day: running balance of created minus closed, on a gap-free calendar."""
     return xrp.active_contracts(_xrp(spark, base))
 
 
 def xrp_network_usage_metrics(spark, base):
+    """The daily usage table: one row per calendar day with 0 on days without rows."""
     return xrp.network_usage_metrics(_xrp(spark, base))
 
 
 def xrp_consensus_metrics(spark, base):
+    """Daily consensus table on a calendar; the source supplies no validator or stake data."""
     return xrp.consensus_metrics(_xrp(spark, base))
 
 
 def xrp_daily_quality_checks(spark, base):
+    """Every violation of the declared checks on the usage table built from ``raw``."""
     return xrp.daily_quality_checks(_xrp(spark, base))
 
 
 def xrp_active_addresses_approx(spark, base):
+    """Approximate distinct active accounts per day, ISO week and month."""
     return xrp.active_addresses_approx(_xrp(spark, base))
 
 
 def xrp_fee_quantiles(spark, base):
+    """Per day: approximate fee median, p90 and p99 (rank error 1/accuracy), exact max and count."""
     return xrp.fee_quantiles(_xrp(spark, base))
 
 
 def xrp_account_retention(spark, base):
+    """Monthly cohorts of new accounts and how many are active in each later month."""
     return xrp.account_retention(_xrp(spark, base))
 
 
 def xrp_top_accounts_daily(spark, base):
+    """Per day the ``k`` accounts with most transactions (ties by account), counts and fees."""
     return xrp.top_accounts_daily(_xrp(spark, base))
 
 
 def xrp_late_arrivals(spark, base):
+    """Rows that landed more than a day after the end of their close day, per close day."""
     return xrp.late_arrivals(_xrp(spark, base))
 
 
 def xrp_transaction_type_daily(spark, base):
+    """Count, successes, fees and distinct accounts per day and transaction type."""
     return xrp.transaction_type_daily(_xrp(spark, base))
 
 
@@ -106,46 +125,57 @@ def _risk_inputs(spark, base):
 
 
 def incident_count_table(spark, base):
+    """Per project: chain and number of distinct incidents (0 included)."""
     return risk.incident_count_table(*_risk_inputs(spark, base))
 
 
 def incident_summary(spark, base):
+    """Per cohort: incidents, projects hit at least once and repeatedly, and the repeat percentage."""
     return risk.incident_summary(*_risk_inputs(spark, base))
 
 
 def hack_state_counts(spark, base):
+    """Per cohort: projects never hacked, hacked once and hacked more than once."""
     return risk.hack_state_counts(*_risk_inputs(spark, base))
 
 
 def hack_contingency_table(spark, base):
+    """The 2x2 table ``[[n1, n2], [n0, 0]]`` per cohort, raw and with half a count added."""
     return risk.contingency_table(*_risk_inputs(spark, base))
 
 
 def hack_fisher_exact(spark, base):
+    """Per cohort: the two-sided Fisher exact p-value of the 2x2 table and whether it is below 0.05."""
     return risk.fisher_test(*_risk_inputs(spark, base))
 
 
 def hack_odds_ratio(spark, base):
+    """Per cohort: the odds ratio on raw cells (null when b * c = 0) and with half a count added."""
     return risk.odds_ratio(*_risk_inputs(spark, base))
 
 
 def hack_relative_risk(spark, base):
+    """Per cohort: chance a hit project is hit again, chance any project is hit, and their ratio."""
     return risk.relative_risk(*_risk_inputs(spark, base))
 
 
 def hack_transition_matrix(spark, base):
+    """Nine rows per cohort: the never/once/multiple transition probabilities."""
     return risk.transition_matrix(*_risk_inputs(spark, base))
 
 
 def hack_state_distribution(spark, base):
+    """Distribution after ``k`` steps from never hacked."""
     return risk.state_distribution(*_risk_inputs(spark, base))
 
 
 def hack_transition_risk_ratio(spark, base):
+    """Per cohort: whether a repeat hack is likelier than a first one (p12 > p01), and by what factor."""
     return risk.transition_risk_ratio(*_risk_inputs(spark, base))
 
 
 def repeat_hack_risk_report(spark, base):
+    """The whole study per cohort in one row: counts, exact test, odds, risks, Markov results."""
     return risk.repeat_hack_risk_report(*_risk_inputs(spark, base))
 
 
@@ -156,82 +186,102 @@ def _h(spark, base, name):
 
 
 def hedera_block_ingest(spark, base):
+    """One row per block with flattened bounds, nanosecond bounds, partition and position."""
     return hedera.block_ingest(_h(spark, base, "blocks"))
 
 
 def hedera_transaction_ingest(spark, base):
+    """Every transaction (failed ones too) assigned to the block whose time range holds it."""
     return hedera.transaction_ingest(_h(spark, base, "txns"), _h(spark, base, "blocks"))
 
 
 def hedera_message_ingest(spark, base):
+    """Topic messages of successful submit transactions, from landed responses."""
     return hedera.message_ingest(_h(spark, base, "txns"), _h(spark, base, "responses"))
 
 
 def hedera_token_snapshot_ingest(spark, base):
+    """The token's full state as of every successful token transaction (one row per probe)."""
     return hedera.token_snapshot_ingest(_h(spark, base, "txns"), _h(spark, base, "token_versions"))
 
 
 def hedera_contract_snapshot_ingest(spark, base):
+    """The contract's state as of every successful create, update or delete of it."""
     return hedera.contract_snapshot_ingest(_h(spark, base, "txns"), _h(spark, base, "contract_versions"))
 
 
 def hedera_contract_state_ingest(spark, base):
+    """Every written storage slot's value as of each successful create, update, delete or call."""
     return hedera.contract_state_ingest(_h(spark, base, "txns"), _h(spark, base, "slot_writes"))
 
 
 def hedera_contract_result_ingest(spark, base):
+    """Execution result of each successful contract create, call or Ethereum transaction."""
     return hedera.contract_result_ingest(_h(spark, base, "txns"), _h(spark, base, "responses"))
 
 
 def hedera_contract_action_ingest(spark, base):
+    """Call-trace actions of successful contract transactions, one row per action."""
     return hedera.contract_action_ingest(_h(spark, base, "txns"), _h(spark, base, "responses"))
 
 
 def hedera_state_proof_ingest(spark, base):
+    """A state proof for every successful transaction; one response serves every key of its id."""
     return hedera.state_proof_ingest(_h(spark, base, "txns"), _h(spark, base, "responses"))
 
 
 def hedera_contract_logs(spark, base):
+    """One row per event log of a contract result."""
     return hedera.contract_logs(_h(spark, base, "txns"), _h(spark, base, "responses"))
 
 
 def hedera_contract_state_changes(spark, base):
+    """One row per storage change reported in a contract result."""
     return hedera.contract_state_changes(_h(spark, base, "txns"), _h(spark, base, "responses"))
 
 
 def hedera_token_supply_daily(spark, base):
+    """End-of-day total supply and state per token, from the snapshots at its transactions."""
     return hedera.token_supply_daily(_h(spark, base, "txns"), _h(spark, base, "token_versions"))
 
 
 def hedera_lookup_audit(spark, base):
+    """Per lookup kind: requests, usable, retried, truncated, not found and failed counts."""
     return hedera.lookup_audit(_h(spark, base, "responses"))
 
 
 def hedera_transfer_legs(spark, base):
+    """One row per hbar transfer leg with the parent transaction's key columns."""
     return hedera.transfer_legs(_h(spark, base, "txns"))
 
 
 def hedera_token_transfer_legs(spark, base):
+    """One row per token transfer leg with the parent transaction's key columns."""
     return hedera.token_transfer_legs(_h(spark, base, "txns"))
 
 
 def hedera_account_daily_flow(spark, base):
+    """Per account and day: hbar received, sent, net and legs of successful transactions."""
     return hedera.account_daily_flow(_h(spark, base, "txns"))
 
 
 def hedera_transfer_imbalance(spark, base):
+    """Transactions whose non-empty hbar transfer list does not sum to zero."""
     return hedera.transfer_imbalance(_h(spark, base, "txns"))
 
 
 def hedera_daily_network_metrics(spark, base):
+    """Daily usage in the shape of the XRP table: payers, transactions, fees, contract calls."""
     return hedera.daily_network_metrics(_h(spark, base, "txns"))
 
 
 def hedera_node_fees_daily(spark, base):
+    """Per day and submitting node: transactions, failures, fees and share of the day's load."""
     return hedera.node_fees_daily(_h(spark, base, "txns"))
 
 
 def hedera_raw_invariant_checks(spark, base):
+    """Broken rules per partition of landed blocks and transactions, with violation counts."""
     return hedera.raw_invariant_checks(_h(spark, base, "blocks"), _h(spark, base, "txns"))
 
 
@@ -242,58 +292,72 @@ def _s(spark, base, name):
 
 
 def stellar_ledger_ingest(spark, base):
+    """One row per ledger with exact token, UTC close time, partition and position."""
     return stellar.ledger_ingest(_s(spark, base, "ledgers"))
 
 
 def stellar_transaction_ingest(spark, base):
+    """Transactions (failed ones too) of ledgers with any transaction, in token order."""
     return stellar.transaction_ingest(_s(spark, base, "ledgers"), _s(spark, base, "pages"))
 
 
 def stellar_operation_ingest(spark, base):
+    """All operations as one sparse table: fixed columns plus a map of the other fields."""
     return stellar.operation_ingest(_s(spark, base, "ledgers"), _s(spark, base, "pages"))
 
 
 def stellar_effect_ingest(spark, base):
+    """Effects of ledgers with operations, keyed and ordered by numeric (token, order)."""
     return stellar.effect_ingest(_s(spark, base, "ledgers"), _s(spark, base, "pages"))
 
 
 def stellar_trade_ingest(spark, base):
+    """Trades assigned to ledger partitions by token range, repeats dropped, in (token, order) order."""
     return stellar.trade_ingest(_s(spark, base, "ledgers"), _s(spark, base, "trades"))
 
 
 def stellar_pair_daily_ohlc(spark, base):
+    """Daily open/high/low/close price and volumes per asset pair."""
     return stellar.pair_daily_ohlc(_s(spark, base, "ledgers"), _s(spark, base, "trades"))
 
 
 def stellar_token_continuity(spark, base):
+    """Ledgers whose token is not exactly one step (2^32) above the previous stored ledger of the partition."""
     return stellar.token_continuity(_s(spark, base, "ledgers"))
 
 
 def stellar_close_intervals(spark, base):
+    """Seconds between consecutive ledger closes, per UTC day (equi join on sequence - 1)."""
     return stellar.close_intervals(_s(spark, base, "ledgers"))
 
 
 def stellar_ledger_activity_audit(spark, base):
+    """Ledgers whose declared transaction or operation counts differ from the landed records."""
     return stellar.ledger_activity_audit(_s(spark, base, "ledgers"), _s(spark, base, "pages"))
 
 
 def stellar_daily_network_metrics(spark, base):
+    """Daily usage: source accounts, transactions, successes, operations and fees on a calendar."""
     return stellar.daily_network_metrics(_s(spark, base, "ledgers"), _s(spark, base, "pages"))
 
 
 def stellar_operation_type_daily(spark, base):
+    """Per day and operation type: operations, successful, failed and distinct sources."""
     return stellar.operation_type_daily(_s(spark, base, "ledgers"), _s(spark, base, "pages"))
 
 
 def chain_head(spark, base):
+    """Latest stored height per chain, the safe end one partition behind it, and the last full range."""
     return chains.chain_head(_h(spark, base, "blocks"), _s(spark, base, "ledgers"))
 
 
 def block_partitions(spark, base):
+    """Every range from the origin through the safe end, with the number of heights stored in it."""
     return chains.block_partitions(_h(spark, base, "blocks"), _s(spark, base, "ledgers"))
 
 
 def ledger_partition_manifest(spark, base):
+    """Per stored partition: first/last height and time, row count and expected count."""
     return chains.ledger_partition_manifest(_h(spark, base, "blocks"), _s(spark, base, "ledgers"))
 
 
@@ -361,48 +425,59 @@ def hedera_paged_fetch(spark, base):
 # ---------------------------------------------------------------------------- reports for refetch and repair
 
 def hedera_broken_block_links(spark, base):
+    """Blocks whose ``previous_hash`` is not the hash of the block numbered one lower."""
     return hedera.broken_block_links(_h(spark, base, "blocks"))
 
 
 def hedera_missing_lookups(spark, base):
+    """Every lookup key of every kind with no usable landed response: what to refetch."""
     return hedera.missing_lookups(_h(spark, base, "txns"), _h(spark, base, "responses"))
 
 
 def hedera_token_probes_without_version(spark, base):
+    """Token transactions that precede every known version of their token."""
     return hedera.token_probes_without_version(_h(spark, base, "txns"), _h(spark, base, "token_versions"))
 
 
 def hedera_contract_probes_without_version(spark, base):
+    """Contract create/update/delete transactions that precede every known version of their contract."""
     return hedera.contract_probes_without_version(_h(spark, base, "txns"), _h(spark, base, "contract_versions"))
 
 
 def stellar_unparsable_pages(spark, base):
+    """Pages answered with 200 whose body does not parse completely (candidates for a refetch)."""
     return stellar.unparsable_pages(_s(spark, base, "pages"))
 
 
 def unknown_project_incidents(spark, base):
+    """Incidents whose project is in no project row (each incident once)."""
     return risk.unknown_project_incidents(*_risk_inputs(spark, base))
 
 
 # ---------------------------------------------------------------------------- without corrections
 
 def xrp_network_usage_metrics_uncorrected(spark, base):
+    """The usage table without the corrections, to reconcile with figures computed that way."""
     return xrp.network_usage_metrics_uncorrected(_xrp(spark, base))
 
 
 def stellar_transaction_ingest_both_counts(spark, base):
+    """Transactions (failed ones too) of ledgers with any transaction, in token order."""
     return stellar.transaction_ingest(_s(spark, base, "ledgers"), _s(spark, base, "pages"), both_counts=True)
 
 
 # ---------------------------------------------------------------------------- further daily tables
 
 def hedera_block_time_daily(spark, base):
+    """Per UTC day of block start: blocks, transactions, gas and block duration (mean, max) in seconds."""
     return hedera.block_time_daily(_h(spark, base, "blocks"))
 
 
 def hedera_contract_call_daily(spark, base):
+    """Per UTC day and contract: executions, distinct calling addresses, failures and gas used."""
     return hedera.contract_call_daily(_h(spark, base, "txns"), _h(spark, base, "responses"))
 
 
 def stellar_account_daily_flow(spark, base):
+    """Per account, UTC day and asset: amounts received and sent by successful payment operations."""
     return stellar.account_daily_flow(_s(spark, base, "ledgers"), _s(spark, base, "pages"))

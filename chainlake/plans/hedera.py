@@ -121,7 +121,8 @@ def transaction_ingest(txns: DataFrame, blocks: DataFrame, bucket_ns: int | None
     t = distinct_transactions(txns).withColumn("consensus_ns", consensus_ns("consensus_timestamp"))
     joined = interval_join(t, "consensus_ns", b, "from_ns", "to_ns", width)
     # rows per block from the timestamps alone: a one-column scan instead of a second wide join
-    keys = distinct_copies(txns, ["consensus_timestamp"]).select(consensus_ns("consensus_timestamp").alias("consensus_ns"))
+    keys = (distinct_copies(txns, ["consensus_timestamp"])
+            .select(consensus_ns("consensus_timestamp").alias("consensus_ns")))
     sizes = (interval_join(keys, "consensus_ns", b, "from_ns", "to_ns", width)
              .groupBy("partition_start", "block_number").agg(F.count(F.lit(1)).alias("_group_rows")))
     ranked = position_within(joined, "partition_start", "block_number", ["consensus_ns"], group_sizes=sizes)
@@ -178,6 +179,7 @@ def contract_snapshot_ingest(txns: DataFrame, versions: DataFrame, bucket_ns: in
 
 
 def contract_probes_without_version(txns: DataFrame, versions: DataFrame, bucket_ns: int = HOUR_NS) -> DataFrame:
+    """Contract create/update/delete transactions that precede every known version of their contract."""
     return _contract_asof(txns, versions, bucket_ns).where(F.col("version").isNull()).select(
         "contract_id", "consensus_timestamp")
 

@@ -56,10 +56,12 @@ def _states(projects: DataFrame, incidents: DataFrame) -> DataFrame:
 
 
 def hack_state_counts(projects: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Per cohort: projects never hacked, hacked once and hacked more than once."""
     return _states(projects, incidents).select("cohort", "population", "n0", "n1", "n2")
 
 
 def incident_summary(projects: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Per cohort: incidents, projects hit at least once and repeatedly, and the repeat percentage."""
     s = _states(projects, incidents)
     hit_any = F.col("n1") + F.col("n2")
     return s.select("cohort", "population",
@@ -81,6 +83,7 @@ def contingency_table(projects: DataFrame, incidents: DataFrame) -> DataFrame:
 
 
 def fisher_test(projects: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Per cohort: the two-sided Fisher exact p-value of the 2x2 table and whether it is below 0.05."""
     t = _cells(_states(projects, incidents))
     p = fisher_exact(t, "cohort")
     return (t.select("cohort", "a", "b", "c", "d").join(p, "cohort", "inner")
@@ -95,6 +98,7 @@ def _odds(t: DataFrame) -> list[Column]:
 
 
 def odds_ratio(projects: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Per cohort: the odds ratio on raw cells (null when b * c = 0) and with half a count added."""
     t = _cells(_states(projects, incidents))
     return t.select("cohort", *_odds(t))
 
@@ -108,6 +112,7 @@ def _relative_risk() -> list[Column]:
 
 
 def relative_risk(projects: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Per cohort: chance a hit project is hit again, chance any project is hit, and their ratio."""
     return _states(projects, incidents).select("cohort", *_relative_risk())
 
 
@@ -144,6 +149,7 @@ def state_distribution(projects: DataFrame, incidents: DataFrame, k: int = MARKO
 
 
 def transition_risk_ratio(projects: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Per cohort: whether a repeat hack is likelier than a first one (p12 > p01), and by what factor."""
     p01, p12 = _rates()
     return _states(projects, incidents).select(
         "cohort", p01.alias("p01"), p12.alias("p12"), (p12 > p01).alias("repeat_more_likely"),
