@@ -121,3 +121,18 @@ def test_strict_mark_drops_rows_of_stored_days(spark, sf_small):
     raw = read_table(spark, sf_small, "xrp_txns")
     tables = IncrementalXrpTables(spark, tempfile.mkdtemp(prefix="xrp-inc-strict-"), strict=True)
     assert_same(tables.run(raw), sf_small, xrp_sql.INCREMENTAL_REFRESH_STRICT_SQL)
+
+
+def test_usage_table_write_replaces_only_rewritten_dates(spark, sf_small):
+    usage = xrp.network_usage_metrics(read_table(spark, sf_small, "xrp_txns"))
+    path = tempfile.mkdtemp(prefix="usage-")
+    xrp.write_usage_table(usage, path)
+    first_day = usage.agg(F.min("date")).first()[0]
+    # rewrite one date with a made-up change; every other date must stay as written
+    xrp.write_usage_table(usage.where(F.col("date") == F.lit(first_day))
+                          .withColumn("total_transactions", F.lit(-1).cast("bigint")), path)
+    stored = spark.read.parquet(path)
+    assert stored.count() == usage.count()
+    assert stored.where(F.col("total_transactions") == -1).select("date").collect()[0][0] == first_day
+    assert xrp.usage_table_violations(stored.select(*usage.columns)).where(
+        "check = 'min_value' and column_name = 'total_transactions'").count() == 1
