@@ -61,3 +61,9 @@ def test_no_nested_loop_in_join_plans(spark, sf_small):
                 jobs.hedera_contract_state_ingest, jobs.stellar_trade_ingest):
         plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
         assert "NestedLoop" not in plan and "Cartesian" not in plan, job.__name__
+
+
+def test_top_accounts_limits_each_task_before_the_shuffle(spark, sf_small):
+    from chainlake import jobs
+    plan = jobs.xrp_top_accounts_daily(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
