@@ -256,3 +256,15 @@ SELECT {_day('timestamp')} AS date, contract_id, COUNT(*) AS executions, COUNT(D
        COUNT(*) FILTER (WHERE (body->>'result') IS DISTINCT FROM 'SUCCESS') AS failed,
        CAST(COALESCE(SUM(CAST(body->>'gas_used' AS BIGINT)), 0) AS BIGINT) AS gas_used
 FROM j GROUP BY 1, 2"""
+
+MISSING_LOOKUPS_SQL = f"""
+WITH ok AS (SELECT DISTINCT kind, request_key FROM hedera_responses WHERE http_status = 200 AND {_OBJECT}),
+calls AS (SELECT * FROM hedera_txns WHERE result = 'SUCCESS' AND entity_id IS NOT NULL
+          AND name IN ('CONTRACTCREATEINSTANCE', 'CONTRACTCALL', 'ETHEREUMTRANSACTION')),
+k AS (SELECT DISTINCT 'message' AS kind, consensus_timestamp AS request_key FROM hedera_txns
+      WHERE result = 'SUCCESS' AND name = 'CONSENSUSSUBMITMESSAGE'
+      UNION SELECT DISTINCT 'contract_result', entity_id || '@' || consensus_timestamp FROM calls
+      UNION SELECT DISTINCT 'contract_actions', transaction_id FROM calls
+      UNION SELECT DISTINCT 'state_proof', transaction_id FROM hedera_txns WHERE result = 'SUCCESS')
+SELECT kind, request_key FROM k WHERE NOT EXISTS (
+  SELECT 1 FROM ok WHERE ok.kind = k.kind AND ok.request_key = k.request_key)"""
