@@ -30,6 +30,7 @@ from chainlake.llm.text import stored
 
 BITS = 64
 SEED = 42
+COMPARISON = 1 / 500  # cost of comparing two values of a bucket, in probes
 _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 _BYTE_SLOTS = np.arange(8, dtype=np.int64) * 256
 
@@ -84,7 +85,7 @@ def _grouped_bits(bits: np.ndarray, parts: int) -> list[list[int]]:
 
 
 def _costs(bits: np.ndarray, group: list[int], rows: int, distance: int) -> list[float]:
-    """Expected probes and candidate pairs of one part for thresholds -1 (unused) to ``distance``."""
+    """Expected cost of the probes and candidate pairs of one part for thresholds -1 (unused) to ``distance``."""
     part = bits[:, group].astype(np.float32)
     apart = part @ (1 - part).T
     apart = np.rint(apart + apart.T)[np.triu_indices(len(part), 1)]
@@ -92,7 +93,7 @@ def _costs(bits: np.ndarray, group: list[int], rows: int, distance: int) -> list
     for t in range(distance + 1):
         probes = sum(comb(len(group), i) for i in range(t + 1))
         chance = max((apart <= t).mean() if len(apart) else 0.0, probes / 2 ** len(group))
-        costs.append(rows * probes + rows * rows / 2 * chance)
+        costs.append(rows * probes + rows * rows / 2 * chance * COMPARISON)
     return costs
 
 
