@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.llm.components import connected_components
-from chainlake.llm.text import stored
+from chainlake.llm.text import stored, text_key
 
 BITS = 64
 SEED = 42
@@ -217,10 +217,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_i
 
     Repeated rows form a group too, so one of them stays.
     """
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    whole = stored(spark, docs.select(row.alias("row"), F.col(doc_id).alias("doc_id"), F.monotonically_increasing_id().alias("at"),
-                                      fingerprint(F.col(text), shingle_words).alias("fingerprint")), "fingerprinted")
-    grouped = group_fingerprints(spark, whole.select(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "at").alias("doc_id"),
-                                                     "fingerprint"), distance)
-    kept = grouped.where("doc_id = component_id").select("doc_id.at")
-    return whole.join(kept, "at").select("row.*")
+    prints = stored(spark, docs.select(text_key(F.col(doc_id), F.col(text)).alias("doc_id"), fingerprint(F.col(text), shingle_words).alias("fingerprint")),
+                    "fingerprints")
+    grouped = group_fingerprints(spark, prints, distance).where("doc_id = component_id")
+    kept = stored(spark, grouped.groupBy("doc_id").agg(F.count("*").alias("rows")), "representatives").withColumnRenamed("doc_id", "kept key")
+    repeated = kept.where("rows > 1").limit(1).count()
+    found = docs.withColumn("row key", text_key(F.col(doc_id), F.col(text))).join(kept, F.col("row key") == F.col("kept key"))
+    return (found.dropDuplicates(["row key"]) if repeated else found).select(*[F.col(f"`{c}`") for c in docs.columns])

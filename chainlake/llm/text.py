@@ -22,6 +22,11 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.pmod(F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))), F.lit(folds)) == fold
 
 
+def text_key(doc_id: Column, text: Column) -> Column:
+    """Identifies a row by its id and a hash of its text; repeated rows share a key.  Null ids sort last."""
+    return F.struct(doc_id.isNull().alias("unnamed"), F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64(text).alias("text"))
+
+
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared work folder and read it back.
 

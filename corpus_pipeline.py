@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.llm import decontamination, language_id, mixing, pii, simhash
-from chainlake.llm.text import stored
+from chainlake.llm.text import stored, text_key
 from chainlake.sources.tables import read_table
 
 
-def _whole(docs: DataFrame) -> DataFrame:
-    """``row`` (all columns of a document) and its ``text``."""
-    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``key`` and ``text`` of each document; results joined by the key need not carry the texts."""
+    return docs.select(text_key(F.col("doc_id"), F.col("text")).alias("key"), "text")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -32,15 +32,18 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) ->
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
-    found = decontamination.occurrences(spark, _whole(docs), read_table(spark, base, "benchmark"), doc_id="row")
-    return found.where(F.size("spans") == 0).select("doc_id.*")
+    found = decontamination.occurrences(spark, _keyed(docs), read_table(spark, base, "benchmark"), doc_id="key")
+    leaked = found.where(F.size("spans") > 0).select(F.col("doc_id").alias("leaked key"))
+    return docs.join(leaked, text_key(F.col("doc_id"), F.col("text")) == F.col("leaked key"), "left_anti")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Replaces personal data in the texts by its kind."""
-    found = pii.personal_spans(spark, _whole(docs), doc_id="row").select("doc_id.*", F.col("spans").alias("personal spans"))
-    text = pii.redacted(F.col("text"), F.col("personal spans"))
-    return found.withColumn("text", text).select(*[F.col(f"`{c}`") for c in docs.columns])
+    found = (pii.personal_spans(spark, _keyed(docs), doc_id="key").where(F.size("spans") > 0).dropDuplicates(["doc_id"])
+             .select(F.col("doc_id").alias("found key"), F.col("spans").alias("found spans")))
+    joined = docs.join(found, text_key(F.col("doc_id"), F.col("text")) == F.col("found key"), "left")
+    text = F.when(F.col("found spans").isNull(), F.col("text")).otherwise(pii.redacted(F.col("text"), F.col("found spans")))
+    return joined.withColumn("text", text).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
