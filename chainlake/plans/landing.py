@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from chainlake.functions.timestamps import consensus_ns
 from chainlake.functions.tokens import HEDERA_PARTITION_SIZE
 from chainlake.plans import hedera
-from chainlake.sources.sinks import PARTITION_COLUMN, write_csv_partitions, write_partitions
+from chainlake.sources.sinks import (CSV_READ_OPTIONS, PARTITION_COLUMN, empty_stale_partitions, newest_file,
+                                     write_csv_partitions, write_partitions)
 
 REPORT_SCHEMA = "table_name string, partition_start bigint, rows bigint"
 
@@ -21,7 +22,7 @@ REPORT_SCHEMA = "table_name string, partition_start bigint, rows bigint"
 def _written_counts(spark: SparkSession, name: str, path: str, fmt: str, partitions: DataFrame) -> DataFrame:
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("multiLine", "true").option("escape", '"')
+        reader = reader.options(**CSV_READ_OPTIONS)
     written = reader.load(path).select(F.col(PARTITION_COLUMN).cast("bigint").alias(PARTITION_COLUMN))
     counts = written.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
     return (counts.join(partitions, PARTITION_COLUMN, "left_semi")
@@ -56,15 +57,17 @@ def _restrict_blocks(blocks: DataFrame, first_partition: int | None, last_partit
 
 
 def hedera_detail_tables(landed_txns: DataFrame, token_versions: DataFrame, contract_versions: DataFrame,
-                         slot_writes: DataFrame, responses: DataFrame) -> dict[str, DataFrame]:
+                         slot_writes: DataFrame, responses: DataFrame, earlier_ids: DataFrame) -> dict[str, DataFrame]:
     """Every Hedera detail table for the given landed transactions, keyed by their partition.
 
     The landed transactions are the probes of every lookup, so the details cover exactly
     their partitions; version histories are read whole, since an as-of match may reach back
-    before the range.
+    before the range.  A call trace belongs to the first partition of its transaction id, so
+    ids in ``earlier_ids`` (``transaction_id`` of transactions before the range) have theirs elsewhere.
     """
     part_of_ts = landed_txns.select("consensus_timestamp", PARTITION_COLUMN)
     part_of_id = landed_txns.groupBy("transaction_id").agg(F.min(PARTITION_COLUMN).alias(PARTITION_COLUMN))
+    part_of_id = part_of_id.join(earlier_ids, "transaction_id", "left_anti")
     t = landed_txns.select(*hedera.TRANSACTION_COLUMNS)
 
     def by_ts(df: DataFrame, ts: str = "consensus_timestamp") -> DataFrame:
@@ -95,20 +98,29 @@ def chain_partition_backfill(spark: SparkSession, blocks: DataFrame, txns: DataF
         F.col("id").alias(PARTITION_COLUMN))
     root = out_root.rstrip("/")
     b = _restrict_blocks(blocks, first_partition, last_partition)
-    write_partitions(hedera.block_ingest(b), f"{root}/blocks")
+    names = ["blocks", "transactions", "messages", "tokens", "contracts", "contract_states", "contract_results",
+             "contract_actions", "state_proofs"]
+    before = {name: newest_file(spark, f"{root}/{name}") for name in names}
+
+    def write(name: str, df: DataFrame) -> None:
+        write_partitions(df, f"{root}/{name}")
+        empty_stale_partitions(spark, f"{root}/{name}", chosen, before[name])
+
+    write("blocks", hedera.block_ingest(b))
     # only transactions inside the range's time span reach the de-duplication shuffle
     span = hedera.distinct_blocks(b).agg(F.min("from_ns").alias("lo"), F.max("to_ns").alias("hi")).first()
     in_span = txns.where(consensus_ns("consensus_timestamp").between(span["lo"], span["hi"]))
-    write_partitions(hedera.transaction_ingest(in_span, b), f"{root}/transactions")
+    write("transactions", hedera.transaction_ingest(in_span, b))
     # the details read the landed transactions back: the interval join runs once, not per table
     landed = (spark.read.parquet(f"{root}/transactions")
               .where(F.col(PARTITION_COLUMN).between(first_partition, last_partition)))
-    details = hedera_detail_tables(landed, token_versions, contract_versions, slot_writes, responses)
+    earlier_ids = txns.where(consensus_ns("consensus_timestamp") < span["lo"]).select("transaction_id")
+    details = hedera_detail_tables(landed, token_versions, contract_versions, slot_writes, responses, earlier_ids)
     reports = []
-    for name in ["blocks", "transactions", *details]:
+    for name in names:
         path = f"{root}/{name}"
         if name in details:
-            write_partitions(details[name], path)
+            write(name, details[name])
         try:
             reports.append(_written_counts(spark, name, path, "parquet", chosen))
         except Exception as e:  # a table with no rows in the range writes no folder

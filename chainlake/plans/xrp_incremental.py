@@ -5,15 +5,16 @@ Rows arrive in loads (rows whose ``loaded_at`` falls in one window).  Each load:
 1. reads the high-water mark: the latest date in the stored daily table;
 2. keeps the load's rows dated on or after ``mark - lookback_days`` (all rows when the
    target is empty) and merges them into the parsed staging table, which is partitioned
-   by date so only the recomputed dates are rewritten;
+   by month and load so a refresh opens only the months it recomputes;
 3. adds to the first-seen lookup, by anti join, the accounts it lacks (with their
    earliest kept date; an earlier late row lowers a recent entry);
 4. recomputes every day from the cutoff on and overwrites exactly those dates, carrying
    the escrow balance from the last stored day before the cutoff.
 
-Every step rewrites whole partitions keyed by date or by load, so repeating a load after a
-failure gives the same tables.  State lives in folders below one root, and a small
-manifest records finished loads so a restarted run resumes after the last one.
+The mark is recorded before a load writes anything.  A load repeated after a failure reuses
+it and leaves out what its own first attempt stored, so it gives the same tables wherever the
+first attempt stopped.  State lives in folders below one root, and a small manifest records
+finished loads so a restarted run resumes after the last one.
 """
 
 from __future__ import annotations
@@ -35,11 +36,12 @@ PERIODS = ("day", "week", "month", "quarter")
 
 # Schemas of the stored state, given to every read so no file footers are inspected.
 PARSED_SCHEMA = ("date date, hash string, account string, transaction_result string, transaction_type string, "
-                 "fee bigint, loaded_at timestamp, load_id string")
+                 "fee bigint, loaded_at timestamp, month date, load_id string")
 FIRST_SEEN_SCHEMA = "account string, first_date date, load_id string"
 DAILY_SCHEMA = ("date date, active_addresses bigint, new_addresses bigint, total_transactions bigint, "
                 "successful_transactions bigint, transaction_fees decimal(38,6), active_contracts bigint, month date")
 MANIFEST_SCHEMA = "load_id string, cutoff string"
+START_SCHEMA = "load_id string, latest date, earliest date"
 
 
 def load_window(loaded_at: Column, period: str) -> Column:
@@ -52,6 +54,14 @@ def load_window(loaded_at: Column, period: str) -> Column:
     return F.trunc(day, period)
 
 
+def next_window(start: dt.date, period: str) -> dt.date:
+    """Start of the load window after the one that starts on ``start``."""
+    if period in ("day", "week"):
+        return start + dt.timedelta(days=1 if period == "day" else 7)
+    month = start.month - 1 + (1 if period == "month" else 3)
+    return dt.date(start.year + month // 12, month % 12 + 1, 1)
+
+
 class IncrementalXrpTables:
     """Daily XRP tables kept current load by load under ``root``."""
 
@@ -69,7 +79,7 @@ class IncrementalXrpTables:
         self.first_seen_path = f"{self.root}/first_seen_accounts"
         self.daily_path = f"{self.root}/daily_usage"
         self.manifest_path = f"{self.root}/loads"
-        self._stats = None   # (latest, earliest) stored date, kept between loads of one run
+        self.start_path = f"{self.root}/load_starts"
 
     # ------------------------------------------------------------------ reading state
 
@@ -107,13 +117,12 @@ class IncrementalXrpTables:
         """Merge one load of raw rows and refresh every affected date.
 
         Rows are kept from ``mark - lookback_days`` on.  The staging table holds each
-        load's kept rows in that load's own partition (a rerun replaces it).  The daily
-        table is partitioned by month, so the refresh recomputes from the first day of the
-        cutoff's month; those extra days come out unchanged, as no row before the cutoff
-        is ever added.
+        load's kept rows in that load's own partitions (a rerun replaces them).  The daily
+        table is partitioned by month; days of the cutoff's month before the cutoff are
+        written back as stored.
         """
         spark = self.spark
-        stats = self._stats if self._stats is not None else self._daily_stats()
+        stats = self._started(load_id)
         mark, stored_min = stats if stats else (None, None)
         if mark is None:
             cutoff = None
@@ -121,27 +130,29 @@ class IncrementalXrpTables:
             cutoff = mark + dt.timedelta(days=1)
         else:
             cutoff = mark - dt.timedelta(days=self.lookback_days)
-        month0 = None if cutoff is None else cutoff.replace(day=1)
 
         # (2) staging table: this load's kept rows, once each
         staged = distinct_parsed(rows, "loaded_at").where(F.col("date").isNotNull())
         if cutoff is not None:
             staged = staged.where(F.col("date") >= F.lit(cutoff))
-        (staged.withColumn("load_id", F.lit(load_id)).hint("rebalance").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(self.parsed_path))
-        parsed = spark.read.schema(PARSED_SCHEMA).parquet(self.parsed_path).drop("load_id")
-        window = parsed if month0 is None else parsed.where(F.col("date") >= F.lit(month0))
+        (staged.withColumn("month", F.trunc("date", "month")).withColumn("load_id", F.lit(load_id))
+         .hint("rebalance", "month").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("month", "load_id").parquet(self.parsed_path))
+        parsed = spark.read.schema(PARSED_SCHEMA).parquet(self.parsed_path)
+        window = parsed if cutoff is None else parsed.where(
+            (F.col("month") >= F.lit(cutoff.replace(day=1))) & (F.col("date") >= F.lit(cutoff)))
 
         # (3) first-seen lookup: add missing accounts, lower entries a late row predates
         counted = F.col("transaction_type").isNotNull() & (F.col("transaction_type") != F.lit(UNL_MODIFY))
         candidates = (window.where(counted & F.col("account").isNotNull())
                       .groupBy("account").agg(F.min("date").alias("first_date")))
         stored = self._read(self.first_seen_path, FIRST_SEEN_SCHEMA)
+        stored = None if stored is None else stored.where(F.col("load_id") != load_id)
         if stored is None:
             additions, settled = candidates, None
         else:
             current = stored.groupBy("account").agg(F.min("first_date").alias("first_date"))
-            settled = current.where(F.col("first_date") < F.lit(month0)) if month0 is not None else None
+            settled = current.where(F.col("first_date") < F.lit(cutoff)) if cutoff is not None else None
             lacking = candidates.join(current, "account", "left_anti")
             earlier = (candidates.alias("c").join(current.alias("s"), "account", "inner")
                        .where(F.col("c.first_date") < F.col("s.first_date"))
@@ -154,15 +165,15 @@ class IncrementalXrpTables:
         new_per_day = new_accounts.groupBy(F.col("first_date").alias("date")).agg(
             F.count(F.lit(1)).alias("new_addresses"))
 
-        # (4) recompute the days from the cutoff's month on, carrying the escrow balance in
-        if month0 is not None and stored_min <= month0:
-            start = month0          # the stored calendar already covers the month start
+        # (4) recompute the days from the cutoff on, carrying the escrow balance in
+        if cutoff is not None and stored_min <= cutoff:
+            start = cutoff          # the stored calendar already covers the cutoff
         else:
             first_row_day = window.agg(F.min("date")).first()[0]
             if first_row_day is None:
                 self._finish(load_id, cutoff)
                 return
-            start = first_row_day if month0 is None else max(month0, min(stored_min, first_row_day))
+            start = first_row_day if cutoff is None else max(cutoff, min(stored_min, first_row_day))
         carried = 0
         if stats:
             prev = self.daily().where(F.col("date") == F.lit(start - dt.timedelta(days=1))).select(
@@ -193,10 +204,21 @@ class IncrementalXrpTables:
                              F.coalesce(F.col("transaction_fees"), F.lit(0).cast(FEES)).cast(FEES)
                              .alias("transaction_fees"),
                              (F.lit(carried) + F.sum("_change").over(w)).cast("bigint").alias("active_contracts")))
+        if stats:
+            kept = self.daily().where((F.col("month") == F.lit(start.replace(day=1))) & (F.col("date") < F.lit(start))).drop("month")
+            # less than a month of rows; held here as the table that they come from is overwritten
+            refreshed = refreshed.unionByName(spark.createDataFrame(kept.collect(), kept.schema))
         self._overwrite_months(refreshed, self.daily_path)
-        self._stats = None
         self._finish(load_id, cutoff)
-        self._stats = self._daily_stats()
+
+    def _started(self, load_id: str):
+        """Latest and earliest stored date from before the load's first attempt, recorded by that attempt."""
+        starts = self._read(self.start_path, START_SCHEMA)
+        row = None if starts is None else starts.where(F.col("load_id") == load_id).select("latest", "earliest").first()
+        if row is None:
+            row = self._daily_stats() or (None, None)
+            self.spark.createDataFrame([(load_id, *row)], START_SCHEMA).write.mode("append").parquet(self.start_path)
+        return None if row[0] is None else (row[0], row[1])
 
     def _daily_stats(self):
         d = self.daily()
@@ -222,7 +244,8 @@ class IncrementalXrpTables:
             load_id = w.isoformat()
             if load_id in done:
                 continue
-            self.apply_load(load_id, keyed.where(F.col("_load") == F.lit(w)).drop("_load"))
+            first, after = (F.lit(dt.datetime.combine(day, dt.time(), dt.timezone.utc)) for day in (w, next_window(w, period)))
+            self.apply_load(load_id, raw.where((F.col("loaded_at") >= first) & (F.col("loaded_at") < after)))
         return self.result()
 
     def result(self) -> DataFrame:

@@ -7,7 +7,8 @@ leaves every other partition untouched, so reprocessing a range never duplicates
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
@@ -28,6 +29,33 @@ def write_partitions(df: DataFrame, path: str, partition_col: str = PARTITION_CO
      .partitionBy(partition_col).parquet(path))
 
 
+def newest_file(spark: SparkSession, path: str) -> object:
+    """When the table's newest file was written; None for an absent or empty table."""
+    try:
+        return spark.read.parquet(path).agg(F.max("_metadata.file_modification_time")).first()[0]
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def empty_stale_partitions(spark: SparkSession, path: str, chosen: DataFrame, before: object,
+                           partition_col: str = PARTITION_COLUMN) -> None:
+    """Overwrite with no rows those ``chosen`` partitions that a rewrite left as they were.
+
+    A dynamic overwrite does not touch a partition that has no rows any more.  ``before`` is
+    :func:`newest_file` from before the rewrite; a partition without a newer file is stale.
+    """
+    if before is None:
+        return
+    table = spark.read.parquet(path)
+    stale = (table.groupBy(F.col(partition_col).cast("bigint").alias(partition_col)).agg(F.max("_metadata.file_modification_time").alias("newest"))
+             .where(F.col("newest") <= F.lit(before)).join(chosen, partition_col, "left_semi").collect())
+    for row in stale:
+        (table.drop(partition_col).limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .parquet(f"{path}/{partition_col}={row[0]}"))
+
+
 def nested_as_json(df: DataFrame) -> DataFrame:
     """Turn struct, array and map columns into compact JSON text; other columns stay."""
     cols = []
@@ -39,18 +67,21 @@ def nested_as_json(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-CSV_OPTIONS = {"header": "true", "nullValue": "", "emptyValue": '""',
-               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "escapeQuotes": "true"}
+# Quotes are doubled, as CSV readers in general expect; a null is an empty field, an empty text is "".
+CSV_OPTIONS = {"header": "true", "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0001", "emptyValue": ""}
 
 
 def write_csv_partitions(df: DataFrame, path: str, partition_col: str = PARTITION_COLUMN) -> None:
     """Write ``df`` as CSV with a header per partition; nested values become JSON text."""
     flat = nested_as_json(df)
     (flat.hint("rebalance", partition_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
+     .option("partitionOverwriteMode", "dynamic").options(**CSV_WRITE_OPTIONS)
      .partitionBy(partition_col).csv(path))
 
 
 def read_csv_partitions(spark, path: str, schema) -> DataFrame:
     """Read CSV written by :func:`write_csv_partitions` with the flat (JSON-text) schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)

@@ -136,3 +136,41 @@ def test_usage_table_write_replaces_only_rewritten_dates(spark, sf_small):
     assert stored.where(F.col("total_transactions") == -1).select("date").collect()[0][0] == first_day
     assert xrp.usage_table_violations(stored.select(*usage.columns)).where(
         "check = 'min_value' and column_name = 'total_transactions'").count() == 1
+
+
+def test_incremental_restart_after_any_write(spark, monkeypatch):
+    """Two made-up loads; the second stops right after each of its writes in turn and is repeated."""
+    from pyspark.sql.readwriter import DataFrameWriter
+    rows = [(f"h{i}", f"2023-Jan-{1 + i % 20:02d} 10:00:00.000000000 UTC" if i < 20 else f"2023-Feb-{1 + i % 9:02d} 10:00:00.000000000 UTC",
+             f"a{i % 7}", '{"TransactionResult": "tesSUCCESS"}', "EscrowCreate" if i % 3 else "Payment", 10, i,
+             dt.datetime(2023, 1 if i < 20 else 2, 25)) for i in range(45)]
+    raw = spark.createDataFrame(rows, "hash string, close_time_human string, account string, meta_data string, "
+                                      "transaction_type string, fee long, ledger_index long, loaded_at timestamp")
+    whole = sorted(map(tuple, IncrementalXrpTables(spark, tempfile.mkdtemp(prefix="xrp-inc-whole-")).run(raw).collect()))
+    assert sum(r[3] for r in whole) == 45
+    original, calls = DataFrameWriter.parquet, []
+    for stop in range(6, 11):
+        calls.clear()
+
+        def stopping(self, *args, stop=stop, **kwargs):
+            original(self, *args, **kwargs)
+            calls.append(1)
+            if len(calls) == stop:
+                raise RuntimeError("stopped after a write")
+
+        root = tempfile.mkdtemp(prefix="xrp-inc-stop-")
+        monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+        with pytest.raises(RuntimeError, match="stopped after a write"):
+            IncrementalXrpTables(spark, root).run(raw)
+        monkeypatch.setattr(DataFrameWriter, "parquet", original)
+        assert sorted(map(tuple, IncrementalXrpTables(spark, root).run(raw).collect())) == whole, stop
+
+
+def test_uncorrected_usage_counts_copies(spark):
+    """Made-up rows: one transaction landed twice counts twice, and failed ones count as transactions."""
+    row = ("h1", "2023-Jan-01 10:00:00.000000000 UTC", "a", '{"TransactionResult": "tesSUCCESS"}', "Payment", 2_000_000, 1, dt.datetime(2023, 1, 1))
+    failed = ("h2", "2023-Jan-01 11:00:00.000000000 UTC", "b", '{"TransactionResult": "tecPATH_DRY"}', "Payment", 1_000_000, 2, dt.datetime(2023, 1, 1))
+    raw = spark.createDataFrame([row, row, failed], "hash string, close_time_human string, account string, meta_data string, "
+                                                    "transaction_type string, fee long, ledger_index long, loaded_at timestamp")
+    got = xrp.network_usage_metrics_uncorrected(raw).first()
+    assert (got["active_addresses"], got["total_transactions"], got["successful_transactions"], int(got["transaction_fees"])) == (2, 3, 2, 5)
