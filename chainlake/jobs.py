@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from chainlake.functions.tokens import HEDERA_PARTITION_SIZE
 from chainlake.plans import chains, hedera, landing, risk, stellar, xrp, xrp_incremental
 from chainlake.session import fresh_dir
-from chainlake.sources import rest
 from chainlake.sources.tables import read_table, table_path
 from chainlake.streaming import follow
 
@@ -410,18 +409,6 @@ def chain_partition_backfill(spark, base):
         fresh_dir(spark, "hedera-backfill"), first, last)
 
 
-# ---------------------------------------------------------------------------- REST reads
-
-def stellar_paged_fetch(spark, base):
-    """Replays the cursor-paged reads of every landed ledger list through the paging and retry loop."""
-    return rest.replay_fetch(stellar.recorded_page_requests(_s(spark, base, "pages")), kind="stellar")
-
-
-def hedera_paged_fetch(spark, base):
-    """Replays every landed Hedera lookup through the retry loop (transient errors and cut-off bodies)."""
-    return rest.replay_fetch(hedera.recorded_lookup_requests(_h(spark, base, "responses")), kind="lookup")
-
-
 # ---------------------------------------------------------------------------- reports for refetch and repair
 
 def hedera_broken_block_links(spark, base):

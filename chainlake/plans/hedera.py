@@ -500,14 +500,6 @@ def raw_invariant_checks(blocks: DataFrame, txns: DataFrame, bucket_ns: int | No
             .where(F.col("violations") > 0))
 
 
-def recorded_lookup_requests(responses: DataFrame) -> DataFrame:
-    """Landed lookup responses as recorded answers, one request per (kind, key), in attempt order."""
-    request = F.concat(F.col("kind"), F.lit("|"), F.col("request_key"))
-    attempt = F.row_number().over(Window.partitionBy("kind", "request_key").orderBy("attempt", "fetched_at"))
-    return responses.select(request.alias("request"), request.alias("url"), "http_status",
-                            attempt.alias("attempt"), "body")
-
-
 def missing_lookups(txns: DataFrame, responses: DataFrame) -> DataFrame:
     """Every lookup key of every kind with no usable landed response: what to refetch."""
     actions = contract_action_keys(txns)

@@ -305,17 +305,6 @@ def operation_type_daily(ledgers: DataFrame, pages: DataFrame) -> DataFrame:
                 (F.col("operations") - F.col("successful")).alias("failed"), "sources"))
 
 
-def recorded_page_requests(pages: DataFrame) -> DataFrame:
-    """Landed list pages as recorded responses, grouped under the first URL of their paged read.
-
-    A read starts at a ledger's list URL; later pages add a ``cursor`` parameter.  Attempts
-    of one URL are ordered by landing time.
-    """
-    request = F.regexp_replace("url", "&cursor=[^&]*", "")
-    attempt = F.row_number().over(Window.partitionBy("url").orderBy("fetched_at"))
-    return pages.select(request.alias("request"), "url", "http_status", attempt.alias("attempt"), "body")
-
-
 def account_daily_flow(ledgers: DataFrame, pages: DataFrame) -> DataFrame:
     """Per account, UTC day and asset: amounts received and sent by successful payment operations.
 

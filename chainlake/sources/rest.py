@@ -7,10 +7,7 @@ whose body is cut off -- with a pause before each retry; 404 and other client er
 final.  Requests are spread over tasks, and each task paces itself to its share of the
 request budget, so the whole job respects the interface's rate limit.
 
-The transport is pluggable.  ``HttpTransport`` talks to a live host.  ``RecordedTransport``
-answers from responses landed earlier (the same rows, in attempt order), which lets a
-fetch be replayed and audited from landed data: Spark groups the recorded responses by
-request, and every group runs the same paging and retry loop a live task would.
+The transport is pluggable; ``HttpTransport`` talks to a live host.
 """
 
 from __future__ import annotations
@@ -19,9 +16,11 @@ import json
 import sys
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -77,22 +76,6 @@ class HttpTransport:
             return None, None
 
 
-class RecordedTransport:
-    """Answers each URL with its landed responses in attempt order, then repeats the last one."""
-
-    def __init__(self, responses: dict[str, list[tuple[int | None, str | None]]]):
-        self.responses = responses
-        self.calls: dict[str, int] = {}
-
-    def get(self, url: str) -> tuple[int | None, str | None]:
-        seen = self.calls.get(url, 0)
-        self.calls[url] = seen + 1
-        answers = self.responses.get(url)
-        if not answers:
-            return 404, None
-        return answers[min(seen, len(answers) - 1)]
-
-
 def get_with_retries(transport, url: str, attempts: int = DEFAULT_ATTEMPTS,
                      pause: float = DEFAULT_PAUSE_SECONDS, sleep: Callable[[float], None] = time.sleep) -> Outcome:
     """One request with retries on transient outcomes only."""
@@ -111,6 +94,9 @@ def get_with_retries(transport, url: str, attempts: int = DEFAULT_ATTEMPTS,
 
 
 def stellar_next(page: dict) -> str | None:
+    """The next link of a Stellar list; its last page is empty and has none worth following."""
+    if not stellar_records(page):
+        return None
     return ((page.get("_links") or {}).get("next") or {}).get("href")
 
 
@@ -119,60 +105,57 @@ def stellar_records(page: dict) -> list:
 
 
 def hedera_next(page: dict) -> str | None:
+    """The next link of a Hedera list, whatever it lists; pages before the last can be empty."""
     return (page.get("links") or {}).get("next")
 
 
-def follow_pages(transport, first_url: str, next_of: Callable[[dict], str | None],
-                 records_of: Callable[[dict], list], max_pages: int = 10_000, **retry) -> Iterator[tuple[int, str, Outcome]]:
-    """Pages from ``first_url`` on: stops at a missing or repeated next link, an empty page, or a failure."""
-    url, seen = first_url, set()
-    for page in range(max_pages):
+def follow_pages(transport, first_url: str, next_of: Callable[[dict], str | None], **retry) -> Iterator[tuple[int, str, Outcome]]:
+    """Pages from ``first_url`` on, until a missing or repeated next link or a failure.
+
+    Links may be relative to the page that holds them.
+    """
+    url, seen, page = first_url, set(), 0
+    while url and url not in seen:
+        seen.add(url)
         out = get_with_retries(transport, url, **retry)
         yield page, url, out
-        if not out.complete:
-            return
-        body = parse_complete(out.body)
-        nxt = next_of(body)
-        seen.add(url)
-        if not records_of(body) or not nxt or nxt in seen:
-            return
-        url = nxt
+        link = next_of(parse_complete(out.body)) if out.complete else None
+        url, page = urllib.parse.urljoin(url, link) if link else None, page + 1
 
 
 FETCH_SCHEMA = ("request string, page int, url string, http_status int, attempts int, complete boolean, "
                 "body string")
 
 
-def _rows(request: str, pages) -> list[dict]:
-    return [{"request": request, "page": p, "url": u, "http_status": o.status, "attempts": o.attempts,
-             "complete": o.complete, "body": o.body} for p, u, o in pages]
-
-
 def live_fetch(requests, kind: str = "stellar", requests_per_second: float = 10.0, tasks: int = 8,
                attempts: int = DEFAULT_ATTEMPTS, pause: float = DEFAULT_PAUSE_SECONDS,
-               transport_factory: Callable[[float], object] | None = None):
+               transport_factory: Callable[[float], object] | None = None, pages_at_once: int = 20):
     """Fetch every page of each request URL (column ``url``) from a live host, across ``tasks`` tasks.
 
-    Each task builds its own transport with ``requests_per_second / tasks`` of the budget
-    (``HttpTransport`` unless ``transport_factory`` says otherwise).  Returns one row per
-    page fetched (:data:`FETCH_SCHEMA`), ready to land.
+    ``kind`` is ``stellar`` or ``hedera`` for lists, anything else for single records.  Each
+    task builds its own transport with ``requests_per_second / tasks`` of the budget
+    (``HttpTransport`` unless ``transport_factory`` says otherwise) and passes on every
+    ``pages_at_once`` pages.  Returns one row per page fetched (:data:`FETCH_SCHEMA`), ready to land.
     """
-    next_of, records_of = _paging(kind)
+    next_of = {"stellar": stellar_next, "hedera": hedera_next}.get(kind, _no_next)
     share = requests_per_second / max(tasks, 1)
     make = transport_factory or HttpTransport
+    columns = [c.split()[0] for c in FETCH_SCHEMA.split(", ")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = make(share)
-        for batch in batches:
-            out = []
-            for url in batch["url"]:
-                out.extend(_rows(url, follow_pages(transport, url, next_of, records_of,
-                                                   attempts=attempts, pause=pause)))
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in FETCH_SCHEMA.split(", ")])
+        pages = ((first, page, url, out.status, out.attempts, out.complete, out.body) for batch in batches for first in batch["url"]
+                 for page, url, out in follow_pages(transport, first, next_of, attempts=attempts, pause=pause))
+        while some := list(islice(pages, pages_at_once)):
+            yield pd.DataFrame(some, columns=columns)
 
     return requests.select("url").repartition(tasks).mapInPandas(run, FETCH_SCHEMA)
 
 
+def _no_next(_page: dict) -> None:
+    return None
+
+
 def hedera_transaction_requests(blocks, host: str):
     """One list request per landed block: its transactions between the block's time bounds.
 
@@ -189,60 +172,3 @@ def stellar_list_requests(ledgers, host: str, kind: str):
     url = F.concat(F.lit(f"{host.rstrip('/')}/ledgers/"), F.col("sequence").cast("string"),
                    F.lit(f"/{kind}?order=asc&limit=200&include_failed=true"))
     return ledgers.select("sequence", url.alias("url"))
-
-
-def _hedera_records(page: dict) -> list:
-    for key in ("transactions", "actions", "logs", "messages"):
-        if key in page:
-            return page[key] or []
-    return []
-
-
-def _no_next(_page: dict) -> None:
-    return None
-
-
-def _paging(kind: str):
-    if kind == "stellar":
-        return stellar_next, stellar_records
-    if kind == "hedera":
-        return hedera_next, _hedera_records
-    return _no_next, (lambda page: [page])   # single keyed lookups
-
-
-def replay_fetch(recorded, kind: str = "stellar", attempts: int = DEFAULT_ATTEMPTS, tasks: int | None = None):
-    """Re-run the paging and retry loop against landed responses, one request at a time.
-
-    ``recorded`` has columns ``request`` (the first URL of a paged read, or the key of a
-    single lookup), ``url``, ``http_status``, ``attempt`` and ``body``.  Rows are hash
-    partitioned by request and sorted, so every task sees each of its requests as one run
-    of consecutive rows and replays it with no per-request Python call from the JVM.
-    """
-    next_of, records_of = _paging(kind)
-    columns = [c.split()[0] for c in FETCH_SCHEMA.split(", ")]
-
-    def replay(request: str, rows: list) -> list[dict]:
-        answers: dict[str, list] = {}
-        for u, st, b in rows:
-            answers.setdefault(u, []).append((st, b))
-        pages = follow_pages(RecordedTransport(answers), request, next_of, records_of, attempts=attempts, pause=0.0)
-        return _rows(request, pages)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, rows = None, []
-        for batch in batches:
-            out = []
-            status = batch["http_status"].astype("object").where(batch["http_status"].notna(), None)
-            for req, u, st, b in zip(batch["request"], batch["url"], status, batch["body"]):
-                if req != current:
-                    if current is not None:
-                        out.extend(replay(current, rows))
-                    current, rows = req, []
-                rows.append((u, None if st is None else int(st), None if b is None else str(b)))
-            if out:
-                yield pd.DataFrame(out, columns=columns)
-        if current is not None:
-            yield pd.DataFrame(replay(current, rows), columns=columns)
-
-    spread = recorded.repartition(tasks, "request") if tasks else recorded.repartition("request")
-    return spread.sortWithinPartitions("request", "attempt").mapInPandas(run, FETCH_SCHEMA)

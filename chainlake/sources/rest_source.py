@@ -9,9 +9,8 @@ narrow the range before any request is sent (``register`` turns on
 ``spark.sql.python.filterPushdown.enabled`` for that).
 
 Options: ``host`` (base URL), ``kind``, ``first`` and ``last`` ledger, ``ledgers_per_partition``
-(default 100), ``requests_per_second`` (default 10), ``attempts`` (default 5) and
-``recorded_path``: a JSON-lines file of ``{"url", "http_status", "body"}`` answers to use
-instead of the network, for replays and tests.
+(default 100), ``attempts`` (default 5), ``requests_per_second`` of the whole job (default 10) and
+``concurrent_tasks`` (default 8), the tasks that can run at a time and so share that rate.
 
 As a stream (``spark.readStream.format("ledger_pages")``) the offset is the next ledger:
 each micro-batch reads the new ledgers up to ``safety_ledgers`` (one partition, 720) behind
@@ -22,7 +21,6 @@ Register once per session with ``register(spark)``.
 
 from __future__ import annotations
 
-import json
 import sys
 
 from pyspark import cloudpickle
@@ -56,7 +54,7 @@ class LedgerPagesReader(DataSourceReader):
         self.step = int(options.get("ledgers_per_partition", 100))
         self.rate = float(options.get("requests_per_second", 10))
         self.attempts = int(options.get("attempts", rest.DEFAULT_ATTEMPTS))
-        self.recorded = options.get("recorded_path")
+        self.concurrent_tasks = max(1, int(options.get("concurrent_tasks", 8)))
 
     def pushFilters(self, filters):
         for f in filters:
@@ -78,27 +76,15 @@ class LedgerPagesReader(DataSourceReader):
     def partitions(self):
         return [LedgerRange(lo, min(lo + self.step - 1, self.last)) for lo in range(self.first, self.last + 1, self.step)]
 
-    def _transport(self, part: LedgerRange, tasks: int):
-        if not self.recorded:
-            return rest.HttpTransport(self.rate / max(tasks, 1))
-        wanted = {list_url(self.host, n, self.kind) for n in range(part.first, part.last + 1)}
-        answers: dict[str, list] = {}
-        with open(self.recorded, encoding="utf-8") as fh:
-            for line in fh:
-                rec = json.loads(line)
-                base = rec["url"].split("&cursor=")[0]
-                if base in wanted:
-                    answers.setdefault(rec["url"], []).append((rec.get("http_status"), rec.get("body")))
-        return rest.RecordedTransport(answers)
+    def transport(self):
+        """A task's connection, with its share of the request rate."""
+        return rest.HttpTransport(self.rate / self.concurrent_tasks)
 
     def read(self, partition: LedgerRange):
-        tasks = max(1, (self.last - self.first) // self.step + 1)
-        transport = self._transport(partition, tasks)
-        pause = 0.0 if self.recorded else rest.DEFAULT_PAUSE_SECONDS
+        transport = self.transport()
         for ledger in range(partition.first, partition.last + 1):
             start = list_url(self.host, ledger, self.kind)
-            for page, url, out in rest.follow_pages(transport, start, rest.stellar_next, rest.stellar_records,
-                                                    attempts=self.attempts, pause=pause):
+            for page, url, out in rest.follow_pages(transport, start, rest.stellar_next, attempts=self.attempts):
                 yield (url, self.kind, ledger, page, out.status, out.attempts, out.complete, out.body)
 
 
@@ -108,21 +94,21 @@ class LedgerPagesStreamReader(DataSourceStreamReader):
     The offset is the next ledger to read.  Each micro-batch reads every ledger up to
     ``head - safety_ledgers``, split into ranges of ``ledgers_per_partition`` ledgers read
     by parallel tasks.  The head is read from the interface (``/ledgers?order=desc&limit=1``),
-    or is the ``head`` option when replaying recorded answers.  (Python stream readers get
+    or is the ``head`` option where it is given.  (Python stream readers get
     no admission-control hook, and the start of a batch is not known when its end is
     chosen, so batches are not capped.)
     """
 
-    def __init__(self, options: dict):
+    def __init__(self, options: dict, reader: type[LedgerPagesReader] = LedgerPagesReader):
         self.options = dict(options)
-        self.batch = LedgerPagesReader({**self.options, "last": self.options.get("first", "0")})
+        self.batch = reader({**self.options, "last": self.options.get("first", "0")})
         self.first = int(self.options["first"])
         self.safety = int(self.options.get("safety_ledgers", 720))
 
     def _head(self) -> int:
         if "head" in self.options:
             return int(self.options["head"])
-        transport = rest.HttpTransport(self.batch.rate)
+        transport = self.batch.transport()
         out = rest.get_with_retries(transport, f"{self.batch.host.rstrip('/')}/ledgers?order=desc&limit=1")
         records = rest.stellar_records(rest.parse_complete(out.body) or {})
         return int(records[0]["sequence"]) if records else self.first

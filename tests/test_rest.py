@@ -1,6 +1,7 @@
 import json
 
-from chainlake.sources.rest import RecordedTransport, follow_pages, get_with_retries, stellar_next, stellar_records
+from chainlake.sources.rest import follow_pages, get_with_retries, hedera_next, stellar_next
+from tests.recorded import RecordedTransport
 
 GOOD = json.dumps({"ok": 1})
 
@@ -31,21 +32,32 @@ def _page(records, nxt):
 def test_paging_stops_on_empty_page_and_repeated_link():
     t = RecordedTransport({"p0": [(200, _page([1], "p1"))], "p1": [(200, _page([2], "p2"))],
                            "p2": [(200, _page([], "p2"))]})
-    pages = list(follow_pages(t, "p0", stellar_next, stellar_records, pause=0))
+    pages = list(follow_pages(t, "p0", stellar_next, pause=0))
     assert [u for _, u, _ in pages] == ["p0", "p1", "p2"]
     loop = RecordedTransport({"a": [(200, _page([1], "b"))], "b": [(200, _page([2], "a"))]})
-    assert [u for _, u, _ in follow_pages(loop, "a", stellar_next, stellar_records, pause=0)] == ["a", "b"]
+    assert [u for _, u, _ in follow_pages(loop, "a", stellar_next, pause=0)] == ["a", "b"]
 
 
-def test_replay_agrees_with_lookup_audit(spark, odd):
-    from pyspark.sql import functions as F
+def _hedera_page(name, records, link):
+    return json.dumps({name: records, "links": {"next": link}})
 
-    from chainlake import jobs
-    from chainlake.plans import hedera
-    from chainlake.sources.tables import read_table
-    fetched = jobs.hedera_paged_fetch(spark, odd)
-    audit = hedera.lookup_audit(read_table(spark, odd, "hedera_responses")).agg(F.sum("usable")).first()[0]
-    assert fetched.where("complete").count() == audit
+
+def test_hedera_paging_follows_relative_links_past_empty_pages():
+    host = "https://mirror.example.invalid"
+    t = RecordedTransport({f"{host}/api/v1/state?x": [(200, _hedera_page("state", [1], "/api/v1/state?x&p=2"))],
+                           f"{host}/api/v1/state?x&p=2": [(200, _hedera_page("state", [], "/api/v1/state?x&p=3"))],
+                           f"{host}/api/v1/state?x&p=3": [(200, _hedera_page("state", [2], None))]})
+    assert [p for p, _, _ in follow_pages(t, f"{host}/api/v1/state?x", hedera_next, pause=0)] == [0, 1, 2]
+
+
+def test_paging_has_no_page_limit():
+    class Endless:
+        def get(self, url):
+            n = int(url.rsplit("=", 1)[1])
+            return 200, _hedera_page("transactions", [n], f"?p={n + 1}" if n < 12_000 else None)
+
+    pages = list(follow_pages(Endless(), "https://mirror.example.invalid/list?p=0", hedera_next, pause=0))
+    assert len(pages) == 12_001 and all(out.complete for _, _, out in pages)
 
 
 class _Recorded:
@@ -65,12 +77,13 @@ def test_live_fetch_runs_paging_on_executors(spark):
                                    "number long, timestamp_from string, timestamp_to string")
     requests = hedera_transaction_requests(blocks, "https://mirror.example.invalid")
     urls = sorted(r.url for r in requests.collect())
-    first_page = json.dumps({"transactions": [{"consensus_timestamp": "10.1"}], "links": {"next": "p2"}})
+    second = "https://mirror.example.invalid/api/v1/transactions/?p=2"
+    first_page = json.dumps({"transactions": [{"consensus_timestamp": "10.1"}], "links": {"next": "?p=2"}})
     second_page = json.dumps({"transactions": [{"consensus_timestamp": "10.2"}], "links": {"next": None}})
     empty = json.dumps({"transactions": [], "links": {"next": None}})
-    answers = {urls[0]: [(503, None), (200, first_page)], "p2": [(200, second_page)], urls[1]: [(200, empty)]}
+    answers = {urls[0]: [(503, None), (200, first_page)], second: [(200, second_page)], urls[1]: [(200, empty)]}
     got = live_fetch(requests, kind="hedera", tasks=2, pause=0, transport_factory=_Recorded(answers)).collect()
     by_url = {r.url: r for r in got}
-    assert set(by_url) == {urls[0], "p2", urls[1]}
+    assert set(by_url) == {urls[0], second, urls[1]}
     assert by_url[urls[0]].attempts == 2 and all(r.complete for r in got)
     assert "timestamp=gte:10.000000000&timestamp=lte:10.999999999" in urls[0]
