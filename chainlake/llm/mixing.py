@@ -67,15 +67,14 @@ def mixture(spark: SparkSession, docs: DataFrame, tokens: Column, source: str =
     rows = docs.select(row.alias("row"), tokens.cast("long").alias("n_tokens"),
                        F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("source"),
                        F.xxhash64(F.lit(seed), F.col(order)).alias("place"))
-    sized = rows.groupBy("source").agg(F.sum("n_tokens").alias("all"), F.count("*").alias("rows"))
-    whole = sized.agg(F.sum("all"), F.sum("rows")).first()
-    parts = max(1, -(-(whole[1] or 0) // rows_per_part))
+    parts = max(1, -(-docs.count() // rows_per_part))
     rows = stored(spark, rows.withColumn("part", F.pmod(F.shiftrightunsigned("place", 20), F.lit(parts))), "mixture-rows")
     sums = stored(spark, rows.groupBy("source", "part").agg(F.sum("n_tokens").alias("part_tokens")), "mixture-parts")
-    sources = sums.groupBy("source").agg(F.sum("part_tokens").alias("all")).withColumn("share", F.col("all") / F.lit(float(whole[0] or 1)))
+    whole = sums.agg(F.coalesce(F.sum("part_tokens"), F.lit(0))).first()[0]
+    sources = sums.groupBy("source").agg(F.sum("part_tokens").alias("all")).withColumn("share", F.col("all") / F.lit(float(whole or 1)))
     exponent = mixing_exponent(sources, most_repeats, entropy)
     norm = sources.agg(F.sum(F.pow("share", F.lit(exponent)))).first()[0] or 1.0
-    goal = budget if budget is not None else whole[0] or 0
+    goal = budget if budget is not None else whole
     planned = (sources.withColumn("weight", F.pow("share", F.lit(exponent)) / F.lit(norm))
                .withColumn("goal", F.col("weight") * F.lit(float(goal))).drop("share"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
