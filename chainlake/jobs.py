@@ -92,6 +92,11 @@ def xrp_active_addresses_approx(spark, base):
     return xrp.active_addresses_approx(_xrp(spark, base))
 
 
+def xrp_fee_burn_monthly(spark, base):
+    """Fees destroyed per month and transaction type."""
+    return xrp.fee_burn_monthly(_xrp(spark, base))
+
+
 def xrp_fee_quantiles(spark, base):
     """Per day: approximate fee median, p90 and p99 (rank error 1/accuracy), exact max and count."""
     return xrp.fee_quantiles(_xrp(spark, base))
@@ -254,6 +259,11 @@ def hedera_transfer_legs(spark, base):
     return hedera.transfer_legs(_h(spark, base, "txns"))
 
 
+def hedera_token_holders(spark, base):
+    """Changed holdings per token and account."""
+    return hedera.token_holders(_h(spark, base, "txns"))
+
+
 def hedera_token_transfer_legs(spark, base):
     """One row per token transfer leg with the parent transaction's key columns."""
     return hedera.token_transfer_legs(_h(spark, base, "txns"))
@@ -315,6 +325,11 @@ def stellar_trade_ingest(spark, base):
     return stellar.trade_ingest(_s(spark, base, "ledgers"), _s(spark, base, "trades"))
 
 
+def stellar_trade_volume_daily(spark, base):
+    """Traded volume and traders per day and asset."""
+    return stellar.trade_volume_daily(_s(spark, base, "ledgers"), _s(spark, base, "trades"))
+
+
 def stellar_pair_daily_ohlc(spark, base):
     """Daily open/high/low/close price and volumes per asset pair."""
     return stellar.pair_daily_ohlc(_s(spark, base, "ledgers"), _s(spark, base, "trades"))

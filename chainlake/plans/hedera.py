@@ -376,6 +376,24 @@ def token_transfer_legs(txns: DataFrame) -> DataFrame:
         F.col("_e.amount").alias("amount"), F.col("_e.is_approval").alias("is_approval"))
 
 
+def token_holders(txns: DataFrame) -> DataFrame:
+    """Per token and account: the change of its holdings, when they last moved and its share of the token's gains.
+
+    Successful transactions only; holdings from before the landed history count as 0, and
+    accounts whose transfers cancel out are left out.
+    """
+    legs = token_transfer_legs(txns).where((F.col("result") == SUCCESS) & F.col("account").isNotNull() & F.col("token_id").isNotNull())
+    held = (legs.groupBy("token_id", "account")
+            .agg(F.sum(F.col("amount").cast("decimal(28,0)")).cast("bigint").alias("balance"),
+                 F.max_by("consensus_timestamp", consensus_ns("consensus_timestamp")).alias("last_moved"))
+            .where("balance <> 0"))
+    gains = (held.where("balance > 0").groupBy(F.col("token_id").alias("gaining_token"))
+             .agg(F.sum(F.col("balance").cast("decimal(28,0)")).cast("double").alias("gained")))
+    share = F.when(F.col("balance") > 0, F.col("balance") / F.col("gained"))
+    return (held.join(gains, F.col("token_id") == F.col("gaining_token"), "left")
+            .select("token_id", "account", "balance", "last_moved", share.alias("share")))
+
+
 def account_daily_flow(txns: DataFrame) -> DataFrame:
     """Per account and day: hbar received, sent, net and legs of successful transactions.
 

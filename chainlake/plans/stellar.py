@@ -210,6 +210,30 @@ def pair_daily_ohlc(ledgers: DataFrame, trades: DataFrame) -> DataFrame:
         F.sum("counter_amount").cast("decimal(38,7)").alias("counter_volume"))
 
 
+def trade_volume_daily(ledgers: DataFrame, trades: DataFrame) -> DataFrame:
+    """Per day and asset: trades with the asset on either side, volume by side and distinct traders.
+
+    Each trade yields a row per side and account, so one aggregation counts both.  A trade of
+    an asset against itself counts once; an asset with a missing part is null.
+    """
+    t = trade_ingest(ledgers, trades).select(
+        utc_date(iso_timestamp("ledger_close_time")).alias("date"), _asset("base").alias("base"), _asset("counter").alias("counter"),
+        "base_account", "counter_account", *[F.col(f"{side}_amount").try_cast("decimal(38,7)").alias(f"{side}_amount") for side in ("base", "counter")])
+    zero = F.lit(0).cast("decimal(38,7)")
+    new = F.when(F.col("base").eqNullSafe(F.col("counter")), 0).otherwise(1)
+    sides = F.array(
+        F.struct(F.col("base").alias("asset"), F.lit(1).alias("trades"), F.col("base_amount").alias("base_volume"), zero.alias("counter_volume"), F.col("base_account").alias("trader")),
+        F.struct(F.col("base").alias("asset"), F.lit(0).alias("trades"), zero.alias("base_volume"), zero.alias("counter_volume"), F.col("counter_account").alias("trader")),
+        F.struct(F.col("counter").alias("asset"), new.alias("trades"), zero.alias("base_volume"), F.col("counter_amount").alias("counter_volume"), F.col("base_account").alias("trader")),
+        F.struct(F.col("counter").alias("asset"), F.lit(0).alias("trades"), zero.alias("base_volume"), zero.alias("counter_volume"), F.col("counter_account").alias("trader")))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,7)")
+    return (t.select("date", F.explode(sides).alias("s")).select("date", "s.*").groupBy("date", "asset")
+            .agg(F.sum("trades").alias("trades"), total("base_volume").alias("base_volume"), total("counter_volume").alias("counter_volume"),
+                 F.count_distinct("trader").alias("traders"))
+            .select("date", "asset", "trades", "base_volume", "counter_volume",
+                    (F.col("base_volume") + F.col("counter_volume")).cast("decimal(38,7)").alias("volume"), "traders"))
+
+
 # ---------------------------------------------------------------------------- checks and daily tables
 
 def token_continuity(ledgers: DataFrame) -> DataFrame:

@@ -415,3 +415,16 @@ def network_usage_metrics_uncorrected(raw: DataFrame, start=None, end=None) -> D
         null_long.alias("total_contract_calls"), null_long.alias("new_contracts_called"),
         null_long.alias("returning_contracts_called"), null_long.alias("unique_contract_callers"),
         zero("created").alias("new_contracts_deployed"))
+
+
+def fee_burn_monthly(raw: DataFrame) -> DataFrame:
+    """Per month and transaction type: transactions, fees destroyed, and the type's share of both in its month."""
+    month = F.trunc("date", "month").alias("month")
+    by_type = distinct_parsed(raw).groupBy(month, "transaction_type").agg(
+        F.count(F.lit(1)).alias("transactions"), F.coalesce(_fees(F.col("fee")), F.lit(0)).cast(FEES).alias("fees_xrp"))
+    whole = Window.partitionBy("month")  # a row per transaction type
+    fees = F.sum("fees_xrp").over(whole).cast(FEES)
+    return (by_type.withColumn("month_fees_xrp", fees).withColumn("all", F.sum("transactions").over(whole))
+            .select("month", "transaction_type", "transactions", "fees_xrp", "month_fees_xrp",
+                    F.when(F.col("month_fees_xrp") != 0, F.col("fees_xrp").cast("double") / F.col("month_fees_xrp").cast("double")).alias("fee_share"),
+                    (F.col("transactions") / F.col("all")).alias("transaction_share")))
