@@ -1,7 +1,9 @@
 """Removal of passages that repeat across or within documents.
 
 Texts are cut into units, the sentences of each line.  A unit is normalised to its lower-case
-words, so copies that differ in case, punctuation or spacing count as equal, and hashed.
+words, so copies that differ in case, punctuation or spacing count as equal, and hashed.  A
+short sentence repeats by chance, so it is hashed with the words before it: it counts as a copy
+inside a longer repeated passage only.
 Of all units with the same digest the earliest stays, by document id and then position;
 every other one is removed.  Offsets always refer to the original text.
 """
@@ -22,14 +24,15 @@ _WORD = re.compile(r"\w+")
 
 
 def text_units(text: str, least_words: int) -> list[tuple[int, int, int, int]]:
-    """(start, end, digest high, digest low) of each sentence of at least ``least_words`` words."""
-    found, start = [], 0
+    """(start, end, digest high, digest low) of each sentence that has, with the words before it, ``least_words`` words."""
+    found, start, before = [], 0, []
     for end in [*(m.end() for m in _BREAK.finditer(text)), len(text)]:
         words = _WORD.findall(text[start:end].lower())
-        if len(words) >= least_words:
-            digest = xxhash.xxh3_128_digest(" ".join(words).encode())
+        lead = before[len(words) - least_words:] if len(words) < least_words else []
+        if words and len(lead) + len(words) >= least_words:
+            digest = xxhash.xxh3_128_digest(" ".join([*lead, ".", *words] if lead else words).encode())
             found.append((start, end, int.from_bytes(digest[:8], signed=True), int.from_bytes(digest[8:], signed=True)))
-        start = end
+        start, before = end, [*before, *words[-least_words:]][-least_words:]
     return found
 
 
@@ -69,8 +72,8 @@ def repeated_units(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id",
     """One row per removed unit: ``doc_id``, ``start`` and ``end`` (characters), ``kept_doc_id`` and
     ``kept_start`` of the occurrence that stays, and the number of ``copies``.
 
-    Units of fewer than ``least_words`` words repeat by chance and stay.  Null and empty texts
-    have no units.  Rows without an id rank last; of repeated rows the first stays.
+    A unit of fewer than ``least_words`` words goes only where the words before it repeat too.
+    Null and empty texts have no units.  Rows without an id rank last; of repeated rows the first stays.
     """
     return _repeats(spark, _rows(docs, doc_id, text), least_words).drop("at")
 
