@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.functions.tokens import HEDERA_PARTITION_SIZE
-from chainlake.plans import chains, hedera, landing, risk, stellar, xrp, xrp_incremental
+from chainlake.plans import chains, hedera, landing, pages, requests, risk, stellar, xrp, xrp_incremental
 from chainlake.session import fresh_dir
 from chainlake.sources.tables import read_table, table_path
 from chainlake.streaming import follow
@@ -433,7 +433,39 @@ def hedera_broken_block_links(spark, base):
 
 def hedera_missing_lookups(spark, base):
     """Every lookup key of every kind with no usable landed response: what to refetch."""
-    return hedera.missing_lookups(_h(spark, base, "txns"), _h(spark, base, "responses"))
+    found = requests.hedera_lookups(_h(spark, base, "txns"), _h(spark, base, "responses"))
+    return found.where("not answered").select("kind", "request_key")
+
+
+def hedera_lookup_requests(spark, base):
+    """Every per-record lookup that the landed transactions call for, and whether it is answered."""
+    return (requests.hedera_lookups(_h(spark, base, "txns"), _h(spark, base, "responses"))
+            .select("kind", "path", "answered"))
+
+
+def hedera_page_ingest(spark, base):
+    """Block and transaction tables from landed REST answers; returns the transactions with their blocks."""
+    return pages.land_hedera(spark, _h(spark, base, "pages"), fresh_dir(spark, "hedera-pages"))
+
+
+def stellar_cursor_ingest(spark, base):
+    """Ledger and trade tables from lists read by cursor; returns the trades with their partitions."""
+    return pages.land_stellar(spark, _s(spark, base, "cursor_pages"), fresh_dir(spark, "stellar-pages"))
+
+
+def stellar_read_requests(spark, base):
+    """List reads that an ingest of the ledger chain still needs."""
+    return requests.stellar_reads(_s(spark, base, "ledgers"))
+
+
+def unfinished_page_reads(spark, base):
+    """Where landed list reads of both chains broke off."""
+    return pages.unfinished_reads(_h(spark, base, "pages"), _s(spark, base, "pages"))
+
+
+def repeat_hack_survival(spark, base):
+    """Per cohort, the chance that a hacked project has not been hacked again after some days."""
+    return risk.repeat_survival(*_risk_inputs(spark, base))
 
 
 def hedera_token_probes_without_version(spark, base):

@@ -42,17 +42,18 @@ def chain_head(blocks: DataFrame, ledgers: DataFrame) -> DataFrame:
     return _head(h["hedera"], "hedera").unionByName(_head(h["stellar"], "stellar"))
 
 
-def _ranges(heights: DataFrame, chain: str) -> DataFrame:
+def ranges(heights: DataFrame, chain: str) -> DataFrame:
+    """One chain's ranges from its origin through the safe end, from a table of stored ``height`` values."""
     origin, size = CHAINS[chain]
     head = _head(heights, chain)
     starts = F.when(F.col("last_complete_start").isNotNull(),
                     F.sequence(F.lit(origin).cast("bigint"), F.col("last_complete_start"),
                                F.lit(size).cast("bigint"))).otherwise(F.array().cast("array<bigint>"))
-    ranges = head.select("chain", F.explode(starts).alias("partition_start"))
+    cut = head.select("chain", F.explode(starts).alias("partition_start"))
     stored = (heights.where(F.col("height").isNotNull())
               .groupBy(partition_start("height", size, origin).alias("partition_start"))
               .agg(F.count_distinct("height").alias("stored")))
-    return (ranges.join(stored, "partition_start", "left")
+    return (cut.join(stored, "partition_start", "left")
             .select("chain", "partition_start", (F.col("partition_start") + F.lit(size - 1)).alias("partition_end"),
                     F.coalesce(F.col("stored"), F.lit(0)).cast("bigint").alias("stored")))
 
@@ -60,7 +61,7 @@ def _ranges(heights: DataFrame, chain: str) -> DataFrame:
 def block_partitions(blocks: DataFrame, ledgers: DataFrame) -> DataFrame:
     """Every range from the origin through the safe end, with the number of heights stored in it."""
     h = _heights(blocks, ledgers)
-    return _ranges(h["hedera"], "hedera").unionByName(_ranges(h["stellar"], "stellar"))
+    return ranges(h["hedera"], "hedera").unionByName(ranges(h["stellar"], "stellar"))
 
 
 def ledger_partition_manifest(blocks: DataFrame, ledgers: DataFrame) -> DataFrame:

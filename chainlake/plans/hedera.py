@@ -229,12 +229,6 @@ def usable_responses(responses: DataFrame, kind: str, require_object: bool = Tru
     return r.groupBy("request_key").agg(F.max_by("body", F.struct("fetched_at", "attempt")).alias("body"))
 
 
-def keys_without_response(keys: DataFrame, key_col: Column, responses: DataFrame, kind: str) -> DataFrame:
-    """Lookup keys for which no usable response was landed (candidates for a refetch)."""
-    k = keys.withColumn("request_key", key_col)
-    return k.join(usable_responses(responses, kind), "request_key", "left_anti")
-
-
 def message_keys(txns: DataFrame) -> DataFrame:
     return _successful(txns, MESSAGE_NAMES).select("consensus_timestamp").distinct()
 
@@ -252,10 +246,6 @@ def message_ingest(txns: DataFrame, responses: DataFrame) -> DataFrame:
                     m["chunk_info"]["number"].alias("chunk_number"), m["chunk_info"]["total"].alias("chunk_total"))
 
 
-def missing_messages(txns: DataFrame, responses: DataFrame) -> DataFrame:
-    return keys_without_response(message_keys(txns), F.col("consensus_timestamp"), responses, "message")
-
-
 def contract_result_keys(txns: DataFrame) -> DataFrame:
     return (_successful(txns, CONTRACT_RESULT_NAMES).where(F.col("entity_id").isNotNull())
             .select(F.col("entity_id").alias("contract_id"), F.col("consensus_timestamp").alias("timestamp"))
@@ -276,10 +266,6 @@ def contract_result_ingest(txns: DataFrame, responses: DataFrame) -> DataFrame:
     return j.select("contract_id", "timestamp", *(body[f].alias(f) for f in fields))
 
 
-def missing_contract_results(txns: DataFrame, responses: DataFrame) -> DataFrame:
-    return keys_without_response(contract_result_keys(txns), _result_key(), responses, "contract_result")
-
-
 def contract_logs(txns: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per event log of a contract result."""
     r = contract_result_ingest(txns, responses)
@@ -518,26 +504,6 @@ def raw_invariant_checks(blocks: DataFrame, txns: DataFrame, bucket_ns: int | No
             .where(F.col("violations") > 0))
 
 
-def missing_lookups(txns: DataFrame, responses: DataFrame) -> DataFrame:
-    """Every lookup key of every kind with no usable landed response: what to refetch."""
-    actions = contract_action_keys(txns)
-    proofs = state_proof_keys(txns).select("transaction_id").distinct()
-    parts = [
-        keys_without_response(message_keys(txns), F.col("consensus_timestamp"), responses, "message")
-        .select(F.lit("message").alias("kind"), "request_key"),
-        keys_without_response(contract_result_keys(txns), _result_key(), responses, "contract_result")
-        .select(F.lit("contract_result").alias("kind"), "request_key"),
-        keys_without_response(actions, F.col("transaction_id"), responses, "contract_actions")
-        .select(F.lit("contract_actions").alias("kind"), "request_key"),
-        keys_without_response(proofs, F.col("transaction_id"), responses, "state_proof")
-        .select(F.lit("state_proof").alias("kind"), "request_key"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def block_time_daily(blocks: DataFrame) -> DataFrame:
     """Per UTC day of block start: blocks, transactions, gas and block duration (mean, max) in seconds."""
     b = distinct_blocks(blocks)

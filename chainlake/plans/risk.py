@@ -8,7 +8,7 @@ never hacked (``n0``), hacked once (``n1``), hacked more than once (``n2``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainlake.operators.records import distinct_copies
@@ -70,6 +70,29 @@ def incident_summary(projects: DataFrame, incidents: DataFrame) -> DataFrame:
                     F.try_divide(F.col("n2") * F.lit(100.0), hit_any).alias("repeat_pct"))
 
 
+def repeat_survival(projects: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Per cohort and number of days: the chance that a hit project has not been hit again (Kaplan-Meier estimate).
+
+    A project is watched from its first incident to its second, or to the latest incident on
+    record.  Rows are those days on which a second incident fell.
+    """
+    hits = distinct_copies(incidents, ["incident_id", "project_id", "incident_date"]).where(F.col("incident_date").isNotNull())
+    last = hits.select(F.max("incident_date")).scalar()
+    order = Window.partitionBy("project_id").orderBy("incident_date", "incident_id")
+    first_two = hits.withColumn("n", F.row_number().over(order)).where("n <= 2")
+    watched = (first_two.groupBy("project_id")
+               .agg(F.min("incident_date").alias("first"), F.max("incident_date").alias("second"), (F.max("n") == 2).alias("again"))
+               .join(projects.select("project_id", "chain"), "project_id"))
+    days = F.datediff(F.when(F.col("again"), F.col("second")).otherwise(last), "first")
+    by_day = (watched.select(F.explode(F.array("chain", F.lit(ALL_COHORT))).alias("cohort"), days.alias("days"), "again")
+              .groupBy("cohort", "days").agg(F.count("*").alias("ended"), F.count_if("again").alias("repeats")))
+    day = Window.partitionBy("cohort").orderBy("days")
+    at_risk = F.sum("ended").over(day.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    stays = F.product(1 - F.col("repeats") / F.col("at_risk")).over(day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (by_day.withColumn("at_risk", at_risk).withColumn("p_not_hit_again", stays).where("repeats > 0")
+            .select("cohort", "days", "at_risk", "repeats", "p_not_hit_again"))
+
+
 def _cells(s: DataFrame) -> DataFrame:
     return s.select("cohort", F.col("n1").alias("a"), F.col("n2").alias("b"), F.col("n0").alias("c"),
                     F.lit(0).cast("bigint").alias("d"), *s.columns[1:])

@@ -227,11 +227,12 @@ def trade_volume_daily(ledgers: DataFrame, trades: DataFrame) -> DataFrame:
         F.struct(F.col("counter").alias("asset"), new.alias("trades"), zero.alias("base_volume"), F.col("counter_amount").alias("counter_volume"), F.col("base_account").alias("trader")),
         F.struct(F.col("counter").alias("asset"), F.lit(0).alias("trades"), zero.alias("base_volume"), zero.alias("counter_volume"), F.col("counter_account").alias("trader")))
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,7)")
+    part = lambda c: F.col(c).cast("decimal(37,7)")  # a sum of two needs the digit left free to stay exact
     return (t.select("date", F.explode(sides).alias("s")).select("date", "s.*").groupBy("date", "asset")
             .agg(F.sum("trades").alias("trades"), total("base_volume").alias("base_volume"), total("counter_volume").alias("counter_volume"),
                  F.count_distinct("trader").alias("traders"))
             .select("date", "asset", "trades", "base_volume", "counter_volume",
-                    (F.col("base_volume") + F.col("counter_volume")).cast("decimal(38,7)").alias("volume"), "traders"))
+                    (part("base_volume") + part("counter_volume")).alias("volume"), "traders"))
 
 
 # ---------------------------------------------------------------------------- checks and daily tables

@@ -33,6 +33,8 @@ def test_trade_volume_adds_up_to_all_trades(spark, odd):
     from pyspark.sql import functions as F
     ledgers, trades = (spark.read.parquet(f"{odd}/stellar_{t}.parquet") for t in ("ledgers", "trades"))
     landed = stellar.trade_ingest(ledgers, trades)
-    got = stellar.trade_volume_daily(ledgers, trades).agg(F.sum("base_volume"), F.sum("counter_volume"), F.sum("trades")).first()
+    daily = stellar.trade_volume_daily(ledgers, trades)
+    assert all(r["volume"] == r["base_volume"] + r["counter_volume"] for r in daily.collect())
+    got = daily.agg(F.sum("base_volume"), F.sum("counter_volume"), F.sum("trades")).first()
     want = landed.agg(*[F.sum(F.col(f"{s}_amount").try_cast("decimal(38,7)")) for s in ("base", "counter")], F.count("*")).first()
     assert (got[0], got[1]) == (want[0], want[1]) and want[2] <= got[2] <= 2 * want[2]

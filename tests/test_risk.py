@@ -1,3 +1,4 @@
+from datetime import date, timedelta
 from fractions import Fraction
 from math import comb
 
@@ -74,3 +75,15 @@ def test_no_incidents_gives_nulls_not_errors(spark):
     r = risk.repeat_hack_risk_report(p, i.where("project_id = 10000")).where("cohort = 'all'").first()
     assert r.n0 == 3 and r.p_again is None and r.relative_risk is None and r.factor is None and r.p_value == 1.0
     assert r.p_never == 1.0
+
+
+def test_repeat_survival_by_hand(spark):
+    projects = spark.createDataFrame([(1, "A"), (2, "A"), (3, "B"), (4, "B")], "project_id long, chain string")
+    day = lambda n: date(2024, 1, 1) + timedelta(days=n)
+    incidents = spark.createDataFrame(
+        [(10, 1, day(0)), (10, 1, day(0)), (11, 1, day(5)), (12, 1, day(6)), (13, 2, day(2)), (14, 3, day(1)), (15, 3, day(1)), (16, 99, day(20))],
+        "incident_id long, project_id long, incident_date date")
+    found = sorted(map(tuple, risk.repeat_survival(projects, incidents).collect()))
+    # Project 1 is hit again after 5 days, 3 on the same day; 2 is watched for 18 days.
+    assert [r[:4] for r in found] == [("A", 5, 2, 1), ("B", 0, 1, 1), ("all", 0, 3, 1), ("all", 5, 2, 1)]
+    assert [round(r[4], 9) for r in found] == [0.5, 0.0, round(2 / 3, 9), round(1 / 3, 9)]
