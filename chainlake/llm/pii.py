@@ -24,13 +24,14 @@ from chainlake.llm.text import stored
 
 KINDS = ("email", "ip", "card", "phone")
 FEATURES = ("type", "digits", "length", "joined", "brackets", "cue", "glued")
-# A start inside a run of the class can only match where the previous match ended.
+# A start inside a run of the class can only match where the previous match ended.  Repeated groups are
+# possessive: any other kind takes a stack frame for each repeat, and a long run overflows the stack.
 _RUN = r"(?:(?<![{0}])|\G)[{0}]++"
-EMAIL = _RUN.format("A-Za-z0-9._%+-") + r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = _RUN.format("A-Za-z0-9._%+-") + r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
 IP = _RUN.format("0-9") + r"\.[0-9]++\.[0-9]++\.[0-9]++"
-CARD = r"[0-9](?:[\x20-]?[0-9]){12,}"
+CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-LOOSE_EMAIL = r"[A-Za-z0-9._%+-]{2,64}\x20?[\[(]\x20?at\x20?[\])]\x20?[A-Za-z0-9-]+(?:(?:\.|\x20?[\[(]\x20?dot\x20?[\])]\x20?)[A-Za-z0-9-]+)+"
+LOOSE_EMAIL = r"[A-Za-z0-9._%+-]{2,64}\x20?[\[(]\x20?at\x20?[\])]\x20?[A-Za-z0-9-]+(?:(?:\.|\x20?[\[(]\x20?dot\x20?[\])]\x20?)[A-Za-z0-9-]+)++"
 LOOSE_PHONE = r"(?<![0-9+(.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[-.\x20])[0-9]{3}[-.\x20][0-9]{4}(?![0-9-])"
 CUES = {"email": "mail|contact|write", "ip": r"\bip\b|host|server|address", "card": "card|visa|credit|pay", "phone": "phone|tel|call|fax|mobile"}
 
