@@ -5,7 +5,8 @@ Each source's share of all tokens is raised to an exponent between 0 (all source
 its texts more often than allowed and the mixture's entropy stays within its target, found by
 bisection.
 
-The weights are then realised within a token budget.  The texts of a source stand in a
+The weights are then realised within a token budget, by default the least one in which every
+text is read at least once: the largest source is read once and the others repeat.  The texts of a source stand in a
 random order and are read again from its start until the source's part of the budget is
 used.  How far a source has come decides the block of the mixture a text enters, so every
 block holds all sources at their weights; inside a block texts are permuted.
@@ -28,9 +29,13 @@ def tokens_of(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long") + 1
 
 
-def mixing_exponent(sources: DataFrame, most_repeats: float, entropy: float | None = None, rounds: int = 7) -> float:
+def mixing_exponent(sources: DataFrame, most_repeats: float, entropy: float | None = None, rounds: int = 7,
+                    budget_share: float | None = None) -> float:
     """The smallest exponent that keeps repeats and entropy (nats) within their limits; ``sources`` has ``share``.
 
+    Repeats are those at a budget of ``budget_share`` times all tokens, by default at the least
+    budget that reads the largest source once.
+
     Each round tries several exponents in one pass over the sources and keeps the interval
     in which the limits begin to hold.
     """
@@ -38,9 +43,12 @@ def mixing_exponent(sources: DataFrame, most_repeats: float, entropy: float | No
     for _ in range(rounds):
         tried = [low + (high - low) * k / STEPS for k in range(STEPS)]
         sums = sources.agg(*[f for a in tried for f in (
-            F.sum(F.pow("share", F.lit(a))), F.sum(F.pow("share", F.lit(a)) * F.log("share")), F.max(F.pow("share", F.lit(a - 1))))]).first()
-        holds = [sums[3 * k] is not None and sums[3 * k + 2] / sums[3 * k] <= most_repeats
-                 and (entropy is None or _entropy(a, sums[3 * k], sums[3 * k + 1]) <= entropy) for k, a in enumerate(tried)]
+            F.sum(F.pow("share", F.lit(a))), F.sum(F.pow("share", F.lit(a)) * F.log("share")), F.max(F.pow("share", F.lit(a - 1))), F.min(F.pow("share", F.lit(a - 1))))]).first()
+        holds = []
+        for k, a in enumerate(tried):
+            total, logs, most, least = sums[4 * k:4 * k + 4]
+            holds.append(total is not None and (most / least if budget_share is None else budget_share * most / total) <= most_repeats
+                         and (entropy is None or _entropy(a, total, logs) <= entropy))
         first = holds.index(True) if True in holds else STEPS
         if first == 0:
             return low
@@ -58,8 +66,9 @@ def mixture(spark: SparkSession, docs: DataFrame, tokens: Column, source: str =
     """The mixture as rows of ``row`` (a row of ``docs``), ``n_tokens``, ``weight`` (of its source), ``repeat``
     (from 0), ``block`` (from 0) and ``slot``; reading by ``block`` and ``slot`` gives the training order.
 
-    ``budget`` is in tokens, by default as many as ``docs`` has.  A source takes texts while it
-    is below its part of the budget, so it may exceed it by less than one text.  Rows without a
+    ``budget`` is in tokens.  By default it is large enough to read every text once; texts are
+    left out only where a smaller one is given.  A source takes texts while it is below its part
+    of the budget, so it may exceed it by less than one text.  Rows without a
     source form a source of their own.  No source is gathered in one task: its order is cut
     into parts of about ``rows_per_part`` rows, and only their token sums are put in sequence.
     """
@@ -72,11 +81,13 @@ def mixture(spark: SparkSession, docs: DataFrame, tokens: Column, source: str =
     sums = stored(spark, rows.groupBy("source", "part").agg(F.sum("n_tokens").alias("part_tokens")), "mixture-parts")
     whole = sums.agg(F.coalesce(F.sum("part_tokens"), F.lit(0))).first()[0]
     sources = sums.groupBy("source").agg(F.sum("part_tokens").alias("all")).withColumn("share", F.col("all") / F.lit(float(whole or 1)))
-    exponent = mixing_exponent(sources, most_repeats, entropy)
-    norm = sources.agg(F.sum(F.pow("share", F.lit(exponent)))).first()[0] or 1.0
-    goal = budget if budget is not None else whole
-    planned = (sources.withColumn("weight", F.pow("share", F.lit(exponent)) / F.lit(norm))
-               .withColumn("goal", F.col("weight") * F.lit(float(goal))).drop("share"))
+    exponent = mixing_exponent(sources, most_repeats, entropy, budget_share=None if budget is None else budget / (whole or 1))
+    norm, largest = sources.agg(F.sum(F.pow("share", F.lit(exponent))), F.max("share")).first()
+    weight = F.pow("share", F.lit(exponent)) / F.lit(norm or 1.0)
+    # The power is exactly 1 for the largest source, which is read once and to its end.
+    part = F.col("all") * F.pow(F.lit(largest or 1.0) / F.col("share"), F.lit(1 - exponent)) if budget is None else weight * F.lit(float(budget))
+    planned = sources.withColumn("weight", weight).withColumn("goal", part).drop("share")
+    goal = budget if budget is not None else planned.agg(F.coalesce(F.sum("goal"), F.lit(0.0))).first()[0]
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     begun = (sums.withColumn("begun", F.coalesce(F.sum("part_tokens").over(earlier), F.lit(0)))
              .join(planned, "source").select("source", "part", "begun", "all", "weight", "goal"))
