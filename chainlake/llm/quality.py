@@ -4,6 +4,9 @@ Two zstandard dictionaries are built, one from good and one from bad labelled te
 that resembles bad text compresses better with the bad dictionary.  The difference of the
 two compressed sizes, divided by the text's own size, becomes a probability of being good
 through a rising curve fitted on other labelled texts.
+
+A dictionary helps only until the text's own content takes over, so a text is compressed in
+pieces that each start from the dictionary alone: every part of a long text counts alike.
 """
 
 from __future__ import annotations
@@ -59,8 +62,9 @@ def _dictionaries(good: list[bytes], bad: list[bytes], size: int) -> QualityMode
 
 
 def _difference(text: bytes, good: zstandard.ZstdCompressor, bad: zstandard.ZstdCompressor) -> float:
-    """(size with the bad dictionary - size with the good one) / text size; 0 for no text."""
-    return (len(bad.compress(text)) - len(good.compress(text))) / len(text) if text else 0.0
+    """(size with the bad dictionary - size with the good one) / text size, sizes summed over all pieces; 0 for no text."""
+    cut = [text[s:s + PIECE_BYTES] for s in range(0, len(text), PIECE_BYTES)]
+    return sum(len(bad.compress(p)) - len(good.compress(p)) for p in cut) / len(text) if text else 0.0
 
 
 def _by_text(text: Column, model: QualityModel, curve: bool) -> Column:
