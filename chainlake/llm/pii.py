@@ -1,10 +1,10 @@
 """Personal data in texts: wide candidates, boosted trees and calibrated thresholds.
 
 Generators propose e-mail addresses, IP addresses, card and phone numbers, and looser forms
-of them.  Candidates that pass the strict rules of their kind are always redacted.  They also
-teach gradient-boosted trees how personal data looks and what stands around it, from features
-that do not repeat the rules; looser candidates are redacted where the trees' score reaches
-the threshold of their kind, set on the corpus for a wanted precision.
+of them.  Candidates that pass the strict rules of their kind are always redacted.  Together
+with labelled examples of the looser forms they teach gradient-boosted trees how personal data
+looks and what stands around it; looser candidates are redacted where the trees' score reaches
+the threshold of their kind, set on the labelled examples for a wanted precision.
 
 All features are small integers.  Spark counts the candidates of the whole corpus by features,
 a table bounded by the features' values, and the trees are grown on those counts and become a
@@ -19,11 +19,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chainlake.llm.pii_examples import OTHER, PERSONAL
 from chainlake.llm.spans import matches, placed
 from chainlake.llm.text import stored
 
 KINDS = ("email", "ip", "card", "phone")
-FEATURES = ("type", "digits", "length", "joined", "brackets", "cue", "glued")
+FEATURES = ("type", "digits", "length", "joined", "brackets", "cue", "glued", "formed", "listed")
 # A start inside a run of the class can only match where the previous match ended.  Repeated groups are
 # possessive: any other kind takes a stack frame for each repeat, and a long run overflows the stack.
 _RUN = r"(?:(?<![{0}])|\G)[{0}]++"
@@ -33,6 +34,7 @@ CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 LOOSE_EMAIL = r"[A-Za-z0-9._%+-]{2,64}\x20?[\[(]\x20?at\x20?[\])]\x20?[A-Za-z0-9-]+(?:(?:\.|\x20?[\[(]\x20?dot\x20?[\])]\x20?)[A-Za-z0-9-]+)++"
 LOOSE_PHONE = r"(?<![0-9+(.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[-.\x20])[0-9]{3}[-.\x20][0-9]{4}(?![0-9-])"
+ENDINGS = r"(?:\b|_)(?:com|org|net|edu|gov|mil|int|info|biz|name|dev|app|[a-z]{2})$"
 CUES = {"email": "mail|contact|write", "ip": r"\bip\b|host|server|address", "card": "card|visa|credit|pay", "phone": "phone|tel|call|fax|mobile"}
 
 
@@ -67,11 +69,15 @@ def _features(found: DataFrame) -> DataFrame:
     for kind, pattern in CUES.items():
         cue = cue | ((named == kind) & F.lower("before").rlike(pattern))
     glued = F.col("before").rlike(r"[A-Za-z0-9/_=#.-]$") | F.col("after").rlike(r"^(?:[A-Za-z0-9/_=]|[.-][A-Za-z0-9])")
+    formed = F.when(named == "email", F.regexp_replace("match", r"[\])\x20]+", ".").rlike(ENDINGS)).when(
+        named == "phone", F.right(digits, F.lit(10)).rlike("^[2-9][0-9]{2}[2-9]")).otherwise(True)
+    listed = F.col("before").rlike(r"[0-9][\s,;|]+$") | F.col("after").rlike(r"^[\s,;|]+[0-9]")
     return (found.withColumn("type", (F.array_position(F.array(*[F.lit(k) for k in KINDS]), named) - 1).cast("int"))
             .withColumn("digits", F.least(F.length(digits), F.lit(20)))
             .withColumn("length", F.least((F.length("match") / 8).cast("int"), F.lit(6)))
             .withColumn("joined", F.when(F.col("match").contains("-"), 2).when(F.col("match").contains(" "), 1).otherwise(0))
             .withColumn("brackets", F.col("match").contains("(").cast("int")).withColumn("cue", cue.cast("int"))
+            .withColumn("formed", formed.cast("int")).withColumn("listed", listed.cast("int"))
             .withColumn("glued", glued.cast("int")).withColumn("valid", _valid(F.col("match"), F.col("kind"), digits)))
 
 
@@ -106,12 +112,27 @@ def _split(x: np.ndarray, slope: np.ndarray, curve: np.ndarray) -> tuple[float,
     return best
 
 
-def boost(x: np.ndarray, good: np.ndarray, bad: np.ndarray, precision: float = 0.95, rounds: int = 12, rate: float = 0.4) -> BoostedTrees:
-    """Grow trees on counted feature rows; ``good`` and ``bad`` are the numbers of valid and other candidates of each.
+def _labelled(spark: SparkSession) -> DataFrame:
+    """The loose candidates of the labelled examples with their features and whether they are ``personal``."""
+    rows = spark.createDataFrame([(t, True) for t in PERSONAL] + [(t, False) for t in OTHER], "text string, personal boolean")
+    found = rows.select("personal", F.explode(_candidates(F.col("text"))).alias("m")).select("personal", "m.*")
+    return _features(found.where(F.col("kind").startswith("loose")))
 
-    The threshold of a kind is the lowest score from which on its candidates keep the
-    precision; a kind without valid candidates accepts none.
+
+def _table(counted: DataFrame) -> np.ndarray:
+    return np.array([tuple(r) for r in counted.orderBy(*FEATURES).collect()], np.int64).reshape(-1, len(FEATURES) + 2)
+
+
+def boost(strict: np.ndarray, labelled: np.ndarray, precision: float = 0.95, rounds: int = 12, rate: float = 0.4) -> BoostedTrees:
+    """Grow trees on counted feature rows, each followed by its numbers of good and bad candidates.
+
+    ``strict`` candidates weigh as much as the ``labelled`` ones in total.  The threshold of a
+    kind is the lowest score from which on its labelled candidates keep the precision; a kind
+    without any accepts none.
     """
+    x = np.concatenate([strict, labelled])[:, :-2]
+    scale = labelled[:, -2:].sum() / max(1, strict[:, -2:].sum())
+    good, bad = np.concatenate([strict[:, -2:] * scale, labelled[:, -2:]]).T
     bias = float(np.log((good.sum() + 1) / (bad.sum() + 1)))
     score, trees = np.full(len(x), bias), []
     for _ in range(rounds if len(x) > 1 else 0):
@@ -129,10 +150,10 @@ def boost(x: np.ndarray, good: np.ndarray, bad: np.ndarray, precision: float = 0
         trees.append((FEATURES[feature], most, *sides))
     thresholds = []
     for kind in range(len(KINDS)):
-        own = np.flatnonzero(x[:, 0] == kind) if len(x) else np.zeros(0, int)
-        own = own[np.argsort(-score[own])]
-        held = np.cumsum(good[own]) >= precision * np.maximum(np.cumsum(good[own] + bad[own]), 1)
-        thresholds.append(float(score[own][held].min()) - 1e-9 if held.any() and good[own].sum() else float("inf"))
+        own = np.flatnonzero((x[:, 0] == kind) & (np.arange(len(x)) >= len(strict)))
+        reached = [(value, own[score[own] >= value]) for value in np.unique(score[own])]
+        held = [value for value, rows in reached if good[rows].sum() >= precision * (good[rows] + bad[rows]).sum()]
+        thresholds.append(float(min(held, default=np.inf)) - 1e-9)
     return BoostedTrees(trees, bias, thresholds)
 
 
@@ -148,10 +169,9 @@ def personal_spans(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id",
     rows = stored(spark, docs.select(F.col(doc_id).alias("doc_id"), F.monotonically_increasing_id().alias("at"), _candidates(text).alias("found")),
                   "personal-candidates")
     found = _features(placed(rows.where(F.size("found") > 0).select("at", F.explode("found").alias("m")).select("at", "m.*")))
-    counted = (found.groupBy(*FEATURES).agg(F.count_if("valid").alias("good"), F.count_if(~F.col("valid") & ~F.col("kind").startswith("loose")).alias("bad"))
-               .orderBy(*FEATURES).collect())
-    table = np.array([tuple(r) for r in counted], np.int64).reshape(-1, len(FEATURES) + 2)
-    trees = boost(table[:, :-2], table[:, -2], table[:, -1], precision)
+    strict = found.where(~F.col("kind").startswith("loose")).groupBy(*FEATURES).agg(F.count_if("valid"), F.count_if(~F.col("valid")))
+    labelled = _labelled(spark).groupBy(*FEATURES).agg(F.count_if("personal"), F.count_if(~F.col("personal")))
+    trees = boost(_table(strict), _table(labelled), precision)
     order = Window.partitionBy("at").orderBy("start", "end")
     covered = ((F.max(F.when(F.col("valid"), F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1)) > F.col("start"))
                | (F.min(F.when(F.col("valid"), F.col("start"))).over(order.rowsBetween(0, Window.unboundedFollowing)) < F.col("end")))
