@@ -3,7 +3,8 @@
 Texts are cut into units, the sentences of each line.  A unit is normalised to its lower-case
 words, so copies that differ in case, punctuation or spacing count as equal, and hashed.  A
 short sentence repeats by chance, so it is hashed with the words before it: it counts as a copy
-inside a longer repeated passage only.
+inside a longer repeated passage only.  Scripts without spaces are normalised to their letters,
+and their sentences are as long as the words that so many letters usually make.
 Of all units with the same digest the earliest stays, by document id and then position;
 every other one is removed.  Offsets always refer to the original text.
 """
@@ -19,20 +20,44 @@ from pyspark.sql import functions as F
 
 from chainlake.llm.text import stored
 
-_BREAK = re.compile(r"(?:[.!?]+(?=\s)|\n)\s*")
+_BREAK = re.compile(r"(?:[.!?]+(?=\s)|[\u3002\uff01\uff0e\uff1f\uff61]+[\u300d\u300f\u201d\u2019\uff09]*|\n)\s*")
 _WORD = re.compile(r"\w+")
+# Chinese and Japanese take about two letters a word; Thai, Lao, Burmese and Khmer about four.
+_TWO = "\u3005-\u3007\u3041-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_FOUR = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+_UNSPACED = re.compile(f"[{_TWO}{_FOUR}]")
+_LETTER_OR_WORD = re.compile(f"(?=\\w)[{_TWO}{_FOUR}]|[^\\W{_TWO}{_FOUR}]+")
+_QUARTERS = re.compile(f"([{_TWO}])|[{_FOUR}]")
+
+
+def _quarters(word: str) -> int:
+    """Length of a word or letter in quarters of a word."""
+    letter = _QUARTERS.match(word)
+    return 4 if letter is None else 2 if letter[1] else 1
+
+
+def _lead(before: list[str], missing: int) -> list[str] | None:
+    """The last words of ``before`` that make up for ``missing`` quarters; none if there are too few."""
+    for at in range(len(before) - 1, -1, -1):
+        missing -= _quarters(before[at])
+        if missing <= 0:
+            return before[at:]
+    return None
 
 
 def text_units(text: str, least_words: int) -> list[tuple[int, int, int, int]]:
     """(start, end, digest high, digest low) of each sentence that has, with the words before it, ``least_words`` words."""
     found, start, before = [], 0, []
+    spaced = _UNSPACED.search(text) is None
+    pattern, kept = (_WORD, least_words) if spaced else (_LETTER_OR_WORD, 4 * least_words)
     for end in [*(m.end() for m in _BREAK.finditer(text)), len(text)]:
-        words = _WORD.findall(text[start:end].lower())
-        lead = before[len(words) - least_words:] if len(words) < least_words else []
-        if words and len(lead) + len(words) >= least_words:
+        words = pattern.findall(text[start:end].lower())
+        missing = 4 * least_words - (4 * len(words) if spaced else sum(map(_quarters, words)))
+        lead = _lead(before, missing) if missing > 0 else []
+        if words and lead is not None:
             digest = xxhash.xxh3_128_digest(" ".join([*lead, ".", *words] if lead else words).encode())
             found.append((start, end, int.from_bytes(digest[:8], signed=True), int.from_bytes(digest[8:], signed=True)))
-        start, before = end, [*before, *words[-least_words:]][-least_words:]
+        start, before = end, [*before, *words[-kept:]][-kept:]
     return found
 
 
