@@ -95,7 +95,7 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality score of every document by a model that has not seen the labels of fold 0 of 5."""
     docs, held = _documents(spark, base), in_fold(F.col("doc_id"), 5, 0)
-    labels = read_table(spark, base, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = quality.fit(docs.where(~held).select("doc_id", "text").join(labels, "doc_id"))
+    labels = read_table(spark, base, "labels").where(~held).select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit(docs, labels)
     return (docs.select("doc_id", held.alias("held_out"), quality.score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))

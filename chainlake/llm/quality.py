@@ -46,10 +46,10 @@ class QualityModel:
         return made
 
 
-def pieces(text: bytes, most: int = 6) -> list[bytes]:
+def pieces(text: bytes, most: int) -> list[bytes]:
     """Up to ``most`` pieces of a text, spread evenly from its start to its end."""
     starts = range(0, max(1, len(text)), PIECE_BYTES)
-    chosen = starts if len(starts) <= most else [starts[i * (len(starts) - 1) // (most - 1)] for i in range(most)]
+    chosen = starts if len(starts) <= most else [starts[i * (len(starts) - 1) // max(1, most - 1)] for i in range(most)]
     return [text[s:s + PIECE_BYTES] for s in chosen]
 
 
@@ -94,21 +94,27 @@ def _rising_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray, bins: int =
     return found[:, 0] / found[:, 2], found[:, 1] / found[:, 2]
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "label", per_label: int = 2000,
-        dictionary_bytes: int = 110_000) -> QualityModel:
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "label",
+        per_label: int = 2000, dictionary_bytes: int = 110_000, pieces_per_text: int = 64) -> QualityModel:
     """Build dictionaries and calibration from about ``per_label`` random texts of each label (1 good, 0 bad).
 
-    Half of the sample makes the dictionaries, the other half the calibration, weighted
-    back to the labels' true shares.  Rows without text or label teach nothing.
+    The sample is drawn from ``labels`` (``key`` and ``label``) alone, so its few thousand
+    keys go to the texts and no text is shuffled.  Half of the sample makes the
+    dictionaries, of each text at most ``pieces_per_text`` pieces of 2,000 bytes spread over
+    the whole of it; the other half makes the calibration, weighted back to the labels' true
+    shares.  Labels without a text, and rows without key or label, teach nothing; a key that
+    repeats teaches once for each of its pairs.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where("text is not null and label in (0, 1)")
-    sample, shares = label_sample(rows, "label", per_label)
+    given = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).where("key is not null and label in (0, 1)")
+    chosen, shares = label_sample(given, "label", per_label)
+    sample = (docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
+              .join(F.broadcast(chosen), "key"))
 
     @F.arrow_udf("array<binary>")
     def cut(values: pa.Array) -> pa.Array:
-        return pa.array([pieces(t) for t in values.cast(pa.binary()).to_pylist()], pa.list_(pa.binary()))
+        return pa.array([pieces(t, pieces_per_text) for t in values.cast(pa.binary()).to_pylist()], pa.list_(pa.binary()))
 
-    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    half = F.pmod(F.xxhash64("key"), F.lit(2))
     found = sample.where(half == 0).select("label", cut("text").alias("pieces")).collect()
     model = _dictionaries(*([bytes(p) for r in found if r["label"] == value for p in r["pieces"] if p] for value in (1, 0)),
                           dictionary_bytes)
