@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.llm import (credentials, decontamination, language_id, line_dedup, mixing, pii, quality, simhash,
-                           suffix_tree, top_k)
+from chainlake.llm import (credentials, decontamination, language_id, line_dedup, mixing, pii, quality, sharding, simhash,
+                           suffix_tree, top_k, whitening)
 from chainlake.llm.spans import span_text
 from chainlake.llm.text import in_fold
+from chainlake.session import fresh_dir
 from chainlake.sources.tables import read_table
 
 
@@ -99,3 +100,22 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     model = quality.fit(docs, labels)
     return (docs.select("doc_id", held.alias("held_out"), quality.score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every vector on up to 32 whitened principal components, one row for each component."""
+    vectors = read_table(spark, base, "embeddings")
+    model = whitening.fit(spark, vectors)
+    rows = whitening.whitened(vectors, model)
+    error = whitening.identity_error(rows, len(model.variances))
+    explained = F.array(*[F.lit(float(e)) for e in model.explained]).cast("array<double>")
+    return (rows.select(F.col("key").alias("vec_id"), F.expr("try_cast(deviation as long)").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error")))
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's shard of 8, near equal in bytes, and its place there."""
+    found = sharding.sharded(spark, _documents(spark, base), 8, fresh_dir(spark, "slot-maps"))
+    return found.select(F.col("key").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"),
+                        F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", "version")
