@@ -21,7 +21,7 @@ from chainlake.functions.calendar import fill_calendar
 from chainlake.functions.json import is_complete_json, is_json_object
 from chainlake.functions.timestamps import consensus_date, consensus_ns
 from chainlake.functions.tokens import HEDERA_PARTITION_SIZE, hedera_partition
-from chainlake.operators.joins import asof_join, interval_join, median_span
+from chainlake.operators.joins import asof_join, interval_join
 from chainlake.operators.ranking import position_by, position_within
 from chainlake.operators.records import distinct_copies
 
@@ -105,27 +105,29 @@ def broken_block_links(blocks: DataFrame) -> DataFrame:
 
 def distinct_transactions(txns: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Transactions once each (rows sharing a consensus timestamp are copies), projected first."""
-    return distinct_copies(txns, ["consensus_timestamp", *columns] if columns else None)
+    return distinct_copies(txns, None if columns is None else ["consensus_timestamp", *columns])
+
+
+def _in_blocks(txns: DataFrame, blocks: DataFrame, columns: list[str] | None, bucket_ns: int | None) -> DataFrame:
+    """Transactions once each, beside the number and partition of the block whose time range holds them."""
+    b = distinct_copies(blocks, ["number", "timestamp_from", "timestamp_to"]).select(
+        F.col("number").alias("block_number"), consensus_ns("timestamp_from").alias("from_ns"),
+        consensus_ns("timestamp_to").alias("to_ns"), hedera_partition("number").alias("partition_start"))
+    t = distinct_transactions(txns, columns).withColumn("consensus_ns", consensus_ns("consensus_timestamp"))
+    return interval_join(t, "consensus_ns", b, "from_ns", "to_ns", bucket_ns)
 
 
 def transaction_ingest(txns: DataFrame, blocks: DataFrame, bucket_ns: int | None = None) -> DataFrame:
     """Every transaction (failed ones too) assigned to the block whose time range holds it.
 
-    An interval join on nanoseconds, bucketed by ``bucket_ns`` (default: the median block
-    length, found with one small aggregation).  Positions follow consensus order inside
-    each 3,600-block partition, ranked per block and offset by the earlier blocks' sizes.
+    An interval join on nanoseconds, bucketed by ``bucket_ns`` (default: about the median
+    block length).  Positions follow consensus order inside each 3,600-block partition,
+    ranked per block and offset by the earlier blocks' sizes.
     """
-    b = distinct_blocks(blocks).select(F.col("number").alias("block_number"), "from_ns", "to_ns",
-                                       "partition_start")
-    width = bucket_ns or median_span(b, "from_ns", "to_ns")
-    t = distinct_transactions(txns).withColumn("consensus_ns", consensus_ns("consensus_timestamp"))
-    joined = interval_join(t, "consensus_ns", b, "from_ns", "to_ns", width)
     # rows per block from the timestamps alone: a one-column scan instead of a second wide join
-    keys = (distinct_copies(txns, ["consensus_timestamp"])
-            .select(consensus_ns("consensus_timestamp").alias("consensus_ns")))
-    sizes = (interval_join(keys, "consensus_ns", b, "from_ns", "to_ns", width)
-             .groupBy("partition_start", "block_number").agg(F.count(F.lit(1)).alias("_group_rows")))
-    ranked = position_within(joined, "partition_start", "block_number", ["consensus_ns"], group_sizes=sizes)
+    sizes = (_in_blocks(txns, blocks, [], bucket_ns).groupBy("partition_start", "block_number")
+             .agg(F.count(F.lit(1)).alias("_group_rows")))
+    ranked = position_within(_in_blocks(txns, blocks, None, bucket_ns), "partition_start", "block_number", ["consensus_ns"], group_sizes=sizes)
     return ranked.select(*TRANSACTION_COLUMNS, "consensus_ns", "block_number", "partition_start", "position")
 
 
@@ -144,8 +146,7 @@ def _entity_probes(txns: DataFrame, names: list[str], key: str) -> DataFrame:
 
 def _token_asof(txns: DataFrame, versions: DataFrame, bucket_ns: int) -> DataFrame:
     probes = _entity_probes(txns, TOKEN_NAMES, "token_id")
-    v = (distinct_copies(versions)
-         .withColumn("_version_ns", consensus_ns("modified_timestamp")))
+    v = versions.withColumn("_version_ns", consensus_ns("modified_timestamp"))
     return asof_join(probes, "_probe_ns", v, "_version_ns", ["token_id"], TOKEN_VERSION_COLUMNS, bucket_ns)
 
 
@@ -164,8 +165,7 @@ def token_probes_without_version(txns: DataFrame, versions: DataFrame, bucket_ns
 
 def _contract_asof(txns: DataFrame, versions: DataFrame, bucket_ns: int) -> DataFrame:
     probes = _entity_probes(txns, CONTRACT_NAMES, "contract_id")
-    v = (distinct_copies(versions)
-         .withColumn("_version_ns", consensus_ns("timestamp_from")))
+    v = versions.withColumn("_version_ns", consensus_ns("timestamp_from"))
     return asof_join(probes, "_probe_ns", v, "_version_ns", ["contract_id"],
                      ["timestamp_from", *CONTRACT_VERSION_COLUMNS], bucket_ns)
 
@@ -184,18 +184,26 @@ def contract_probes_without_version(txns: DataFrame, versions: DataFrame, bucket
         "contract_id", "consensus_timestamp")
 
 
-def contract_state_ingest(txns: DataFrame, slot_writes: DataFrame, bucket_ns: int = HOUR_NS) -> DataFrame:
+def contract_state_ingest(txns: DataFrame, slot_writes: DataFrame, bucket_ns: int = HOUR_NS,
+                          probes_per_task: int = 1_000_000) -> DataFrame:
     """Every written storage slot's value as of each successful create, update, delete or call.
 
     Probes are paired only with slots already written by then (an equi join on the
-    contract with a time residual), then resolved by an as-of join on (contract, slot).
+    contract with a time residual), then resolved by an as-of join on (contract, slot).  A
+    contract with more than ``probes_per_task`` probes has them dealt over several tasks, each
+    with its own copy of the contract's slots.
     """
     probes = _entity_probes(txns, CONTRACT_STATE_NAMES, "contract_id")
-    writes = (distinct_copies(slot_writes)
-              .withColumn("_version_ns", consensus_ns("timestamp")))
+    writes = slot_writes.withColumn("_version_ns", consensus_ns("timestamp"))
     first = writes.groupBy("contract_id", "slot").agg(F.min("_version_ns").alias("_first_ns"))
-    pairs = (probes.join(first, "contract_id", "inner").where(F.col("_probe_ns") >= F.col("_first_ns"))
-             .drop("_first_ns"))
+    # at most one row for every probes_per_task probes
+    busy = F.broadcast(probes.groupBy("contract_id").count().where(F.col("count") > probes_per_task)
+                       .select("contract_id", F.ceil(F.col("count") / probes_per_task).cast("int").alias("_tasks")))
+    tasks = F.coalesce("_tasks", F.lit(1))
+    dealt = probes.join(busy, "contract_id", "left").withColumn("_task", F.pmod(F.xxhash64("consensus_timestamp"), tasks).cast("int"))
+    copies = first.join(busy, "contract_id", "left").withColumn("_task", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    pairs = (dealt.drop("_tasks").join(copies.drop("_tasks"), ["contract_id", "_task"]).where(F.col("_probe_ns") >= F.col("_first_ns"))
+             .drop("_first_ns", "_task"))
     j = asof_join(pairs, "_probe_ns", writes, "_version_ns", ["contract_id", "slot"],
                   ["value", "address", "timestamp"], bucket_ns)
     return j.where(F.col("version").isNotNull()).select(
@@ -462,34 +470,41 @@ def node_fees_daily(txns: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------------- landed-data invariants
 
+BLOCK_REQUIRED = ["number", "count", "timestamp_from", "timestamp_to"]
+TRANSACTION_REQUIRED = ["consensus_timestamp", "transaction_id", "name", "result", "node", "scheduled", "transaction_hash",
+                        "valid_start_timestamp"]
+
+
+def _any(conditions: list[Column]) -> Column:
+    return F.greatest(*[F.coalesce(c, F.lit(False)) for c in conditions])
+
+
 def raw_invariant_checks(blocks: DataFrame, txns: DataFrame, bucket_ns: int | None = None) -> DataFrame:
-    """Broken rules per partition of landed blocks and transactions, with violation counts.
+    """Broken rules per partition of landed blocks and of the transactions they hold, with violation counts.
 
     Rules: block_count (distinct blocks differ from 3,600, except in the last partition;
-    the count is the shortfall or excess), negative_height, null_required,
-    nonpositive_time, bad_duration (validity <= 0 s) and bad_transaction_id (fewer than
-    two '-').  Each is counted in one aggregation per table.
+    the count is the shortfall or excess), negative_height, null_required (a field that later
+    steps rely on is missing), nonpositive_time (a block bound, consensus or start time at or
+    before 0), bad_duration (validity <= 0 s) and bad_transaction_id (fewer than two '-').  A
+    row that breaks a rule in several fields counts once.  One aggregation per table.
     """
-    b = distinct_blocks(blocks)
-    t = transaction_ingest(txns, blocks, bucket_ns)
+    b = (distinct_copies(blocks).withColumn("partition_start", hedera_partition("number")))
     block_rules = b.groupBy("partition_start").agg(
         F.count_distinct("number").alias("_n"),
         F.count_if(F.col("number") < 0).alias("negative_height"),
-        F.count_if(F.col("number").isNull() | F.col("timestamp_from").isNull()
-                   | F.col("timestamp_to").isNull()).alias("null_required"),
-        F.count_if((F.col("from_ns") <= 0) | (F.col("to_ns") <= 0)).alias("nonpositive_time"))
+        F.count_if(_any([F.col(c).isNull() for c in BLOCK_REQUIRED])).alias("null_required"),
+        F.count_if(_any([consensus_ns(c) <= 0 for c in ("timestamp_from", "timestamp_to")])).alias("nonpositive_time"))
     last = Window.partitionBy()
     block_rules = block_rules.withColumn(
         "block_count",
         F.when(F.col("partition_start") == F.max("partition_start").over(last), F.lit(0))
         .otherwise(F.abs(F.col("_n") - F.lit(HEDERA_PARTITION_SIZE))))
+    t = _in_blocks(txns, blocks, [*TRANSACTION_REQUIRED[1:], "valid_duration_seconds"], bucket_ns)
     tx_rules = t.groupBy("partition_start").agg(
-        F.count_if(F.col("consensus_timestamp").isNull() | F.col("transaction_id").isNull()
-                   | F.col("name").isNull() | F.col("result").isNull()).alias("null_required"),
-        F.count_if(F.col("consensus_ns") <= 0).alias("nonpositive_time"),
+        F.count_if(_any([F.col(c).isNull() for c in TRANSACTION_REQUIRED])).alias("null_required"),
+        F.count_if(_any([F.col("consensus_ns") <= 0, consensus_ns("valid_start_timestamp") <= 0])).alias("nonpositive_time"),
         F.count_if(F.col("valid_duration_seconds") <= 0).alias("bad_duration"),
-        F.count_if(F.coalesce(F.size(F.split("transaction_id", "-")) - 1, F.lit(0)) < 2)
-        .alias("bad_transaction_id"))
+        F.count_if(F.size(F.split("transaction_id", "-")) < 3).alias("bad_transaction_id"))
     rules = ["block_count", "negative_height", "null_required", "nonpositive_time", "bad_duration",
              "bad_transaction_id"]
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from chainlake.functions.timestamps import consensus_ns, whole_seconds
 from chainlake.functions.tokens import (HEDERA_ORIGIN, HEDERA_PARTITION_SIZE, STELLAR_ORIGIN,
                                         STELLAR_PARTITION_SIZE, partition_start)
-from chainlake.operators.joins import interval_join, median_span
+from chainlake.operators.joins import interval_join
 from chainlake.plans import hedera, stellar
 from chainlake.sources.sinks import write_partitions
 
@@ -200,7 +200,7 @@ class HederaFollower(ChainFollower):
             return self.spark.createDataFrame([], "partition_start bigint")
         b = (hedera.distinct_blocks(blocks).where((F.col("to_ns") >= span["lo"]) & (F.col("from_ns") <= span["hi"]))
              .select("from_ns", "to_ns", "partition_start"))
-        return interval_join(ns, "consensus_ns", b, "from_ns", "to_ns", median_span(b, "from_ns", "to_ns")).select(
+        return interval_join(ns, "consensus_ns", b, "from_ns", "to_ns").select(
             "partition_start")
 
     def emit(self, partitions: list[int]) -> None:

@@ -55,6 +55,19 @@ def test_interval_join_inclusive_bounds(spark):
     assert got == {0: 1, 999: 1, 1000: 2, 1999: 2, 2000: 3, 49_999: 3}
 
 
+def test_interval_join_with_very_long_intervals(spark):
+    rng = random.Random(3)
+    edges = sorted(rng.sample(range(0, 20_000), 400)) + [20_000, 3_000_000, 3_000_050, 900_000_000]
+    blocks = [(i, lo, hi - 1) for i, (lo, hi) in enumerate(zip(edges, edges[1:]))] + [(900, 5, None), (901, 9, 3)]
+    points = [rng.randrange(0, 21_000) for _ in range(500)] + [2_999_999, 3_000_000, 3_000_049, 3_000_050, 899_999_999, 900_000_000]
+    found = interval_join(spark.createDataFrame([(t,) for t in set(points)], "t long"), "t", spark.createDataFrame(blocks, "b long, lo long, hi long"), "lo", "hi")
+    assert {(r.t, r.b) for r in found.collect()} == {(t, b) for t in points for b, lo, hi in blocks if hi is not None and lo <= t <= hi}
+    # the narrow buckets are about as wide as the short intervals, and the long ones need no shuffle of the points
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "/ 64.0" in plan or "/ 32.0" in plan, plan
+    assert found.count() == len({(t, b) for t in points for b, lo, hi in blocks if hi is not None and lo <= t <= hi})
+
+
 def test_no_nested_loop_in_join_plans(spark, sf_small):
     from chainlake import jobs
     for job in (jobs.hedera_transaction_ingest, jobs.hedera_token_snapshot_ingest,
