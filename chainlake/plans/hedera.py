@@ -108,7 +108,7 @@ def distinct_transactions(txns: DataFrame, columns: list[str] | None = None) ->
     return distinct_copies(txns, None if columns is None else ["consensus_timestamp", *columns])
 
 
-def _in_blocks(txns: DataFrame, blocks: DataFrame, columns: list[str] | None, bucket_ns: int | None) -> DataFrame:
+def in_blocks(txns: DataFrame, blocks: DataFrame, columns: list[str] | None = None, bucket_ns: int | None = None) -> DataFrame:
     """Transactions once each, beside the number and partition of the block whose time range holds them."""
     b = distinct_copies(blocks, ["number", "timestamp_from", "timestamp_to"]).select(
         F.col("number").alias("block_number"), consensus_ns("timestamp_from").alias("from_ns"),
@@ -125,9 +125,9 @@ def transaction_ingest(txns: DataFrame, blocks: DataFrame, bucket_ns: int | None
     ranked per block and offset by the earlier blocks' sizes.
     """
     # rows per block from the timestamps alone: a one-column scan instead of a second wide join
-    sizes = (_in_blocks(txns, blocks, [], bucket_ns).groupBy("partition_start", "block_number")
+    sizes = (in_blocks(txns, blocks, [], bucket_ns).groupBy("partition_start", "block_number")
              .agg(F.count(F.lit(1)).alias("_group_rows")))
-    ranked = position_within(_in_blocks(txns, blocks, None, bucket_ns), "partition_start", "block_number", ["consensus_ns"], group_sizes=sizes)
+    ranked = position_within(in_blocks(txns, blocks, None, bucket_ns), "partition_start", "block_number", ["consensus_ns"], group_sizes=sizes)
     return ranked.select(*TRANSACTION_COLUMNS, "consensus_ns", "block_number", "partition_start", "position")
 
 
@@ -225,16 +225,17 @@ def token_supply_daily(txns: DataFrame, versions: DataFrame, bucket_ns: int = HO
 
 # ---------------------------------------------------------------------------- landed lookup responses
 
-def usable_responses(responses: DataFrame, kind: str, require_object: bool = True) -> DataFrame:
-    """Per request key of one kind, the body of its best usable response.
+def usable_responses(responses: DataFrame, kind: str, keys: DataFrame) -> DataFrame:
+    """For each of ``keys`` (column ``request_key``), the body of its best usable response of one kind.
 
     Usable: status 200 and a body that parses completely as a JSON object.  Of several,
-    the latest ``fetched_at`` wins, then the highest ``attempt``.  ``max_by`` aggregates
-    partially before the shuffle, so retries of one key never meet in a sort.
+    the latest ``fetched_at`` wins, then the highest ``attempt``.  Responses are matched with
+    the keys first, so bodies that nobody asks for are never parsed; the choice among the rest
+    needs no further shuffle.
     """
-    ok = is_json_object("body") if require_object else is_complete_json("body")
-    r = responses.where((F.col("kind") == kind) & (F.col("http_status") == 200) & ok)
-    return r.groupBy("request_key").agg(F.max_by("body", F.struct("fetched_at", "attempt")).alias("body"))
+    wanted = responses.where((F.col("kind") == kind) & (F.col("http_status") == 200) & F.col("body").isNotNull())
+    return (wanted.join(keys, "request_key", "left_semi").where(is_json_object("body"))
+            .groupBy("request_key").agg(F.max_by("body", F.struct("fetched_at", "attempt")).alias("body")))
 
 
 def message_keys(txns: DataFrame) -> DataFrame:
@@ -243,8 +244,8 @@ def message_keys(txns: DataFrame) -> DataFrame:
 
 def message_ingest(txns: DataFrame, responses: DataFrame) -> DataFrame:
     """Topic messages of successful submit transactions, from landed responses."""
-    r = usable_responses(responses, "message")
-    j = message_keys(txns).join(r, F.col("consensus_timestamp") == F.col("request_key"), "inner")
+    keys = message_keys(txns).withColumn("request_key", F.col("consensus_timestamp"))
+    j = keys.join(usable_responses(responses, "message", keys), "request_key")
     m = F.from_json("body", MESSAGE_SCHEMA)
     return j.select("consensus_timestamp", consensus_ns("consensus_timestamp").alias("consensus_ns"),
                     m["topic_id"].alias("topic_id"), m["sequence_number"].alias("sequence_number"),
@@ -266,8 +267,8 @@ def _result_key() -> Column:
 
 def contract_result_ingest(txns: DataFrame, responses: DataFrame) -> DataFrame:
     """Execution result of each successful contract create, call or Ethereum transaction."""
-    r = usable_responses(responses, "contract_result")
-    j = contract_result_keys(txns).withColumn("request_key", _result_key()).join(r, "request_key", "inner")
+    keys = contract_result_keys(txns).withColumn("request_key", _result_key())
+    j = keys.join(usable_responses(responses, "contract_result", keys), "request_key")
     body = F.from_json("body", RESULT_SCHEMA)
     fields = ["address", "amount", "call_result", "error_message", "from", "function_parameters", "gas_limit",
               "gas_used", "result", "status", "to", "logs", "state_changes"]
@@ -301,8 +302,8 @@ def contract_action_keys(txns: DataFrame) -> DataFrame:
 
 def contract_action_ingest(txns: DataFrame, responses: DataFrame) -> DataFrame:
     """Call-trace actions of successful contract transactions, one row per action."""
-    r = usable_responses(responses, "contract_actions")
-    j = contract_action_keys(txns).join(r, F.col("transaction_id") == F.col("request_key"), "inner")
+    keys = contract_action_keys(txns).withColumn("request_key", F.col("transaction_id"))
+    j = keys.join(usable_responses(responses, "contract_actions", keys), "request_key")
     e = j.select("transaction_id", F.explode(F.from_json("body", ACTIONS_SCHEMA)["actions"]).alias("_e"))
     order = ["timestamp", "index", "call_depth", "call_operation_type", "call_type", "caller", "caller_type",
              "gas", "gas_used", "input", "recipient", "recipient_type", "result_data", "result_data_type", "value"]
@@ -315,8 +316,8 @@ def state_proof_keys(txns: DataFrame) -> DataFrame:
 
 def state_proof_ingest(txns: DataFrame, responses: DataFrame) -> DataFrame:
     """A state proof for every successful transaction; one response serves every key of its id."""
-    r = usable_responses(responses, "state_proof")
-    j = state_proof_keys(txns).join(r, F.col("transaction_id") == F.col("request_key"), "inner")
+    keys = state_proof_keys(txns).withColumn("request_key", F.col("transaction_id"))
+    j = keys.join(usable_responses(responses, "state_proof", keys), "request_key")
     p = F.from_json("body", PROOF_SCHEMA)
     return j.select("transaction_id", "consensus_timestamp", p["version"].alias("version"),
                     p["record_file"].alias("record_file"), p["signature_files"].alias("signature_files"))
@@ -499,7 +500,7 @@ def raw_invariant_checks(blocks: DataFrame, txns: DataFrame, bucket_ns: int | No
         "block_count",
         F.when(F.col("partition_start") == F.max("partition_start").over(last), F.lit(0))
         .otherwise(F.abs(F.col("_n") - F.lit(HEDERA_PARTITION_SIZE))))
-    t = _in_blocks(txns, blocks, [*TRANSACTION_REQUIRED[1:], "valid_duration_seconds"], bucket_ns)
+    t = in_blocks(txns, blocks, [*TRANSACTION_REQUIRED[1:], "valid_duration_seconds"], bucket_ns)
     tx_rules = t.groupBy("partition_start").agg(
         F.count_if(_any([F.col(c).isNull() for c in TRANSACTION_REQUIRED])).alias("null_required"),
         F.count_if(_any([F.col("consensus_ns") <= 0, consensus_ns("valid_start_timestamp") <= 0])).alias("nonpositive_time"),

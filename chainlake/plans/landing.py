@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chainlake.functions.timestamps import consensus_ns
 from chainlake.functions.tokens import HEDERA_PARTITION_SIZE
 from chainlake.plans import hedera
-from chainlake.sources.sinks import (CSV_READ_OPTIONS, PARTITION_COLUMN, empty_stale_partitions, newest_file,
+from chainlake.sources.sinks import (CSV_READ_OPTIONS, PARTITION_COLUMN, empty_stale_partitions, stored_files,
                                      write_csv_partitions, write_partitions)
 
 REPORT_SCHEMA = "table_name string, partition_start bigint, rows bigint"
@@ -100,7 +100,7 @@ def chain_partition_backfill(spark: SparkSession, blocks: DataFrame, txns: DataF
     b = _restrict_blocks(blocks, first_partition, last_partition)
     names = ["blocks", "transactions", "messages", "tokens", "contracts", "contract_states", "contract_results",
              "contract_actions", "state_proofs"]
-    before = {name: newest_file(spark, f"{root}/{name}") for name in names}
+    before = {name: stored_files(spark, f"{root}/{name}", chosen) for name in names}
 
     def write(name: str, df: DataFrame) -> None:
         write_partitions(df, f"{root}/{name}")
@@ -114,7 +114,9 @@ def chain_partition_backfill(spark: SparkSession, blocks: DataFrame, txns: DataF
     # the details read the landed transactions back: the interval join runs once, not per table
     landed = (spark.read.parquet(f"{root}/transactions")
               .where(F.col(PARTITION_COLUMN).between(first_partition, last_partition)))
-    earlier_ids = txns.where(consensus_ns("consensus_timestamp") < span["lo"]).select("transaction_id")
+    # ids that an earlier partition holds too; a transaction in no block has no partition
+    earlier = txns.where(consensus_ns("consensus_timestamp") < span["lo"]).join(landed.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    earlier_ids = hedera.in_blocks(earlier, blocks.where(F.col("number") < first_partition), ["transaction_id"]).select("transaction_id").distinct()
     details = hedera_detail_tables(landed, token_versions, contract_versions, slot_writes, responses, earlier_ids)
     reports = []
     for name in names:

@@ -29,31 +29,31 @@ def write_partitions(df: DataFrame, path: str, partition_col: str = PARTITION_CO
      .partitionBy(partition_col).parquet(path))
 
 
-def newest_file(spark: SparkSession, path: str) -> object:
-    """When the table's newest file was written; None for an absent or empty table."""
+def stored_files(spark: SparkSession, path: str, chosen: DataFrame, partition_col: str = PARTITION_COLUMN) -> dict[int, str]:
+    """The name of one file of each ``chosen`` partition that the table holds; empty for an absent table."""
     try:
-        return spark.read.parquet(path).agg(F.max("_metadata.file_modification_time")).first()[0]
+        table = spark.read.parquet(path)
     except AnalysisException as e:
         if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
+            return {}
         raise
+    found = (table.groupBy(F.col(partition_col).cast("bigint").alias(partition_col)).agg(F.max("_metadata.file_name"))
+             .join(chosen, partition_col, "left_semi"))
+    return dict(map(tuple, found.collect()))
 
 
-def empty_stale_partitions(spark: SparkSession, path: str, chosen: DataFrame, before: object,
+def empty_stale_partitions(spark: SparkSession, path: str, chosen: DataFrame, before: dict[int, str],
                            partition_col: str = PARTITION_COLUMN) -> None:
     """Overwrite with no rows those ``chosen`` partitions that a rewrite left as they were.
 
     A dynamic overwrite does not touch a partition that has no rows any more.  ``before`` is
-    :func:`newest_file` from before the rewrite; a partition without a newer file is stale.
+    :func:`stored_files` from before the rewrite.  Every write names its files anew, so a
+    partition that still has the same one is stale.
     """
-    if before is None:
-        return
-    table = spark.read.parquet(path)
-    stale = (table.groupBy(F.col(partition_col).cast("bigint").alias(partition_col)).agg(F.max("_metadata.file_modification_time").alias("newest"))
-             .where(F.col("newest") <= F.lit(before)).join(chosen, partition_col, "left_semi").collect())
-    for row in stale:
-        (table.drop(partition_col).limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .parquet(f"{path}/{partition_col}={row[0]}"))
+    for partition, name in (stored_files(spark, path, chosen, partition_col) if before else {}).items():
+        if before.get(partition) == name:
+            (spark.read.parquet(path).drop(partition_col).limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .parquet(f"{path}/{partition_col}={partition}"))
 
 
 def nested_as_json(df: DataFrame) -> DataFrame:

@@ -78,7 +78,9 @@ def test_backfill_leaves_call_traces_with_the_first_partition_and_empties_stale_
     low = middle // 3600 * 3600
     whole, later = tempfile.mkdtemp(prefix="backfill-all-"), tempfile.mkdtemp(prefix="backfill-late-")
     full = landing.chain_partition_backfill(spark, moved, both, *args, whole, low, low + 3600).where(f"partition_start = {low + 3600}")
-    part = landing.chain_partition_backfill(spark, moved, both, *args, later, low + 3600, low + 3600)
+    # earlier copies that lie in no block have no partition, so they keep no call trace
+    nowhere = txns.join(traced, "transaction_id", "left_semi").withColumn("consensus_timestamp", F.lit("1.000000000"))
+    part = landing.chain_partition_backfill(spark, moved, both.unionByName(nowhere), *args, later, low + 3600, low + 3600)
     assert sorted(map(tuple, part.collect())) == sorted(map(tuple, full.collect()))
     nothing = landing.chain_partition_backfill(spark, moved, both.where("name <> 'CONSENSUSSUBMITMESSAGE'"), *args, later, low + 3600, low + 3600)
     assert "messages" not in {r.table_name for r in nothing.collect()}
