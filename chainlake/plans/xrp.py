@@ -39,7 +39,7 @@ USAGE_METRICS = ["active_addresses", "new_addresses", "returning_addresses", "to
 
 # ---------------------------------------------------------------------------- staging
 
-def _parse(raw: DataFrame, *extra: str) -> DataFrame:
+def parsed_rows(raw: DataFrame, *extra: str) -> DataFrame:
     meta = F.try_parse_json("meta_data")
     return raw.select(
         xrp_close_date("close_time_human").alias("date"),
@@ -52,7 +52,7 @@ def distinct_parsed(raw: DataFrame, *extra: str) -> DataFrame:
     """Parsed rows once each.  Rows sharing a hash are exact copies, so de-duplicating the
     six parsed columns (hash among them) is exact, and the shuffle carries the short result
     code instead of the metadata JSON."""
-    return distinct_copies(_parse(raw, *extra))
+    return distinct_copies(parsed_rows(raw, *extra))
 
 
 def transactions_parsed(raw: DataFrame) -> DataFrame:
@@ -78,14 +78,14 @@ def _success() -> Column:
 
 def active_addresses(raw: DataFrame) -> DataFrame:
     """Distinct accounts per day over counted rows; repeats do not change a distinct count."""
-    p = _parse(raw)
+    p = parsed_rows(raw)
     return p.where(_counted(p)).groupBy("date").agg(
         F.count_distinct("account").alias("active_addresses"))
 
 
 def first_seen_accounts(raw: DataFrame) -> DataFrame:
     """First day each account appears in a counted row (any result)."""
-    p = _parse(raw)
+    p = parsed_rows(raw)
     return (p.where(_counted(p) & F.col("account").isNotNull())
             .groupBy("account").agg(F.min("date").alias("first_date")))
 
@@ -194,7 +194,7 @@ def network_usage_metrics(raw: DataFrame, start=None, end=None) -> DataFrame:
     """The daily usage table: one row per calendar day with 0 on days without rows."""
     parsed = transactions_parsed(raw)
     daily = daily_activity(parsed)
-    firsts = (_parse(raw).where(_counted() & F.col("account").isNotNull())
+    firsts = (parsed_rows(raw).where(_counted() & F.col("account").isNotNull())
               .groupBy("account").agg(F.min("date").alias("date"))
               .groupBy("date").agg(F.count(F.lit(1)).alias("new_addresses")))
     days = _running_balance(daily, _bounds(_dates(raw), start, end)).join(firsts, "date", "left")
@@ -261,7 +261,7 @@ def active_addresses_approx(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
     One pass builds a mergeable HLL sketch per day; weeks and months union the day sketches,
     so the raw rows are read once whatever the number of grains.
     """
-    p = _parse(raw)
+    p = parsed_rows(raw)
     days = (p.where(_counted(p) & F.col("account").isNotNull()).groupBy("date")
             .agg(F.hll_sketch_agg("account", lg_config_k).alias("sketch")))
 
@@ -300,7 +300,7 @@ def account_retention(raw: DataFrame) -> DataFrame:
     number of months), so cohort and activity come from the same shuffle with no join on
     accounts.  Everything after that holds one row per (cohort, month) pair.
     """
-    p = _parse(raw)
+    p = parsed_rows(raw)
     per_account = (p.where(_counted(p) & F.col("account").isNotNull())
                    .groupBy("account").agg(F.collect_set(F.trunc("date", "month")).alias("months")))
     activity = per_account.select(F.array_min("months").alias("cohort_month"),
@@ -372,7 +372,7 @@ def network_usage_metrics_uncorrected(raw: DataFrame, start=None, end=None) -> D
     ``returning``/``unsuccessful`` are ``coalesce(a - b, 0)``, which is 0 whenever either
     side is missing.
     """
-    parsed = _parse(raw)
+    parsed = parsed_rows(raw)
     ok = _success()
     counted = _counted()
     daily = parsed.groupBy("date").agg(

@@ -1,17 +1,19 @@
 """Incremental refresh of the daily XRP tables as raw rows land.
 
-Rows arrive in loads (rows whose ``loaded_at`` falls in one window).  Each load:
-
-1. reads the high-water mark: the latest date in the stored daily table;
-2. keeps the load's rows dated on or after ``mark - lookback_days`` (all rows when the
-   target is empty) and merges them into the parsed staging table, which is partitioned
-   by month and load so a refresh opens only the months it recomputes;
-3. adds to the first-seen lookup, by anti join, the accounts it lacks (with their
-   earliest kept date; an earlier late row lowers a recent entry);
-4. recomputes every day from the cutoff on and overwrites exactly those dates, carrying
-   the escrow balance from the last stored day before the cutoff.
-
-The mark is recorded before a load writes anything.  A load repeated after a failure reuses
+Rows arrive in loads (rows whose ``loaded_at`` falls in one window).  A run applies all loads
+that are not finished yet in one pass:
+
+1. the high-water mark of a load is the latest date stored before it: that of the daily
+   table, or a later one from an earlier load of the same pass;
+2. rows dated on or after ``mark - lookback_days`` are kept (all rows when the target is
+   empty) and merged into the parsed staging table, which is partitioned by month and load
+   so a refresh opens only the months it recomputes;
+3. the first-seen lookup gains the accounts it lacks, and an earlier late row lowers a recent
+   entry; the lookup lies in buckets by account, of which only those of the pass are read;
+4. every day from the first load's cutoff on is recomputed, and exactly those dates are
+   overwritten, carrying the escrow balance from the last stored day before the cutoff.
+
+The mark is recorded before a pass writes anything.  A pass repeated after a failure reuses
 it and leaves out what its own first attempt stored, so it gives the same tables wherever the
 first attempt stopped.  State lives in folders below one root, and a small manifest records
 finished loads so a restarted run resumes after the last one.
@@ -28,7 +30,7 @@ from chainlake.functions.amounts import sum_in_units
 from chainlake.functions.timestamps import utc_date
 from chainlake.session import work_root
 from chainlake.plans.xrp import (ESCROW_CLOSES, ESCROW_CREATE, FEES, SUCCESS, UNL_MODIFY, XRP_DECIMALS,
-                                 distinct_parsed)
+                                 distinct_parsed, parsed_rows)
 
 DAILY_COLUMNS = ["date", "active_addresses", "new_addresses", "total_transactions", "successful_transactions",
                  "transaction_fees", "active_contracts"]
@@ -37,11 +39,13 @@ PERIODS = ("day", "week", "month", "quarter")
 # Schemas of the stored state, given to every read so no file footers are inspected.
 PARSED_SCHEMA = ("date date, hash string, account string, transaction_result string, transaction_type string, "
                  "fee bigint, loaded_at timestamp, month date, load_id string")
-FIRST_SEEN_SCHEMA = "account string, first_date date, load_id string"
+FIRST_SEEN_SCHEMA = "account string, first_date date, bucket int, load_id string"
+FIRST_SEEN_BUCKETS = 32
 DAILY_SCHEMA = ("date date, active_addresses bigint, new_addresses bigint, total_transactions bigint, "
                 "successful_transactions bigint, transaction_fees decimal(38,6), active_contracts bigint, month date")
 MANIFEST_SCHEMA = "load_id string, cutoff string"
 START_SCHEMA = "load_id string, latest date, earliest date"
+LOAD_SCHEMA = "_load date, cutoff date"
 
 
 def load_window(loaded_at: Column, period: str) -> Column:
@@ -54,14 +58,6 @@ def load_window(loaded_at: Column, period: str) -> Column:
     return F.trunc(day, period)
 
 
-def next_window(start: dt.date, period: str) -> dt.date:
-    """Start of the load window after the one that starts on ``start``."""
-    if period in ("day", "week"):
-        return start + dt.timedelta(days=1 if period == "day" else 7)
-    month = start.month - 1 + (1 if period == "month" else 3)
-    return dt.date(start.year + month // 12, month % 12 + 1, 1)
-
-
 class IncrementalXrpTables:
     """Daily XRP tables kept current load by load under ``root``."""
 
@@ -106,62 +102,59 @@ class IncrementalXrpTables:
         m = self._read(self.manifest_path, MANIFEST_SCHEMA)
         return set() if m is None else {r[0] for r in m.select("load_id").collect()}
 
-    # ------------------------------------------------------------------ one load
+    # ------------------------------------------------------------------ one pass over pending loads
 
     def _overwrite_months(self, df: DataFrame, path: str) -> None:
         # clustered by month (adaptive execution splits a big month); only the months present are replaced
         (df.withColumn("month", F.trunc("date", "month")).hint("rebalance", "month").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
 
-    def apply_load(self, load_id: str, rows: DataFrame) -> None:
-        """Merge one load of raw rows and refresh every affected date.
+    def _cutoffs(self, latest: dict[dt.date, dt.date | None], mark: dt.date | None) -> dict[dt.date, dt.date | None]:
+        """The first date that each load may change; None where the target is still empty.
 
-        Rows are kept from ``mark - lookback_days`` on.  The staging table holds each
-        load's kept rows in that load's own partitions (a rerun replaces them).  The daily
-        table is partitioned by month; days of the cutoff's month before the cutoff are
-        written back as stored.
+        A load's own rows raise the mark of the next one.  Those it leaves out lie before its
+        mark, so its latest date tells the next mark whether or not that row is kept.
         """
-        spark = self.spark
-        stats = self._started(load_id)
+        found, after = {}, 1 if self.strict else -self.lookback_days
+        for load in sorted(latest):
+            found[load] = None if mark is None else mark + dt.timedelta(days=after)
+            mark = max((d for d in (mark, latest[load]) if d is not None), default=None)
+        return found
+
+    def apply_loads(self, loads: list[dt.date], rows: DataFrame) -> None:
+        """Merge pending ``loads`` of raw rows (column ``_load``) and refresh every affected date.
+
+        The staging table holds each load's kept rows in that load's own partitions (a rerun
+        replaces them).  The daily table is partitioned by month; days of the first cutoff's
+        month before the cutoff are written back as stored.
+        """
+        spark, ids = self.spark, [load.isoformat() for load in loads]
+        stats = self._started(ids[0])
         mark, stored_min = stats if stats else (None, None)
-        if mark is None:
-            cutoff = None
-        elif self.strict:
-            cutoff = mark + dt.timedelta(days=1)
-        else:
-            cutoff = mark - dt.timedelta(days=self.lookback_days)
-
-        # (2) staging table: this load's kept rows, once each
-        staged = distinct_parsed(rows, "loaded_at").where(F.col("date").isNotNull())
-        if cutoff is not None:
-            staged = staged.where(F.col("date") >= F.lit(cutoff))
-        (staged.withColumn("month", F.trunc("date", "month")).withColumn("load_id", F.lit(load_id))
+        latest = dict(map(tuple, parsed_rows(rows, "_load").groupBy("_load").agg(F.max("date")).collect()))
+        cutoffs = self._cutoffs({load: latest.get(load) for load in loads}, mark)
+        cutoff = cutoffs[loads[0]]
+
+        # (2) staging table: the loads' kept rows, once each; one row per load is broadcast
+        table = F.broadcast(spark.createDataFrame(list(cutoffs.items()), LOAD_SCHEMA))
+        staged = distinct_parsed(rows, "loaded_at", "_load").join(table, "_load").where("date is not null and (cutoff is null or date >= cutoff)")
+        (staged.withColumn("month", F.trunc("date", "month")).withColumn("load_id", F.col("_load").cast("string")).drop("_load", "cutoff")
          .hint("rebalance", "month").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("month", "load_id").parquet(self.parsed_path))
-        parsed = spark.read.schema(PARSED_SCHEMA).parquet(self.parsed_path)
-        window = parsed if cutoff is None else parsed.where(
+        merged = spark.read.schema(PARSED_SCHEMA).parquet(self.parsed_path)
+        window = merged if cutoff is None else merged.where(
             (F.col("month") >= F.lit(cutoff.replace(day=1))) & (F.col("date") >= F.lit(cutoff)))
 
         # (3) first-seen lookup: add missing accounts, lower entries a late row predates
         counted = F.col("transaction_type").isNotNull() & (F.col("transaction_type") != F.lit(UNL_MODIFY))
         candidates = (window.where(counted & F.col("account").isNotNull())
-                      .groupBy("account").agg(F.min("date").alias("first_date")))
-        stored = self._read(self.first_seen_path, FIRST_SEEN_SCHEMA)
-        stored = None if stored is None else stored.where(F.col("load_id") != load_id)
-        if stored is None:
-            additions, settled = candidates, None
-        else:
-            current = stored.groupBy("account").agg(F.min("first_date").alias("first_date"))
-            settled = current.where(F.col("first_date") < F.lit(cutoff)) if cutoff is not None else None
-            lacking = candidates.join(current, "account", "left_anti")
-            earlier = (candidates.alias("c").join(current.alias("s"), "account", "inner")
-                       .where(F.col("c.first_date") < F.col("s.first_date"))
-                       .select("account", F.col("c.first_date").alias("first_date")))
-            # the lookup is read here and written below: cut the lineage first
-            additions = lacking.unionByName(earlier).checkpoint(eager=True)
-        (additions.withColumn("load_id", F.lit(load_id)).hint("rebalance").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(self.first_seen_path))
-        new_accounts = candidates if settled is None else candidates.join(settled, "account", "left_anti")
+                      .groupBy("account").agg(F.min("date").alias("first_date"))
+                      .withColumn("bucket", F.pmod(F.xxhash64("account"), F.lit(FIRST_SEEN_BUCKETS)).cast("int")))
+        seen = self._with_stored_dates(candidates, ids).checkpoint(eager=True)  # the lookup is read here and written below
+        (seen.where("stored_date is null or first_date < stored_date").select("account", "first_date", "bucket", F.lit(ids[0]).alias("load_id"))
+         .hint("rebalance", "bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "load_id").parquet(self.first_seen_path))
+        new_accounts = seen if cutoff is None else seen.where(F.col("stored_date").isNull() | (F.col("stored_date") >= F.lit(cutoff)))
         new_per_day = new_accounts.groupBy(F.col("first_date").alias("date")).agg(
             F.count(F.lit(1)).alias("new_addresses"))
 
@@ -171,7 +164,7 @@ class IncrementalXrpTables:
         else:
             first_row_day = window.agg(F.min("date")).first()[0]
             if first_row_day is None:
-                self._finish(load_id, cutoff)
+                self._finish(cutoffs)
                 return
             start = first_row_day if cutoff is None else max(cutoff, min(stored_min, first_row_day))
         carried = 0
@@ -187,7 +180,8 @@ class IncrementalXrpTables:
             sum_in_units(F.col("fee"), XRP_DECIMALS).alias("transaction_fees"),
             F.count_if(ok & (F.col("transaction_type") == ESCROW_CREATE)).alias("created"),
             F.count_if(ok & F.col("transaction_type").isin(ESCROW_CLOSES)).alias("closed"))
-        span = per_day.agg(F.max("date").alias("_e")).select(F.lit(start).alias("_s"), "_e")
+        last = window.agg(F.max("date")).first()[0]
+        span = spark.range(1).select(F.lit(start).alias("_s"), F.lit(last).cast("date").alias("_e")).where("_s <= _e")
         days = span.select(F.explode(F.sequence("_s", "_e", F.expr("interval 1 day"))).alias("date"))
         # one row per recomputed day: an unpartitioned running sum is cheap
         w = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -209,7 +203,21 @@ class IncrementalXrpTables:
             # less than a month of rows; held here as the table that they come from is overwritten
             refreshed = refreshed.unionByName(spark.createDataFrame(kept.collect(), kept.schema))
         self._overwrite_months(refreshed, self.daily_path)
-        self._finish(load_id, cutoff)
+        self._finish(cutoffs)
+
+    def _with_stored_dates(self, candidates: DataFrame, pending: list[str]) -> DataFrame:
+        """``candidates`` with ``stored_date`` from the first-seen lookup, entries of ``pending`` loads left out.
+
+        Only the lookup's buckets that hold candidates are opened.
+        """
+        stored = self._read(self.first_seen_path, FIRST_SEEN_SCHEMA)
+        if stored is None:
+            return candidates.withColumn("stored_date", F.lit(None).cast("date"))
+        buckets = [r[0] for r in candidates.select("bucket").distinct().collect()]
+        current = (stored.where(F.col("bucket").isin(buckets) & ~F.col("load_id").isin(pending))
+                   .join(candidates.select("account"), "account", "left_semi")
+                   .groupBy("account").agg(F.min("first_date").alias("stored_date")))
+        return candidates.join(current, "account", "left")
 
     def _started(self, load_id: str):
         """Latest and earliest stored date from before the load's first attempt, recorded by that attempt."""
@@ -227,25 +235,23 @@ class IncrementalXrpTables:
         row = d.agg(F.max("date"), F.min("date")).first()
         return None if row[0] is None else (row[0], row[1])
 
-    def _finish(self, load_id: str, cutoff) -> None:
-        (self.spark.createDataFrame([(load_id, str(cutoff) if cutoff else None)], "load_id string, cutoff string")
-         .write.mode("append").parquet(self.manifest_path))
+    def _finish(self, cutoffs: dict[dt.date, dt.date | None]) -> None:
+        rows = [(load.isoformat(), str(cutoff) if cutoff else None) for load, cutoff in cutoffs.items()]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
 
-    # ------------------------------------------------------------------ a run of loads
+    # ------------------------------------------------------------------ a run over everything pending
 
     def run(self, raw: DataFrame, period: str = "month") -> DataFrame:
-        """Apply every load window of ``raw`` in landing order, skipping finished ones."""
+        """Apply every load window of ``raw`` that is not finished yet, in one pass."""
         if period not in PERIODS:
             raise ValueError(f"period must be one of {sorted(PERIODS)}")
-        keyed = raw.withColumn("_load", load_window(F.col("loaded_at"), period))
-        windows = [r[0] for r in keyed.select("_load").distinct().orderBy("_load").collect() if r[0] is not None]
-        done = self.finished_loads()
-        for w in windows:
-            load_id = w.isoformat()
-            if load_id in done:
-                continue
-            first, after = (F.lit(dt.datetime.combine(day, dt.time(), dt.timezone.utc)) for day in (w, next_window(w, period)))
-            self.apply_load(load_id, raw.where((F.col("loaded_at") >= first) & (F.col("loaded_at") < after)))
+        done = [dt.date.fromisoformat(load) for load in self.finished_loads()]
+        pending = raw.withColumn("_load", load_window(F.col("loaded_at"), period)).where(F.col("_load").isNotNull() & ~F.col("_load").isin(done))
+        loads = sorted(r[0] for r in pending.select("_load").distinct().collect())
+        if loads:
+            # rows that landed before the first pending load need not be opened
+            first = F.lit(dt.datetime.combine(loads[0], dt.time(), dt.timezone.utc))
+            self.apply_loads(loads, pending.where((F.col("loaded_at") >= first) & F.col("_load").isin(loads)))
         return self.result()
 
     def result(self) -> DataFrame:
@@ -259,5 +265,9 @@ class IncrementalXrpTables:
 
 def incremental_refresh(spark: SparkSession, raw: DataFrame, root: str, lookback_days: int = 3,
                         period: str = "month") -> DataFrame:
-    """Refresh the daily tables under ``root`` from ``raw`` load by load and return the daily table."""
-    return IncrementalXrpTables(spark, root, lookback_days).run(raw, period)
+    """Build the daily tables under ``root`` from all loads of ``raw`` but the latest, add that one, and return the daily table."""
+    tables = IncrementalXrpTables(spark, root, lookback_days)
+    latest = raw.agg(F.max(load_window(F.col("loaded_at"), period))).first()[0]
+    if latest is not None:
+        tables.run(raw.where(F.col("loaded_at") < F.lit(dt.datetime.combine(latest, dt.time(), dt.timezone.utc))), period)
+    return tables.run(raw, period)

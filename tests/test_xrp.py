@@ -90,24 +90,40 @@ def test_incremental_equals_statement_and_rerun(spark, request, which):
     assert_same(tables.run(raw), base, xrp_sql.INCREMENTAL_REFRESH_SQL)
 
 
+def landed_until(raw, *days):
+    """The raw table as it stood on each of ``days``, and as it is."""
+    return [*(raw.where(F.col("loaded_at") < F.lit(day)) for day in days), raw]
+
+
+def test_loads_one_by_one_or_together_give_the_same_tables(spark, sf_small):
+    raw = read_table(spark, sf_small, "xrp_txns")
+    root = tempfile.mkdtemp(prefix="xrp-inc-steps-")
+    for step in landed_until(raw, dt.datetime(2023, 3, 1), dt.datetime(2023, 4, 1), dt.datetime(2024, 6, 1)):
+        tables = IncrementalXrpTables(spark, root)
+        tables.run(step)
+    assert_same(tables.result(), sf_small, xrp_sql.INCREMENTAL_REFRESH_SQL)
+    together = IncrementalXrpTables(spark, tempfile.mkdtemp(prefix="xrp-inc-once-"))
+    together.run(raw)
+    seen = [{(r[0], r[1]) for r in spark.read.parquet(t.first_seen_path).groupBy("account").agg(F.min("first_date")).collect()} for t in (tables, together)]
+    assert seen[0] == seen[1] and sorted(tables.finished_loads()) == sorted(together.finished_loads())
+
+
 def test_incremental_restart_after_failed_load(spark, sf_small, monkeypatch):
     raw = read_table(spark, sf_small, "xrp_txns")
     root = tempfile.mkdtemp(prefix="xrp-inc-fail-")
-    tables = IncrementalXrpTables(spark, root, lookback_days=3)
-    calls = {"n": 0}
+    steps = landed_until(raw, dt.datetime(2023, 5, 1), dt.datetime(2023, 6, 1))
+    IncrementalXrpTables(spark, root, lookback_days=3).run(steps[0])
     original = IncrementalXrpTables._overwrite_months
 
-    def flaky(self, df, path):
-        calls["n"] += 1
-        if calls["n"] == 5:          # the fifth load dies after its staging rows and lookup are written
-            raise RuntimeError("executor lost")
-        return original(self, df, path)
+    def flaky(self, df, path):           # the next load dies after its staging rows and lookup are written
+        raise RuntimeError("executor lost")
 
     monkeypatch.setattr(IncrementalXrpTables, "_overwrite_months", flaky)
     with pytest.raises(RuntimeError):
-        tables.run(raw)
+        IncrementalXrpTables(spark, root, lookback_days=3).run(steps[1])
     monkeypatch.setattr(IncrementalXrpTables, "_overwrite_months", original)
-    assert_same(IncrementalXrpTables(spark, root, 3).run(raw), sf_small, xrp_sql.INCREMENTAL_REFRESH_SQL)
+    # more rows have landed by the time the load is repeated
+    assert_same(IncrementalXrpTables(spark, root, 3).run(steps[2]), sf_small, xrp_sql.INCREMENTAL_REFRESH_SQL)
 
 
 def test_large_lookback_is_full_history(spark, sf_small):
@@ -149,7 +165,8 @@ def test_incremental_restart_after_any_write(spark, monkeypatch):
     whole = sorted(map(tuple, IncrementalXrpTables(spark, tempfile.mkdtemp(prefix="xrp-inc-whole-")).run(raw).collect()))
     assert sum(r[3] for r in whole) == 45
     original, calls = DataFrameWriter.parquet, []
-    for stop in range(6, 11):
+    steps = landed_until(raw, dt.datetime(2023, 2, 1))
+    for stop in range(1, 11):            # each load makes five writes
         calls.clear()
 
         def stopping(self, *args, stop=stop, **kwargs):
@@ -161,7 +178,8 @@ def test_incremental_restart_after_any_write(spark, monkeypatch):
         root = tempfile.mkdtemp(prefix="xrp-inc-stop-")
         monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
         with pytest.raises(RuntimeError, match="stopped after a write"):
-            IncrementalXrpTables(spark, root).run(raw)
+            for step in steps:
+                IncrementalXrpTables(spark, root).run(step)
         monkeypatch.setattr(DataFrameWriter, "parquet", original)
         assert sorted(map(tuple, IncrementalXrpTables(spark, root).run(raw).collect())) == whole, stop
 
