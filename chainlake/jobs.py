@@ -6,16 +6,26 @@ Parquet tables (``<base>/<table>.parquet``).  They are thin: the work is in ``pl
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.functions.tokens import HEDERA_PARTITION_SIZE
 from chainlake.plans import chains, hedera, landing, pages, requests, risk, stellar, xrp, xrp_incremental
 from chainlake.session import fresh_dir
+from chainlake.sources.sinks import PARTITION_COLUMN, write_partitions
 from chainlake.sources.tables import read_table, table_path
 from chainlake.streaming import follow
 
 
+def _landed(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """Write a table partitioned by ``partition_start`` below the work folder and read it back."""
+    path = fresh_dir(spark, name)
+    write_partitions(table, path)
+    return spark.read.schema(table.schema).parquet(path).select(*table.columns)
+
+
 # ---------------------------------------------------------------------------- XRP
 
 def _xrp(spark: SparkSession, base: str) -> DataFrame:
@@ -73,8 +83,14 @@ def xrp_active_contracts(spark, base):
 
 
 def xrp_network_usage_metrics(spark, base):
-    """The daily usage table: one row per calendar day with 0 on days without rows."""
-    return xrp.network_usage_metrics(_xrp(spark, base))
+    """Writes the daily usage table, one row per calendar day with 0 on days without rows, and checks it."""
+    usage, path = xrp.network_usage_metrics(_xrp(spark, base)), fresh_dir(spark, "xrp-usage")
+    xrp.write_usage_table(usage, path)
+    stored = spark.read.schema(usage.schema).parquet(path).select(*usage.columns)
+    broken = xrp.usage_table_violations(stored).count()
+    if broken:
+        logging.getLogger(__name__).warning("the daily usage table breaks its declared checks in %d places", broken)
+    return stored
 
 
 def xrp_consensus_metrics(spark, base):
@@ -179,8 +195,10 @@ def hack_transition_risk_ratio(spark, base):
 
 
 def repeat_hack_risk_report(spark, base):
-    """The whole study per cohort in one row: counts, exact test, odds, risks, Markov results."""
-    return risk.repeat_hack_risk_report(*_risk_inputs(spark, base))
+    """Writes the whole study, one row per cohort: counts, exact test, odds, risks, Markov results."""
+    report, path = risk.repeat_hack_risk_report(*_risk_inputs(spark, base)), fresh_dir(spark, "repeat-hack-risk")
+    risk.write_report(report, path)
+    return spark.read.schema(report.schema).parquet(path)
 
 
 # ---------------------------------------------------------------------------- Hedera
@@ -190,18 +208,21 @@ def _h(spark, base, name):
 
 
 def hedera_block_ingest(spark, base):
-    """One row per block with flattened bounds, nanosecond bounds, partition and position."""
-    return hedera.block_ingest(_h(spark, base, "blocks"))
+    """Lands one row per block with flattened bounds, nanosecond bounds, partition and position."""
+    return _landed(spark, hedera.block_ingest(_h(spark, base, "blocks")), "hedera-blocks")
 
 
 def hedera_transaction_ingest(spark, base):
-    """Every transaction (failed ones too) assigned to the block whose time range holds it."""
-    return hedera.transaction_ingest(_h(spark, base, "txns"), _h(spark, base, "blocks"))
+    """Lands every transaction (failed ones too) with the block whose time range holds it."""
+    return _landed(spark, hedera.transaction_ingest(_h(spark, base, "txns"), _h(spark, base, "blocks")), "hedera-transactions")
 
 
 def hedera_message_ingest(spark, base):
-    """Topic messages of successful submit transactions, from landed responses."""
-    return hedera.message_ingest(_h(spark, base, "txns"), _h(spark, base, "responses"))
+    """Lands topic messages of successful submit transactions, partitioned like the transactions."""
+    txns = _h(spark, base, "txns")
+    messages = hedera.message_ingest(txns, _h(spark, base, "responses"))
+    places = hedera.in_blocks(txns, _h(spark, base, "blocks"), []).select("consensus_timestamp", PARTITION_COLUMN)
+    return _landed(spark, messages.join(places, "consensus_timestamp", "left"), "hedera-messages").drop(PARTITION_COLUMN)
 
 
 def hedera_token_snapshot_ingest(spark, base):
@@ -301,13 +322,13 @@ def _s(spark, base, name):
 
 
 def stellar_ledger_ingest(spark, base):
-    """One row per ledger with exact token, UTC close time, partition and position."""
-    return stellar.ledger_ingest(_s(spark, base, "ledgers"))
+    """Lands one row per ledger with exact token, UTC close time, partition and position."""
+    return _landed(spark, stellar.ledger_ingest(_s(spark, base, "ledgers")), "stellar-ledgers")
 
 
 def stellar_transaction_ingest(spark, base):
-    """Transactions (failed ones too) of ledgers with any transaction, in token order."""
-    return stellar.transaction_ingest(_s(spark, base, "ledgers"), _s(spark, base, "pages"))
+    """Lands transactions (failed ones too) of ledgers with any transaction, in token order."""
+    return _landed(spark, stellar.transaction_ingest(_s(spark, base, "ledgers"), _s(spark, base, "pages")), "stellar-transactions")
 
 
 def stellar_operation_ingest(spark, base):
@@ -496,7 +517,7 @@ def xrp_network_usage_metrics_uncorrected(spark, base):
 
 
 def stellar_transaction_ingest_both_counts(spark, base):
-    """Transactions (failed ones too) of ledgers with any transaction, in token order."""
+    """Transactions of ledgers that had both successful and failed ones, in token order."""
     return stellar.transaction_ingest(_s(spark, base, "ledgers"), _s(spark, base, "pages"), both_counts=True)
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -248,9 +249,23 @@ def daily_quality_checks(raw: DataFrame) -> DataFrame:
 
 
 def write_usage_table(usage: DataFrame, path: str) -> None:
-    """Write the usage table keyed by date; rerunning replaces only the dates written."""
-    (usage.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(path))
+    """Write the usage table keyed by date; rerunning replaces only the dates written.
+
+    The table is partitioned by month, so few files hold it.  It has one row per day, few
+    enough to hold here while the months that lose or keep some of them are written anew.
+    """
+    spark, rows = usage.sparkSession, {r["date"]: r for r in usage.collect()}
+    months = {day.replace(day=1) for day in rows}
+    try:
+        stored = spark.read.parquet(path)
+        kept = stored.where(F.col("month").isin(list(months))).select(*usage.columns).collect() if months else []
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        kept = []
+    table = spark.createDataFrame([*rows.values(), *(r for r in kept if r["date"] not in rows)], usage.schema)
+    (table.withColumn("month", F.trunc("date", "month")).coalesce(1).sortWithinPartitions("date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
 
 
 # ---------------------------------------------------------------------------- dashboards

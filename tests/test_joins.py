@@ -70,8 +70,13 @@ def test_interval_join_with_very_long_intervals(spark):
 
 def test_no_nested_loop_in_join_plans(spark, sf_small):
     from chainlake import jobs
-    for job in (jobs.hedera_transaction_ingest, jobs.hedera_token_snapshot_ingest,
-                jobs.hedera_contract_state_ingest, jobs.stellar_trade_ingest):
+    from chainlake.plans import hedera
+    from chainlake.sources.tables import read_table
+
+    def transactions(spark, base):
+        return hedera.transaction_ingest(read_table(spark, base, "hedera_txns"), read_table(spark, base, "hedera_blocks"))
+
+    for job in (transactions, jobs.hedera_token_snapshot_ingest, jobs.hedera_contract_state_ingest, jobs.stellar_trade_ingest):
         plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
         assert "NestedLoop" not in plan and "Cartesian" not in plan, job.__name__
 

@@ -70,6 +70,20 @@ def test_state_counts_and_markov(spark):
     assert risk.unknown_project_incidents(p, i).count() == 1
 
 
+def test_summary_table_odds_and_risks_by_hand(spark):
+    # 10 projects: 5 never hit, 3 once, one twice and one three times
+    p, i = _inputs(spark, [0, 0, 1, 1, 1, 3, 2, 0, 0, 0])
+    one = lambda frame: tuple(frame.where("cohort = 'all'").drop("cohort").first())
+    assert one(risk.incident_summary(p, i)) == (10, 8, 5, 3, 2, 40.0)
+    assert one(risk.contingency_table(p, i)) == (3, 2, 5, 0, 3.5, 2.5, 5.5, 0.5)
+    raw, adjusted = one(risk.odds_ratio(p, i))
+    assert raw == 0.0 and abs(adjusted - 3.5 * 0.5 / (2.5 * 5.5)) < 1e-12
+    again, first, relative = one(risk.relative_risk(p, i))
+    assert (again, first) == (0.4, 0.5) and abs(relative - 0.8) < 1e-12
+    p01, p12, likelier, factor = one(risk.transition_risk_ratio(p, i))
+    assert (p01, p12, likelier) == (0.3, 0.4, True) and abs(factor - 4 / 3) < 1e-12
+
+
 def test_no_incidents_gives_nulls_not_errors(spark):
     p, i = _inputs(spark, [0, 0, 0])
     r = risk.repeat_hack_risk_report(p, i.where("project_id = 10000")).where("cohort = 'all'").first()
