@@ -62,24 +62,27 @@ def _entropy(exponent: float, total: float, logs: float) -> float:
 
 def mixture(spark: SparkSession, docs: DataFrame, tokens: Column, source: str = "source", order: str = "doc_id",
             budget: int | None = None, most_repeats: float = 4.0, entropy: float | None = None,
-            block_tokens: int = 10_000_000, rows_per_part: int = 10_000, seed: int = 11) -> DataFrame:
+            block_tokens: int = 10_000_000, rows_per_part: int = 10_000, tokens_per_part: int = 5_000_000, seed: int = 11) -> DataFrame:
     """The mixture as rows of ``row`` (a row of ``docs``), ``n_tokens``, ``weight`` (of its source), ``repeat``
     (from 0), ``block`` (from 0) and ``slot``; reading by ``block`` and ``slot`` gives the training order.
 
     ``budget`` is in tokens.  By default it is large enough to read every text once; texts are
     left out only where a smaller one is given.  A source takes texts while it is below its part
     of the budget, so it may exceed it by less than one text.  Rows without a
-    source form a source of their own.  No source is gathered in one task: its order is cut
-    into parts of about ``rows_per_part`` rows, and only their token sums are put in sequence.
+    source form a source of their own.  Repeated rows are texts of their own; rows without an id
+    are placed by their text, if ``docs`` has it.  No source is gathered in one task: its order is
+    cut into parts of about ``rows_per_part`` rows and ``tokens_per_part`` tokens at most, and only
+    their token sums are put in sequence.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     rows = docs.select(row.alias("row"), tokens.cast("long").alias("n_tokens"),
                        F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("source"),
-                       F.xxhash64(F.lit(seed), F.col(order)).alias("place"))
-    parts = max(1, -(-docs.count() // rows_per_part))
-    rows = stored(spark, rows.withColumn("part", F.pmod(F.shiftrightunsigned("place", 20), F.lit(parts))), "mixture-rows")
+                       F.xxhash64(F.lit(seed), F.col(order), *([F.when(F.col(order).isNull(), F.xxhash64("text"))] if "text" in docs.columns else [])).alias("place"))
+    rows = stored(spark, rows, "mixture-rows")
+    count, whole = rows.agg(F.count("*"), F.coalesce(F.sum("n_tokens"), F.lit(0))).first()
+    parts = max(1, -(-count // rows_per_part), -(-whole // tokens_per_part))
+    rows = rows.withColumn("part", F.pmod(F.shiftrightunsigned("place", 20), F.lit(parts)))
     sums = stored(spark, rows.groupBy("source", "part").agg(F.sum("n_tokens").alias("part_tokens")), "mixture-parts")
-    whole = sums.agg(F.coalesce(F.sum("part_tokens"), F.lit(0))).first()[0]
     sources = sums.groupBy("source").agg(F.sum("part_tokens").alias("all")).withColumn("share", F.col("all") / F.lit(float(whole or 1)))
     exponent = mixing_exponent(sources, most_repeats, entropy, budget_share=None if budget is None else budget / (whole or 1))
     norm, largest = sources.agg(F.sum(F.pow("share", F.lit(exponent))), F.max("share")).first()

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.llm.components import connected_components
-from chainlake.llm.text import stored, text_key
+from chainlake.llm.text import stored, text_key, whole_rows
 
 BITS = 64
 SEED = 42
@@ -220,7 +220,6 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_i
     prints = stored(spark, docs.select(text_key(F.col(doc_id), F.col(text)).alias("doc_id"), fingerprint(F.col(text), shingle_words).alias("fingerprint")),
                     "fingerprints")
     grouped = group_fingerprints(spark, prints, distance).where("doc_id = component_id")
-    kept = stored(spark, grouped.groupBy("doc_id").agg(F.count("*").alias("rows")), "representatives").withColumnRenamed("doc_id", "kept key")
-    repeated = kept.where("rows > 1").limit(1).count()
-    found = docs.withColumn("row key", text_key(F.col(doc_id), F.col(text))).join(kept, F.col("row key") == F.col("kept key"))
-    return (found.dropDuplicates(["row key"]) if repeated else found).select(*[F.col(f"`{c}`") for c in docs.columns])
+    kept = stored(spark, grouped.groupBy(F.col("doc_id").alias("key")).agg(F.count("*").alias("copies")), "representatives")
+    found = whole_rows(docs, doc_id, text).join(kept, "key")
+    return (found.dropDuplicates(["key"]) if kept.where("copies > 1").limit(1).count() else found).select("row.*")

@@ -23,8 +23,29 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
 
 
 def text_key(doc_id: Column, text: Column) -> Column:
-    """Identifies a row by its id and a hash of its text; repeated rows share a key.  Null ids sort last."""
-    return F.struct(doc_id.isNull().alias("unnamed"), F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64(text).alias("text"))
+    """Identifies a row by its id and a hash of its text; repeated rows share a key.
+
+    Ids may be numbers or strings.  Keys sort by number where ids are numbers, then by text;
+    null ids sort last.
+    """
+    name = doc_id.cast("string")
+    return F.struct(doc_id.isNull().alias("unnamed"), F.coalesce(name.try_cast("bigint"), F.lit(0)).alias("number"),
+                    F.coalesce(name, F.lit("")).alias("id"), F.xxhash64(text).alias("text"))
+
+
+def whole_rows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key`` and ``row`` (all columns as one struct) of each document, so that no name of theirs meets another."""
+    return docs.select(text_key(F.col(f"`{doc_id}`"), F.col(f"`{text}`")).alias("key"), F.struct("*").alias("row"))
+
+
+def free_names(names: list[str], taken: list[str]) -> list[str]:
+    """``names``, each followed by as many underscores as it takes to differ from all ``taken`` ones."""
+    used, found = {t.lower() for t in taken}, []
+    for name in names:
+        while name.lower() in used:
+            name += "_"
+        found.append(name)
+    return found
 
 
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
