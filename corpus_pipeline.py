@@ -1,7 +1,8 @@
 """From raw documents to a training mixture.
 
 Each stage takes the documents that the one before it kept.  All but the last return the
-columns they were given.  Between stages the documents are stored, so a lost executor never
+columns they were given.  Documents need ``doc_id`` (numbers or strings), ``text``, ``lang`` and
+``source``; any other columns are kept as they are.  Between stages the documents are stored, so a lost executor never
 costs more than the stage at work.
 """
 
@@ -11,15 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.llm import decontamination, language_id, mixing, pii, simhash
-from chainlake.llm.text import stored, text_key
+from chainlake.llm.text import free_names, stored, whole_rows
 from chainlake.sources.tables import read_table
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``key`` and ``text`` of each document; results joined by the key need not carry the texts."""
-    return docs.select(text_key(F.col("doc_id"), F.col("text")).alias("key"), "text")
-
-
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drops documents whose language is not recognised: those without letters and those the model is unsure of."""
     return docs.where(language_id.identify(F.col("text"), language_id.fit(docs))["accepted"])
@@ -32,24 +28,27 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) ->
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
-    found = decontamination.occurrences(spark, _keyed(docs), read_table(spark, base, "benchmark"), doc_id="key")
-    leaked = found.where(F.size("spans") > 0).select(F.col("doc_id").alias("leaked key"))
-    return docs.join(leaked, text_key(F.col("doc_id"), F.col("text")) == F.col("leaked key"), "left_anti")
+    rows = whole_rows(docs)
+    found = decontamination.occurrences(spark, rows.select("key", "row.text"), read_table(spark, base, "benchmark"), doc_id="key")
+    return rows.join(found.where(F.size("spans") > 0).select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Replaces personal data in the texts by its kind."""
-    found = (pii.personal_spans(spark, _keyed(docs), doc_id="key").where(F.size("spans") > 0).dropDuplicates(["doc_id"])
-             .select(F.col("doc_id").alias("found key"), F.col("spans").alias("found spans")))
-    joined = docs.join(found, text_key(F.col("doc_id"), F.col("text")) == F.col("found key"), "left")
-    text = F.when(F.col("found spans").isNull(), F.col("text")).otherwise(pii.redacted(F.col("text"), F.col("found spans")))
-    return joined.withColumn("text", text).select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = whole_rows(docs)
+    found = (pii.personal_spans(spark, rows.select("key", "row.text"), doc_id="key").where(F.size("spans") > 0).dropDuplicates(["doc_id"])
+             .select(F.col("doc_id").alias("key"), "spans"))
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(pii.redacted(F.col("row.text"), F.col("spans")))
+    return rows.join(found, "key", "left").select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents in training order (``block``, then ``slot``), sources at tempered weights; some are read repeatedly."""
-    found = mixing.mixture(spark, docs, mixing.tokens_of(F.col("text")))
-    return found.select("row.*", "weight", "repeat", "block", "slot")
+    """Documents in training order (``block``, then ``slot``), sources at tempered weights; some are read repeatedly.
+
+    Adds ``weight``, ``repeat``, ``block`` and ``slot``, with an underscore where documents have such a column.
+    """
+    found, added = mixing.mixture(spark, docs, mixing.tokens_of(F.col("text"))), ["weight", "repeat", "block", "slot"]
+    return found.select("row.*", *[F.col(a).alias(name) for a, name in zip(added, free_names(added, docs.columns))])
 
 
 STAGES = [
