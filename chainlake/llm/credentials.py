@@ -4,7 +4,8 @@ A credential has several parts: an identifier (access key id, user or client nam
 and an endpoint that takes them.  Assigned secrets, access key ids and long hexadecimal
 strings are reported wherever they stand.  Identifiers, opaque strings and endpoints are
 common in harmless text, so each is reported only when a complementary part lies in the same
-scope, a stretch of characters around it.  That interval join sweeps over the parts of a text
+scope, a stretch of characters around it.  Parts that overlap are one string, such as the path
+of a link, and never complement each other: the first of them stands for it.  The interval join sweeps over the parts of a text
 in order of place and carries the nearest part of each role from both sides, so its rows stay
 as many as the parts.
 
@@ -29,7 +30,7 @@ def _candidates(text: Column) -> Column:
     return F.concat(
         matches(text, "assign", ASSIGNED), matches(text, "access", "AKIA[A-Z0-9]+", "AKIA"), matches(text, "hex", "[0-9a-f]{24,}"),
         matches(text, "endpoint", r"""[A-Za-z][A-Za-z0-9+.-]{1,15}://[^\s"'<>]+""", "://"), matches(text, "login", login),
-        matches(text, "opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[0-9a-z+/_-]{0,64}[A-Z])[A-Za-z0-9+/_-]{20,}={0,2}"))
+        matches(text, "opaque", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+_-]{0,64}[0-9])(?=[0-9a-z+_-]{0,64}[A-Z])[A-Za-z0-9+_-]{20,}={0,2}"))
 
 
 def credential_spans(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -46,7 +47,9 @@ def credential_spans(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id
     value = F.regexp_extract("match", ASSIGNED, 2)
     parts = parts.where(~(((F.col("kind") == "assign") & (F.length(value) < 6)) | ((F.col("kind") == "access") & (F.length("match") < 20))))
     sure, role = F.col("kind").isin(*CERTAIN), F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])[F.col("kind")]
-    order = Window.partitionBy("at").orderBy("start", "end", "kind")
+    order = Window.partitionBy("at").orderBy("start", F.desc("end"), "kind")
+    inside = F.coalesce(F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)) > F.col("start"), F.lit(False))
+    parts = parts.withColumn("inside", inside).where(sure | ~F.col("inside"))
     earlier, later = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
     near = F.lit(False)
     for other in ("identifier", "secret", "endpoint"):

@@ -76,14 +76,22 @@ def _units(text: Column, least_words: int) -> Column:
     return cut(text)
 
 
+MOST_COMMON = 10_000
+
+
 def _repeats(spark: SparkSession, rows: DataFrame, least_words: int) -> DataFrame:
     """Removed units of ``rows`` (``at``, ``doc_id``, ``text``), each with the place of the one that stays."""
     units = stored(spark, rows.select("at", "doc_id", F.explode(_units(F.col("text"), least_words)).alias("unit"))
                    .select("at", "doc_id", "unit.*"), "text-units")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "at", "start")
-    first = (units.groupBy("high", "low").agg(F.count("*").alias("copies"), F.min(place).alias("kept"))
-             .where("copies > 1").select("high", "low", "copies", "kept"))
-    return (units.join(first, ["high", "low"]).where((F.col("at") != F.col("kept.at")) | (F.col("start") != F.col("kept.start")))
+    first = stored(spark, units.groupBy("high", "low").agg(F.count("*").alias("copies"), F.min(place).alias("kept"))
+                   .where("copies > 1").select("high", "low", "copies", "kept"), "repeated-units")
+    # A digest with over 1 / MOST_COMMON of all units would fill a task of the join.  There are
+    # fewer than MOST_COMMON of them, so they go to the units instead.
+    common = F.broadcast(first.where(F.col("copies") > units.count() / MOST_COMMON))
+    joined = (units.join(common, ["high", "low"])
+              .unionByName(units.join(common, ["high", "low"], "left_anti").join(first, ["high", "low"])))
+    return (joined.where((F.col("at") != F.col("kept.at")) | (F.col("start") != F.col("kept.start")))
             .select("at", "doc_id", "start", "end", F.col("kept.doc_id").alias("kept_doc_id"),
                     F.col("kept.start").alias("kept_start"), "copies"))
 
