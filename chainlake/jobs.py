@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.functions.tokens import HEDERA_PARTITION_SIZE
-from chainlake.plans import chains, hedera, landing, pages, requests, risk, stellar, xrp, xrp_incremental
+from chainlake.plans import chains, hedera, landing, networks, pages, requests, risk, stellar, xrp, xrp_incremental
 from chainlake.session import fresh_dir
 from chainlake.sources.sinks import PARTITION_COLUMN, write_partitions
 from chainlake.sources.tables import read_table, table_path
@@ -536,3 +536,13 @@ def hedera_contract_call_daily(spark, base):
 def stellar_account_daily_flow(spark, base):
     """Per account, UTC day and asset: amounts received and sent by successful payment operations."""
     return stellar.account_daily_flow(_s(spark, base, "ledgers"), _s(spark, base, "pages"))
+
+
+def hedera_acceptance_test_load(spark, base):
+    """Share of acceptance tests in the traffic of each day and transaction name."""
+    return hedera.acceptance_test_load(_h(spark, base, "txns"))
+
+
+def all_networks_usage_daily(spark, base):
+    """Daily usage of all three networks, with the addresses active in the last 7 and 30 days."""
+    return networks.usage_daily(_xrp(spark, base), _h(spark, base, "txns"), _s(spark, base, "ledgers"), _s(spark, base, "pages"))

@@ -469,6 +469,26 @@ def node_fees_daily(txns: DataFrame) -> DataFrame:
     return per.withColumn("share", (F.col("transactions") / F.sum("transactions").over(day)).cast("double"))
 
 
+ACCEPTANCE_TEST = "acceptance test"
+
+
+def acceptance_test_load(txns: DataFrame) -> DataFrame:
+    """Per day and transaction name: how many transactions, and how much of their fees, are acceptance tests.
+
+    Acceptance tests say so in their memo.  The memo's bytes are searched, since they need not
+    be valid text; a memo that is not valid base64 marks an ordinary transaction.
+    """
+    t = distinct_transactions(txns, ["name", "charged_tx_fee", "memo_base64"])
+    memo = F.try_to_binary("memo_base64", F.lit("base64"))
+    test = F.coalesce(F.contains(memo, F.encode(F.lit(ACCEPTANCE_TEST), "UTF-8")), F.lit(False))
+    fee = F.col("charged_tx_fee")
+    return (t.select(consensus_date("consensus_timestamp").alias("date"), "name", fee, test.alias("test"))
+            .groupBy("date", "name").agg(
+                F.count(F.lit(1)).alias("transactions"), F.count_if("test").alias("acceptance_tests"),
+                (F.count_if("test") / F.count(F.lit(1))).alias("test_share"), F.coalesce(F.sum(fee), F.lit(0)).cast("bigint").alias("charged_fees"),
+                F.coalesce(F.sum(F.when(F.col("test"), fee)), F.lit(0)).cast("bigint").alias("test_fees")))
+
+
 # ---------------------------------------------------------------------------- landed-data invariants
 
 BLOCK_REQUIRED = ["number", "count", "timestamp_from", "timestamp_to"]

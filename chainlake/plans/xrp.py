@@ -77,10 +77,14 @@ def _success() -> Column:
 
 # ---------------------------------------------------------------------------- daily facts
 
+def active_accounts(raw: DataFrame) -> DataFrame:
+    """``date`` and ``account`` of every counted row."""
+    return parsed_rows(raw).where(_counted()).select("date", "account")
+
+
 def active_addresses(raw: DataFrame) -> DataFrame:
     """Distinct accounts per day over counted rows; repeats do not change a distinct count."""
-    p = parsed_rows(raw)
-    return p.where(_counted(p)).groupBy("date").agg(
+    return active_accounts(raw).groupBy("date").agg(
         F.count_distinct("account").alias("active_addresses"))
 
 
