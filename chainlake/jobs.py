@@ -546,3 +546,13 @@ def hedera_acceptance_test_load(spark, base):
 def all_networks_usage_daily(spark, base):
     """Daily usage of all three networks, with the addresses active in the last 7 and 30 days."""
     return networks.usage_daily(_xrp(spark, base), _h(spark, base, "txns"), _s(spark, base, "ledgers"), _s(spark, base, "pages"))
+
+
+def xrp_missing_transactions(spark, base):
+    """Transactions and ledgers missing from the landed data, per day."""
+    return xrp.missing_transactions(_xrp(spark, base))
+
+
+def stellar_round_trip_volume(spark, base):
+    """Traded volume that went back and forth between the same accounts, per day and asset."""
+    return stellar.round_trip_volume(_s(spark, base, "ledgers"), _s(spark, base, "trades"))

@@ -235,6 +235,32 @@ def trade_volume_daily(ledgers: DataFrame, trades: DataFrame) -> DataFrame:
                     (part("base_volume") + part("counter_volume")).alias("volume"), "traders"))
 
 
+def round_trip_volume(ledgers: DataFrame, trades: DataFrame) -> DataFrame:
+    """Per day and asset: volume moved between accounts, and how much of it went back and forth between the same two.
+
+    A trade moves an asset each way.  Moves are summed per pair of accounts and direction
+    before anything else, so traders that deal with each other all day make one row.
+    """
+    t = trade_ingest(ledgers, trades).where(F.col("base_account").isNotNull() & F.col("counter_account").isNotNull())
+
+    def move(asset: str, giver: str, taker: str) -> Column:
+        return F.struct(_asset(asset).alias("asset"), F.col(f"{asset}_amount").try_cast("decimal(38,7)").alias("amount"),
+                        F.col(f"{giver}_account").alias("giver"), F.col(f"{taker}_account").alias("taker"))
+
+    moves = t.select(utc_date(iso_timestamp("ledger_close_time")).alias("date"),
+                     F.inline(F.array(move("base", "base", "counter"), move("counter", "counter", "base"))))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,7)")
+    part = lambda c: F.col(c).cast("decimal(37,7)")  # a sum of two needs the digit left free to stay exact
+    amount, giver, taker = F.col("amount"), F.col("giver"), F.col("taker")
+    pairs = (moves.groupBy("date", "asset", F.least(giver, taker).alias("one"), F.greatest(giver, taker).alias("other"))
+             .agg(total(amount).alias("moved"), total(F.when(giver == taker, amount)).alias("self"),
+                  total(F.when(giver < taker, amount)).alias("there"), total(F.when(giver > taker, amount)).alias("back")))
+    back_and_forth = F.least(part("there"), part("back"))
+    return (pairs.withColumn("round", back_and_forth + back_and_forth).groupBy("date", "asset")
+            .agg(total("moved").alias("moved"), total("self").alias("self_traded"), total("round").alias("round_trip"))
+            .withColumn("suspect_share", F.try_divide((part("self_traded") + part("round_trip")).cast("double"), F.col("moved").cast("double"))))
+
+
 # ---------------------------------------------------------------------------- checks and daily tables
 
 def token_continuity(ledgers: DataFrame) -> DataFrame:

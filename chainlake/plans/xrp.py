@@ -272,6 +272,34 @@ def write_usage_table(usage: DataFrame, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
 
 
+# ---------------------------------------------------------------------------- gaps in the landed data
+
+LEDGERS_PER_BUCKET = 100_000
+
+
+def missing_transactions(raw: DataFrame) -> DataFrame:
+    """Per day: ledgers, transactions landed, transactions missing by their numbers, and ledgers skipped.
+
+    A ledger numbers its transactions from 0, so its greatest known number tells how many it
+    had.  Each ledger is compared with the one below it within buckets of the ledger index;
+    only the lowest of a bucket looks at the bucket before.
+    """
+    number = F.try_variant_get(F.try_parse_json("meta_data"), "$.TransactionIndex", "bigint")
+    rows = distinct_copies(raw.select("hash", "ledger_index", xrp_close_date("close_time_human").alias("date"), number.alias("number")))
+    bucket = F.floor(F.col("ledger_index") / LEDGERS_PER_BUCKET)
+    ledgers = (rows.groupBy("ledger_index").agg(F.count(F.lit(1)).alias("landed"), F.max("number").alias("last"), F.min("date").alias("date"))
+               .withColumn("bucket", bucket))
+    ends = (ledgers.groupBy("bucket").agg(F.max("ledger_index").alias("end"))      # one row per bucket
+            .select("bucket", F.lag("end").over(Window.orderBy("bucket")).alias("end_before")))
+    below = F.coalesce(F.lag("ledger_index").over(Window.partitionBy("bucket").orderBy("ledger_index")), F.col("end_before"))
+    found = ledgers.join(ends, "bucket").select(
+        "date", "landed", F.greatest(F.coalesce(F.col("last") + 1 - F.col("landed"), F.lit(0)), F.lit(0)).alias("missing"),
+        F.coalesce(F.col("ledger_index") - below - 1, F.lit(0)).alias("skipped"))
+    return (found.groupBy("date").agg(F.count(F.lit(1)).alias("ledgers"), F.sum("landed").alias("landed"), F.sum("missing").alias("missing"),
+                                      F.sum("skipped").alias("skipped_ledgers"))
+            .select("date", "ledgers", "landed", "missing", (F.col("missing") / (F.col("landed") + F.col("missing"))).alias("missing_share"), "skipped_ledgers"))
+
+
 # ---------------------------------------------------------------------------- dashboards
 
 def active_addresses_approx(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:

@@ -38,3 +38,27 @@ def test_trade_volume_adds_up_to_all_trades(spark, odd):
     got = daily.agg(F.sum("base_volume"), F.sum("counter_volume"), F.sum("trades")).first()
     want = landed.agg(*[F.sum(F.col(f"{s}_amount").try_cast("decimal(38,7)")) for s in ("base", "counter")], F.count("*")).first()
     assert (got[0], got[1]) == (want[0], want[1]) and want[2] <= got[2] <= 2 * want[2]
+
+
+def test_round_trips_match_sums_per_pair(spark, odd):
+    from collections import defaultdict
+    from decimal import Decimal
+
+    from chainlake.plans import stellar
+    from chainlake.sources.tables import read_table
+    tables = read_table(spark, odd, "stellar_ledgers"), read_table(spark, odd, "stellar_trades")
+    moved = defaultdict(lambda: defaultdict(Decimal))
+    for r in stellar.trade_ingest(*tables).collect():
+        if r["base_account"] is None or r["counter_account"] is None:
+            continue
+        for side, giver, taker in (("base", r["base_account"], r["counter_account"]), ("counter", r["counter_account"], r["base_account"])):
+            parts = r[f"{side}_asset_code"], r[f"{side}_asset_issuer"]
+            asset = "native" if r[f"{side}_asset_type"] == "native" else None if None in parts else parts
+            moved[r["ledger_close_time"][:10], asset][giver, taker] += Decimal(r[f"{side}_amount"])
+    want = []
+    for pairs in moved.values():
+        twice = sum(min(amount, pairs.get((b, a), Decimal(0))) for (a, b), amount in pairs.items() if a != b)
+        want.append((sum(pairs.values()), sum(v for (a, b), v in pairs.items() if a == b), twice))
+    found = stellar.round_trip_volume(*tables).collect()
+    assert sorted((r["moved"], r["self_traded"], r["round_trip"]) for r in found) == sorted(want) and any(w[2] for w in want)
+    assert all(0 <= r["suspect_share"] <= 1 for r in found if r["suspect_share"] is not None)

@@ -192,3 +192,15 @@ def test_uncorrected_usage_counts_copies(spark):
                                                     "transaction_type string, fee long, ledger_index long, loaded_at timestamp")
     got = xrp.network_usage_metrics_uncorrected(raw).first()
     assert (got["active_addresses"], got["total_transactions"], got["successful_transactions"], int(got["transaction_fees"])) == (2, 3, 2, 5)
+
+
+def test_missing_transactions_are_told_by_their_numbers(spark, monkeypatch):
+    """Made-up ledgers: 5 lacks number 1, 6 has no known number, 7 to 9 are absent, 10 is whole, 25 lacks its first two."""
+    monkeypatch.setattr(xrp, "LEDGERS_PER_BUCKET", 10)
+    row = lambda h, ledger, meta, day=1: (h, f"2023-Jan-{day:02d} 10:00:00.000000000 UTC", "a", meta, "Payment", 10, ledger, dt.datetime(2023, 1, 1))
+    index = lambda n: f'{{"TransactionIndex": {n}, "TransactionResult": "tesSUCCESS"}}'
+    rows = [row("a", 5, index(0)), row("b", 5, index(2)), row("c", 6, None), row("d", 6, '{"TransactionInd'), row("e", 10, index(0), 2), row("f", 25, index(2), 2)]
+    raw = spark.createDataFrame(rows + rows[:2], "hash string, close_time_human string, account string, meta_data string, "
+                                                 "transaction_type string, fee long, ledger_index long, loaded_at timestamp")
+    found = [tuple(r)[1:] for r in xrp.missing_transactions(raw).orderBy("date").collect()]
+    assert found == [(2, 4, 1, 0.2, 0), (2, 2, 2, 0.5, 3 + 14)]
