@@ -59,7 +59,7 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     """log10 probability of every document by a suffix tree and by word frequency, both learnt without fold 2 of 7."""
     docs, held = _documents(spark, base), in_fold(F.col("doc_id"), 7, 2)
     tree, counts = suffix_tree.fit(spark, docs.where(~held))
-    return suffix_tree.score(spark, docs, tree, counts).select(
+    return suffix_tree.score(spark, docs, tree, counts, ~held).select(
         "doc_id", held.alias("held_out"), "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
