@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.functions.tokens import HEDERA_PARTITION_SIZE
-from chainlake.plans import chains, hedera, landing, networks, pages, requests, risk, stellar, xrp, xrp_incremental
+from chainlake.plans import (accounts, chains, hedera, landing, networks, pages, requests, risk, risk_model, stellar, xrp,
+                             xrp_incremental)
 from chainlake.session import fresh_dir
 from chainlake.sources.sinks import PARTITION_COLUMN, write_partitions
 from chainlake.sources.tables import read_table, table_path
@@ -556,3 +557,18 @@ def xrp_missing_transactions(spark, base):
 def stellar_round_trip_volume(spark, base):
     """Traded volume that went back and forth between the same accounts, per day and asset."""
     return stellar.round_trip_volume(_s(spark, base, "ledgers"), _s(spark, base, "trades"))
+
+
+def stellar_cursor_read_gaps(spark, base):
+    """Stretches of the ledger and trade lists that no landed page covers, with where to resume and stop."""
+    return pages.cursor_read_gaps(_s(spark, base, "cursor_pages"))
+
+
+def stellar_account_origins(spark, base):
+    """The first creator in the line of each created account, to see which accounts stem from one party."""
+    return accounts.account_origins(spark, _s(spark, base, "ledgers"), _s(spark, base, "pages"))
+
+
+def hack_risk_drivers(spark, base):
+    """Whether an earlier hack makes the next one likelier, audit, age, chain and category being equal."""
+    return risk_model.risk_drivers(spark, *_risk_inputs(spark, base))

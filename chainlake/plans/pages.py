@@ -6,10 +6,11 @@ overlap and are retried, so a record can arrive several times; the copy fetched
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainlake.functions.json import is_json_object
+from chainlake.functions.tokens import LEDGER_TOKEN_STEP, STELLAR_PARTITION_SIZE, order_of, token_of
 from chainlake.operators.records import flatten
 from chainlake.plans import hedera, stellar
 
@@ -29,6 +30,7 @@ TRADE_RECORD = """struct<id: string, paging_token: string, ledger_close_time: st
     base_liquidity_pool_id: string, liquidity_pool_fee_bp: bigint, counter_offer_id: string, counter_account: string,
     counter_amount: string, counter_asset_type: string, counter_asset_code: string, counter_asset_issuer: string,
     base_is_seller: boolean, price: struct<n: string, d: string>>"""
+WHOLE = (1 << 63) - 1  # place of a plain token, which comes after all of its orders
 NEXT_LINK = {"hedera": "$.links.next", "stellar": "$._links.next.href"}
 
 
@@ -124,3 +126,46 @@ def unfinished_reads(hedera_pages: DataFrame, stellar_pages: DataFrame) -> DataF
                  F.coalesce(F.min(F.when(F.col("asked"), F.col("kind"))), F.min("kind")).alias("kind"))
             .where("not answered")
             .select("chain", "url", "kind", F.when(F.col("asked"), "failed").otherwise("not_asked").alias("reason")))
+
+
+def _place(token: Column) -> Column:
+    """A paging token as a value that sorts in list order; null if it is no token."""
+    return F.when(token_of(token).isNotNull(), F.struct(
+        token_of(token).alias("token"), F.coalesce(order_of(token).cast("bigint"), F.lit(WHOLE)).alias("order")))
+
+
+def _text(place: str) -> Column:
+    token = F.col(f"{place}.token").cast("string")
+    return F.when(F.col(f"{place}.order") == WHOLE, token).otherwise(F.concat(token, F.lit("-"), F.col(f"{place}.order").cast("string")))
+
+
+def cursor_read_gaps(pages: DataFrame) -> DataFrame:
+    """Stretches of the lists read by cursor that no answered page covers: ``kind``, ``resume_after`` and ``stop_at``.
+
+    A page covers what lies after its cursor, through its last record.  The stretch after the
+    last page counts (with no ``stop_at``) only if a read there was asked for and failed, and
+    one between ledger pages only if a ledger fits in.  Pages are compared within runs of
+    ledgers; one row for each run carries the cover of the runs before it.
+    """
+    tokens = F.filter(F.transform(_embedded("struct<paging_token: string>"), lambda r: _place(r["paging_token"])), lambda t: t.isNotNull())
+    reads = (pages.select("kind", "url", _place(F.regexp_extract("url", "cursor=([^&]*)", 1)).alias("start"),
+                          _usable().alias("answered"), F.when(_usable(), F.array_max(tokens)).alias("end"))
+             .where("start is not null").groupBy("kind", "url", "start")
+             .agg(F.max("answered").alias("answered"), F.max("end").alias("end")))
+    covers = F.coalesce(F.col("end") > F.col("start"), F.lit(False))
+    kinds = reads.groupBy("kind").agg(F.min("start").alias("start"), F.max(F.when(covers, F.col("end"))).alias("end"),
+                                      F.max(F.when(~F.col("answered"), F.col("start"))).alias("failed"))
+    run = F.expr(f"start.token div {STELLAR_PARTITION_SIZE * LEDGER_TOKEN_STEP}")
+    cover = (reads.where(covers).select("kind", "start", "end")
+             .unionByName(kinds.select("kind", "start", F.col("start").alias("end"))).withColumn("run", run))
+    earlier = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (cover.groupBy("kind", "run").agg(F.max("end").alias("last"))
+               .select("kind", "run", F.max("last").over(earlier("kind").orderBy("run")).alias("carried")))
+    covered = F.greatest("carried", F.max("end").over(earlier("kind", "run").orderBy("start", "end")))
+    between = (cover.join(carried, ["kind", "run"]).select("kind", covered.alias("resume"), F.col("start").alias("stop"))
+               .where(F.col("stop") > F.col("resume")))
+    last_ledger = F.expr(f"(stop.token - int(stop.order <> {WHOLE})) div {LEDGER_TOKEN_STEP} * {LEDGER_TOKEN_STEP}")
+    between = between.where((F.col("kind") != "ledgers") | (F.struct(last_ledger.alias("token"), F.lit(WHOLE).alias("order")) > F.col("resume")))
+    after = kinds.select("kind", F.greatest("start", "end").alias("resume"), "failed").where(F.col("failed") >= F.col("resume"))
+    return (between.select("kind", _text("resume").alias("resume_after"), _text("stop").alias("stop_at"))
+            .unionByName(after.select("kind", _text("resume").alias("resume_after"), F.lit(None).cast("string").alias("stop_at"))))
