@@ -4,7 +4,8 @@ Generators propose e-mail addresses, IP addresses, card and phone numbers, and l
 of them.  Candidates that pass the strict rules of their kind are always redacted.  Together
 with labelled examples of the looser forms they teach gradient-boosted trees how personal data
 looks and what stands around it; looser candidates are redacted where the trees' score reaches
-the threshold of their kind, set on the labelled examples for a wanted precision.
+the threshold of their kind.  Thresholds are set for a wanted precision on examples that the
+scoring trees have not seen: each fifth of them is scored by trees grown without it.
 
 All features are small integers.  Spark counts the candidates of the whole corpus by features,
 a table bounded by the features' values, and the trees are grown on those counts and become a
@@ -13,7 +14,7 @@ column expression.  No Python runs in tasks.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +24,7 @@ from chainlake.llm.pii_examples import OTHER, PERSONAL
 from chainlake.llm.spans import matches, placed
 from chainlake.llm.text import stored
 
+FOLDS = 5
 KINDS = ("email", "ip", "card", "phone")
 FEATURES = ("type", "digits", "length", "joined", "brackets", "cue", "glued", "formed", "listed")
 # A start inside a run of the class can only match where the previous match ended.  Repeated groups are
@@ -86,7 +88,7 @@ class BoostedTrees:
     """Trees of depth two: (feature, most, left, right), where left and right are (feature, most, value, value)."""
     trees: list[tuple]
     bias: float
-    thresholds: list[float]  # by kind
+    thresholds: list[float] = field(default_factory=list)  # by kind
 
     def score(self) -> Column:
         """Log-odds of the features being those of personal data."""
@@ -96,6 +98,14 @@ class BoostedTrees:
             total = total + F.when(F.col(feature) <= most, left).otherwise(right)
         return total
 
+    def scores(self, x: np.ndarray) -> np.ndarray:
+        """``score`` of feature rows."""
+        total, value = np.full(len(x), self.bias), {name: x[:, i] for i, name in enumerate(FEATURES)}
+        for feature, most, *sides in self.trees:
+            left, right = (np.where(value[f] <= m, a, b) for f, m, a, b in sides)
+            total += np.where(value[feature] <= most, left, right)
+        return total
+
     def accepts(self) -> Column:
         """Whether the score reaches the threshold of the candidate's kind."""
         return self.score() >= F.get(F.array(*[F.lit(t) for t in self.thresholds]), F.col("type"))
@@ -113,26 +123,19 @@ def _split(x: np.ndarray, slope: np.ndarray, curve: np.ndarray) -> tuple[float,
 
 
 def _labelled(spark: SparkSession) -> DataFrame:
-    """The loose candidates of the labelled examples with their features and whether they are ``personal``."""
-    rows = spark.createDataFrame([(t, True) for t in PERSONAL] + [(t, False) for t in OTHER], "text string, personal boolean")
-    found = rows.select("personal", F.explode(_candidates(F.col("text"))).alias("m")).select("personal", "m.*")
+    """The loose candidates of the labelled examples with their ``fold``, features and whether they are ``personal``."""
+    rows = spark.createDataFrame([(i % FOLDS, text, personal) for texts, personal in ((PERSONAL, True), (OTHER, False))
+                                  for i, text in enumerate(texts)], "fold int, text string, personal boolean")
+    found = rows.select("fold", "personal", F.explode(_candidates(F.col("text"))).alias("m")).select("fold", "personal", "m.*")
     return _features(found.where(F.col("kind").startswith("loose")))
 
 
 def _table(counted: DataFrame) -> np.ndarray:
-    return np.array([tuple(r) for r in counted.orderBy(*FEATURES).collect()], np.int64).reshape(-1, len(FEATURES) + 2)
-
+    return np.array([tuple(r) for r in counted.orderBy(*counted.columns[:-2]).collect()], np.int64).reshape(-1, len(counted.columns))
 
-def boost(strict: np.ndarray, labelled: np.ndarray, precision: float = 0.95, rounds: int = 12, rate: float = 0.4) -> BoostedTrees:
-    """Grow trees on counted feature rows, each followed by its numbers of good and bad candidates.
 
-    ``strict`` candidates weigh as much as the ``labelled`` ones in total.  The threshold of a
-    kind is the lowest score from which on its labelled candidates keep the precision; a kind
-    without any accepts none.
-    """
-    x = np.concatenate([strict, labelled])[:, :-2]
-    scale = labelled[:, -2:].sum() / max(1, strict[:, -2:].sum())
-    good, bad = np.concatenate([strict[:, -2:] * scale, labelled[:, -2:]]).T
+def _grown(x: np.ndarray, good: np.ndarray, bad: np.ndarray, rounds: int, rate: float) -> BoostedTrees:
+    """Trees for feature rows with their numbers of good and bad candidates."""
     bias = float(np.log((good.sum() + 1) / (bad.sum() + 1)))
     score, trees = np.full(len(x), bias), []
     for _ in range(rounds if len(x) > 1 else 0):
@@ -148,13 +151,34 @@ def boost(strict: np.ndarray, labelled: np.ndarray, precision: float = 0.95, rou
                 score[r] += value
             sides.append((FEATURES[f], m, *values))
         trees.append((FEATURES[feature], most, *sides))
-    thresholds = []
+    return BoostedTrees(trees, bias)
+
+
+def boost(strict: np.ndarray, labelled: np.ndarray, precision: float = 0.95, rounds: int = 12, rate: float = 0.4) -> BoostedTrees:
+    """Grow trees on counted feature rows, each followed by its numbers of good and bad candidates.
+
+    ``strict`` candidates weigh as much as the ``labelled`` ones in total; the latter start with
+    their fold.  The threshold of a kind is the lowest score from which on its labelled
+    candidates keep the precision, scored by trees grown without their fold; a kind without
+    any accepts none.
+    """
+    fold, labelled = labelled[:, 0], labelled[:, 1:]
+
+    def grown(known: np.ndarray) -> BoostedTrees:
+        scale = known[:, -2:].sum() / max(1, strict[:, -2:].sum())
+        good, bad = np.concatenate([strict[:, -2:] * scale, known[:, -2:]]).T
+        return _grown(np.concatenate([strict, known])[:, :-2], good, bad, rounds, rate)
+
+    unseen = np.zeros(len(labelled))
+    for held in (fold == f for f in np.unique(fold)):
+        unseen[held] = grown(labelled[~held]).scores(labelled[held])
+    model, (good, bad) = grown(labelled), labelled[:, -2:].T
     for kind in range(len(KINDS)):
-        own = np.flatnonzero((x[:, 0] == kind) & (np.arange(len(x)) >= len(strict)))
-        reached = [(value, own[score[own] >= value]) for value in np.unique(score[own])]
-        held = [value for value, rows in reached if good[rows].sum() >= precision * (good[rows] + bad[rows]).sum()]
-        thresholds.append(float(min(held, default=np.inf)) - 1e-9)
-    return BoostedTrees(trees, bias, thresholds)
+        own = np.flatnonzero(labelled[:, 0] == kind)
+        reached = [(value, own[unseen[own] >= value]) for value in np.unique(unseen[own])]
+        enough = [value for value, rows in reached if good[rows].sum() >= precision * (good[rows] + bad[rows]).sum()]
+        model.thresholds.append(float(min(enough, default=np.inf)) - 1e-9)
+    return model
 
 
 def personal_spans(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text: str = "text", precision: float = 0.95) -> DataFrame:
@@ -170,7 +194,7 @@ def personal_spans(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id",
                   "personal-candidates")
     found = _features(placed(rows.where(F.size("found") > 0).select("at", F.explode("found").alias("m")).select("at", "m.*")))
     strict = found.where(~F.col("kind").startswith("loose")).groupBy(*FEATURES).agg(F.count_if("valid"), F.count_if(~F.col("valid")))
-    labelled = _labelled(spark).groupBy(*FEATURES).agg(F.count_if("personal"), F.count_if(~F.col("personal")))
+    labelled = _labelled(spark).groupBy("fold", *FEATURES).agg(F.count_if("personal"), F.count_if(~F.col("personal")))
     trees = boost(_table(strict), _table(labelled), precision)
     order = Window.partitionBy("at").orderBy("start", "end")
     covered = ((F.max(F.when(F.col("valid"), F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1)) > F.col("start"))
