@@ -201,6 +201,18 @@ def test_branches_lengthen_frequent_contexts(spark):
     assert got[400] > got[401] + 2
 
 
+def test_frequent_contexts_of_the_suffix_tree_have_no_greatest_length(spark):
+    # Only the word before a run of frequent ones tells what follows it.
+    runs = ["a b c", "a b c d e", " ".join(f"w{i}" for i in range(11))]
+    texts = [f"{sentence(i, 4)} {side} {run} {end}" for i in range(150) for run in runs for side, end in (("north", "pole"), ("south", "sea"))]
+    for share in (0.01, 0.025):  # with the first word of each run frequent too, and rare
+        docs = frame(spark, texts + [f"{sentence(5, 4)} north {run} {end}" for run in runs for end in ("pole", "sea")])
+        tree, counts = suffix_tree.fit(spark, docs.where(F.col("doc_id") < len(texts)), context_share=share)
+        got = {r["doc_id"]: r["score"] for r in suffix_tree.score(spark, docs, tree, counts, F.col("doc_id") < len(texts)).collect()}
+        for i in range(len(texts), len(texts) + 2 * len(runs), 2):
+            assert got[i] > got[i + 1] + 1, (share, i)
+
+
 def test_repeated_sentences_keep_the_first_and_their_offsets(spark):
     a, b = sentence(21) + ".", sentence(22) + "."
     texts = [f"{a} Short one.\n{b}", f"Intro here. {a.upper()} {b}", None, "", f"{b} {b}"]
